@@ -123,13 +123,9 @@ def h_step(WtW, WtX, H_prev, X_mean):
     return H
 
 
-def nndsvda_start(XtX, x_sum, n, k, row_norm_parts):
-    """Starting patterns from the eigen-decomposition of X'X.
-
-    ``row_norm_parts(V, S)`` must return, for the left singular vectors
-    u_j = X v_j / s_j, the norms of their positive and negative parts as two
-    length-k arrays; it is the one pass over the rows this start needs.
-    """
+def eigen_components(XtX, k):
+    """Top-k singular values and right singular vectors of X from X'X
+    (zero-padded when k exceeds the rank of the problem)."""
     d = XtX.shape[0]
     vals, vecs = np.linalg.eigh(XtX)
     order = np.argsort(vals)[::-1][:k]
@@ -138,7 +134,15 @@ def nndsvda_start(XtX, x_sum, n, k, row_norm_parts):
     if V.shape[1] < k:
         V = np.hstack([V, np.zeros((d, k - V.shape[1]))])
         S = np.concatenate([S, np.zeros(k - S.shape[0])])
-    up, un = row_norm_parts(V, S)
+    return S, V
+
+
+def nndsvda_from_parts(S, V, up, un, x_mean):
+    """NNDSVDa starting patterns from the singular triplets of X: for each
+    component keep the larger of its positive and negative parts; zeros are
+    filled with the mean of X. ``up``/``un`` are the norms of the positive and
+    negative parts of the left vectors u_j = X v_j / s_j."""
+    d, k = V.shape
     H = np.zeros((k, d))
     for j in range(k):
         y = V[:, j]
@@ -153,11 +157,22 @@ def nndsvda_start(XtX, x_sum, n, k, row_norm_parts):
         elif ynn > 0:
             H[j] = np.sqrt(S[j] * mn) * yn / ynn
     H[H < 1e-6] = 0.0
-    mean = x_sum / max(1, n * d)
-    H[H == 0] = mean
+    H[H == 0] = x_mean
     return H
 
 
+def nndsvda_start(XtX, x_sum, n, k, row_norm_parts):
+    """Starting patterns from the eigen-decomposition of X'X.
+
+    ``row_norm_parts(V, S)`` returns the norms of the positive and negative
+    parts of u_j = X v_j / s_j; it is the one pass over the rows this needs.
+    """
+    d = XtX.shape[0]
+    S, V = eigen_components(XtX, k)
+    up, un = row_norm_parts(V, S)
+    return nndsvda_from_parts(S, V, up, un, x_sum / max(1, n * d))
+
+
 def left_vector_parts(X, V, S):
     """Norms of the positive and negative parts of u_j = X v_j / s_j."""
     safe = np.where(S > 1e-12, S, 1.0)
@@ -180,42 +195,74 @@ def unit_rows(H):
     return H / safe[:, None], norms
 
 
+class AnlsState:
+    """Progress of one alternating-NNLS fit, driven by per-pass statistics.
+
+    Each pass over the rows solves W for the current H and reports the squared
+    residual and the sums W'W and W'X; ``advance`` records the error of the
+    current H and computes the next H from those sums alone. The same state
+    drives in-memory fits and row-partitioned fits whose sums Spark adds up.
+    Convergence: the error's improvement relative to the first error falls
+    below ``tol``, or ``max_iter`` passes were made. The H with the lowest
+    error seen is kept, with that error (the exact NNLS residual for it).
+    """
+
+    def __init__(self, H, x_mean, max_iter=500, tol=1e-4):
+        self.H = np.asarray(H, dtype=float)
+        self.x_mean = x_mean
+        self.max_iter = max_iter
+        self.tol = tol
+        self.first = None
+        self.prev = None
+        self.best_H = self.H.copy()
+        self.best_err = None
+        self.n_iter = 0
+        self.done = False
+
+    def advance(self, r2, WtW, WtX):
+        err = float(np.sqrt(max(r2, 0.0)))
+        self.n_iter += 1
+        if self.best_err is None or err <= self.best_err:
+            self.best_H, self.best_err = self.H.copy(), err
+        if self.first is None:
+            self.first = err
+        elif self.first <= 0 or (self.prev - err) / self.first < self.tol:
+            self.done = True
+        self.prev = err
+        if self.n_iter >= self.max_iter:
+            self.done = True
+        if not self.done:
+            self.H = h_step(WtW, WtX, self.H, self.x_mean)
+
+    def result(self):
+        """(H with unit rows, error, n_iter)."""
+        return unit_rows(self.best_H)[0], float(self.best_err), self.n_iter
+
+
+def start_patterns(X, k, init="nndsvda", seed=0):
+    X = np.asarray(X, dtype=float)
+    n, d = X.shape
+    x_sum = float(X.sum())
+    if init == "random":
+        return random_start(x_sum, n, d, k, seed)
+    return nndsvda_start(X.T @ X, x_sum, n, k, lambda V, S: left_vector_parts(X, V, S))
+
+
 def fit_nmf(X, k, init="nndsvda", seed=0, max_iter=500, tol=1e-4):
     """Alternating-NNLS NMF of an in-memory block X (n x d).
 
     Returns (H with unit rows, error, n_iter). The error is the exact NNLS
     residual ||X - WH|| for the returned H, so anyone holding X and H can
-    recompute it. Convergence: relative improvement of the error over the
-    first error falls below ``tol``.
+    recompute it.
     """
     X = np.asarray(X, dtype=float)
     n, d = X.shape
-    x_sum = float(X.sum())
-    if init == "random":
-        H = random_start(x_sum, n, d, k, seed)
-    else:
-        H = nndsvda_start(X.T @ X, x_sum, n, k, lambda V, S: left_vector_parts(X, V, S))
-    x_mean = x_sum / max(1, n * d)
+    state = AnlsState(start_patterns(X, k, init, seed), float(X.sum()) / max(1, n * d), max_iter, tol)
     W = None
-    first = prev = None
-    best = None
-    n_iter = 0
-    for it in range(1, max_iter + 1):
-        W, r2, WtW, WtX = w_step(X, H, W)
-        err = float(np.sqrt(max(r2, 0.0)))
-        if best is None or err <= best[1]:
-            best = (H.copy(), err)
-        n_iter = it
-        if first is None:
-            first = err
-        elif first > 0 and (prev - err) / first < tol:
-            break
-        prev = err
-        if it == max_iter:
-            break
-        H = h_step(WtW, WtX, H, x_mean)
-    H_best, err_best = best
-    return unit_rows(H_best)[0], err_best, n_iter
+    while not state.done:
+        W, r2, WtW, WtX = w_step(X, state.H, W)
+        state.advance(r2, WtW, WtX)
+    return state.result()
 
 
 def cosine_matrix(A, B):
