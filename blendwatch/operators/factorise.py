@@ -334,13 +334,20 @@ def k_ranges(matrix: DataFrame, keys, k_min: int = K_MIN, k_max: int = K_MAX) ->
     return sizes.where(hi >= k_min).select(*keys, F.explode(F.sequence(F.lit(k_min), hi.cast("int"))).alias("k"))
 
 
+def sweep_fits(matrix: DataFrame, keys=("tenant_id",), k_min: int = K_MIN, k_max: int = K_MAX,
+               n_runs: int = SWEEP_RUNS, **kw) -> DataFrame:
+    """Every (group, candidate k, run) fit of the sweep (seeds 42 * run)."""
+    keys = list(keys)
+    return fit_many(matrix, run_specs(k_ranges(matrix, keys, k_min, k_max), keys, "k", n_runs, 42), keys, **kw)
+
+
 def k_sweep(matrix: DataFrame, keys=("tenant_id",), k_min: int = K_MIN, k_max: int = K_MAX, n_runs: int = SWEEP_RUNS,
             **kw) -> DataFrame:
     """Per group and candidate k: mean and population spread of the error over
     ``n_runs`` fits, their stability, and the relative error drop from the
     previous k."""
     keys = list(keys)
-    fits = fit_many(matrix, run_specs(k_ranges(matrix, keys, k_min, k_max), keys, "k", n_runs, 42), keys, **kw)
+    fits = sweep_fits(matrix, keys, k_min, k_max, n_runs, **kw)
     per_run = fits.groupBy(*keys, "k", "run").agg(F.first("error").alias("error"))
     errs = per_run.groupBy(*keys, "k").agg(F.avg("error").alias("mean_error"), F.stddev_pop("error").alias("std_error"))
     stab = stability_of(fits, keys).select(*keys, "k", "stability")

@@ -63,7 +63,8 @@ def score_vectors(df: DataFrame, models_bc, keep: list[str], zero_mode: str = "z
                   with_projection: bool = False) -> DataFrame:
     """Run the NNLS solve over ``df`` (columns ``keep`` + model_id + x).
 
-    Adds weights, blend (arrays over patterns) and residual; with
+    Adds weights, blend (arrays over patterns), residual and x_sq (the
+    row's sum of squares); with
     ``with_projection`` also ``proj_sq``, the squared residual of the clipped
     pseudo-inverse projection max(0, x pinv(H)) H."""
     ship_package(df.sparkSession)
@@ -72,6 +73,7 @@ def score_vectors(df: DataFrame, models_bc, keep: list[str], zero_mode: str = "z
         T.StructField("weights", T.ArrayType(T.DoubleType())),
         T.StructField("blend", T.ArrayType(T.DoubleType())),
         T.StructField("residual", T.DoubleType()),
+        T.StructField("x_sq", T.DoubleType()),
     ]
     if with_projection:
         fields.append(T.StructField("proj_sq", T.DoubleType()))
@@ -96,6 +98,7 @@ def score_vectors(df: DataFrame, models_bc, keep: list[str], zero_mode: str = "z
                 out["weights"] = list(W)
                 out["blend"] = list(_blend_of(W, zero_mode))
                 out["residual"] = np.sqrt((R * R).sum(axis=1))
+                out["x_sq"] = (X * X).sum(axis=1)
                 if with_projection:
                     if mid not in pinvs:
                         pinvs[mid] = np.linalg.pinv(H)

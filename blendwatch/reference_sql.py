@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) for queries whose result can be stated in
+plain SQL over the input tables, registered as views under their names. Used
+by the tests to check the Spark jobs."""
+
+ORACLE_SQL: dict[str, str] = {}
