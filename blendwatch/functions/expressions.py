@@ -51,7 +51,7 @@ def variant_number(v: Column) -> Column:
         .when(t.isin(*_NUMERIC_VARIANT_TYPES) | t.startswith("DECIMAL"), as_double)
         .when(
             (t == "STRING") & as_text.rlike(DECIMAL_TEXT),
-            F.trim(as_text).try_cast("double"),
+            F.regexp_replace(as_text, r"^\s+|\s+$", "").try_cast("double"),
         )
     )
 

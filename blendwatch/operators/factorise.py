@@ -37,7 +37,7 @@ from blendwatch.functions.linalg import (
     random_start,
     w_step,
 )
-from blendwatch.session import cut_lineage, ship_package
+from blendwatch.session import cut_lineage, fit_partitions, ship_package
 
 # Groups with at most this many matrix cells (rows x features) are fitted in
 # one task; 4M doubles is 32 MB, comfortably inside one executor.
@@ -91,7 +91,9 @@ def _local_fits(rows: DataFrame, keys, max_iter, tol) -> DataFrame:
         out = _fit_rows({c: first[c] for c in keys}, k, init, seed, H, err, n_iter, X.shape[0], float((X * X).sum()))
         return pd.DataFrame(out, columns=names)
 
-    return rows.groupBy(*keys, "k", "init", "fit_seed").applyInPandas(fit, schema)
+    by = keys + ["k", "init", "fit_seed"]
+    spread = rows.repartition(fit_partitions(rows.sparkSession), *by)
+    return spread.groupBy(*by).applyInPandas(fit, schema)
 
 
 def _sum_stats(parts: DataFrame, id_cols) -> dict:
@@ -324,7 +326,8 @@ def stability_of(fits: DataFrame, keys) -> DataFrame:
                     "pair_scores": scores})
         return pd.DataFrame([row], columns=[f.name for f in schema.fields])
 
-    return fits.select(*keys, "k", "run", "pattern_idx", "loadings").groupBy(*keys, "k").applyInPandas(pairs, schema)
+    sel = fits.select(*keys, "k", "run", "pattern_idx", "loadings")
+    return sel.repartition(fit_partitions(fits.sparkSession), *keys, "k").groupBy(*keys, "k").applyInPandas(pairs, schema)
 
 
 def k_ranges(matrix: DataFrame, keys, k_min: int = K_MIN, k_max: int = K_MAX) -> DataFrame:

@@ -330,3 +330,102 @@ def ingest_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     return dedup.withColumn("json_valid", F.coalesce(json_object_map(F.col("custom_features")).isNotNull(), F.lit(False))).withColumn(
         "is_late", F.to_date("last_calculated_at") > F.col("cycle")
     )
+
+
+# Reference SQL (DuckDB, input tables as views) for the results above.
+def _json_number_sql(doc: str, key: str) -> str:
+    """SQL for member ``key`` of JSON text ``doc`` (already NULL unless the
+    text is valid JSON) as a double, by the same rules as ``variant_number``."""
+    path = f"'$.\"' || {key} || '\"'"
+    text = f"json_extract_string({doc}, {path})"
+    return (
+        f"CASE WHEN json_type({doc}) = 'OBJECT' THEN CASE json_type({doc}, {path}) "
+        f"WHEN 'BOOLEAN' THEN CASE WHEN {text} = 'true' THEN 1.0 ELSE 0.0 END "
+        f"WHEN 'BIGINT' THEN TRY_CAST({text} AS DOUBLE) WHEN 'UBIGINT' THEN TRY_CAST({text} AS DOUBLE) "
+        f"WHEN 'HUGEINT' THEN TRY_CAST({text} AS DOUBLE) WHEN 'DOUBLE' THEN TRY_CAST({text} AS DOUBLE) "
+        f"WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({text}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+        f"THEN TRY_CAST(trim({text}) AS DOUBLE) END END END"
+    )
+
+
+_FIXED_VALUE_SQL = " ".join(
+    f"WHEN '{name}' THEN "
+    + ("CASE WHEN isnan(avg_reopen_count) THEN NULL ELSE avg_reopen_count END" if name == "avg_reopen_count"
+       else f"CAST({name} AS DOUBLE)")
+    for name in FIXED_FEATURE_NAMES
+)
+
+_LATEST_CYCLE_ROWS_SQL = """
+  SELECT * EXCLUDE (rn), CASE WHEN json_valid(custom_features) THEN custom_features END AS jdoc FROM (
+    SELECT *, row_number() OVER (PARTITION BY tenant_id, customer_id, cycle ORDER BY last_calculated_at DESC NULLS LAST) AS rn
+    FROM feature_snapshots WHERE cycle = (SELECT max(cycle) FROM feature_snapshots)) WHERE rn = 1
+"""
+
+
+def _feature_values_sql() -> str:
+    from blendwatch.sources.config import TENANT_FEATURES_SQL
+
+    return f"""
+WITH rows AS ({_LATEST_CYCLE_ROWS_SQL}),
+tf AS ({TENANT_FEATURES_SQL})
+SELECT r.tenant_id, r.customer_id, tf.feature_idx, tf.feature,
+       CASE tf.feature {_FIXED_VALUE_SQL} ELSE {_json_number_sql("r.jdoc", "tf.feature")} END AS raw_value
+FROM rows r JOIN tf ON tf.tenant_id = r.tenant_id
+"""
+
+
+FEATURE_VALUES_SQL = _feature_values_sql()
+
+CLEAN_FEATURE_VALUES_SQL = f"""
+SELECT tenant_id, customer_id, feature_idx, feature, COALESCE(abs(raw_value), 0.0) AS value FROM ({FEATURE_VALUES_SQL})
+"""
+
+MAX_SCALE_SQL = f"""
+SELECT tenant_id, feature_idx, feature, max(value) AS max_value FROM ({CLEAN_FEATURE_VALUES_SQL}) GROUP BY ALL
+"""
+
+FEATURE_PROFILE_SQL = f"""
+SELECT tenant_id, feature_idx, feature, null_rate, negative_count, null_rate > 0.3 AS warn, null_rate > 0.1 AS listed
+FROM (SELECT tenant_id, feature_idx, feature, avg(CASE WHEN raw_value IS NULL THEN 1.0 ELSE 0.0 END) AS null_rate,
+             CAST(count(*) FILTER (WHERE raw_value < 0) AS BIGINT) AS negative_count
+      FROM ({FEATURE_VALUES_SQL}) GROUP BY ALL)
+"""
+
+
+def _tenant_sufficiency_sql() -> str:
+    from blendwatch.sources.config import TENANT_FEATURES_SQL
+
+    return f"""
+WITH rows AS ({_LATEST_CYCLE_ROWS_SQL}),
+tf AS ({TENANT_FEATURES_SQL}),
+d AS (SELECT tenant_id, count(*) AS n_features FROM tf GROUP BY tenant_id),
+n AS (SELECT tenant_id, count(*) AS n_customers FROM rows WHERE tenant_id IN (SELECT tenant_id FROM d) GROUP BY tenant_id)
+SELECT a.tenant_id, CAST(COALESCE(n.n_customers, 0) AS BIGINT) AS n_customers,
+       CAST(COALESCE(d.n_features, 0) AS INTEGER) AS n_features,
+       CASE WHEN COALESCE(n.n_customers, 0) = 0 OR COALESCE(d.n_features, 0) = 0 THEN 'error'
+            WHEN n.n_customers < 5 OR d.n_features = 1 THEN 'small' ELSE 'normal' END AS sufficiency
+FROM (SELECT DISTINCT tenant_id FROM tenant_config WHERE is_active = 1) a
+LEFT JOIN d USING (tenant_id) LEFT JOIN n USING (tenant_id)
+"""
+
+
+TENANT_SUFFICIENCY_SQL = _tenant_sufficiency_sql()
+
+EXTRACT_JSON_FEATURES_SQL = f"""
+SELECT tenant_id, customer_id, cycle, {_json_number_sql("jdoc", "'nps_score'")} AS value
+FROM (SELECT *, CASE WHEN json_valid(custom_features) THEN custom_features END AS jdoc FROM feature_snapshots)
+"""
+
+CUSTOMER_CYCLE_PRESENCE_SQL = """
+WITH p AS (SELECT DISTINCT tenant_id, customer_id, cycle FROM feature_snapshots),
+c AS (SELECT tenant_id, cycle, lag(cycle) OVER (PARTITION BY tenant_id ORDER BY cycle) AS prev
+      FROM (SELECT DISTINCT tenant_id, cycle FROM p)),
+cnt AS (SELECT c.tenant_id, c.cycle, c.prev, count(*) AS customers, count(q.customer_id) AS returning
+        FROM c JOIN p ON p.tenant_id = c.tenant_id AND p.cycle = c.cycle
+        LEFT JOIN p q ON q.tenant_id = p.tenant_id AND q.customer_id = p.customer_id AND q.cycle = c.prev
+        GROUP BY ALL)
+SELECT a.tenant_id, a.cycle, CAST(a.customers AS BIGINT) AS customers, CAST(a.returning AS BIGINT) AS returning,
+       CAST(a.customers - a.returning AS BIGINT) AS new,
+       CAST(COALESCE(b.customers - a.returning, 0) AS BIGINT) AS departed
+FROM cnt a LEFT JOIN cnt b ON b.tenant_id = a.tenant_id AND b.cycle = a.prev
+"""

@@ -142,3 +142,27 @@ def label_fitted(loadings: DataFrame, feature_registry: DataFrame, top_n: int =
     top = rank_top_features(loadings, top_n)
     cats = classify_names(loadings.select("feature"), feature_registry)
     return number_repeats(base_labels(loadings, top, cats))
+
+
+# Reference SQL (DuckDB) for ``top_features`` and ``classify_features``.
+TOP_FEATURES_SQL = """
+WITH pos AS (SELECT model_id, unnest(feature_names) AS feature, unnest(range(len(feature_names))) AS position FROM saved_models),
+l AS (SELECT DISTINCT model_id, pattern_idx, feature, loading FROM model_loadings),
+r AS (SELECT l.*, row_number() OVER (PARTITION BY l.model_id, l.pattern_idx
+                                     ORDER BY l.loading DESC, COALESCE(pos.position, -1) DESC) AS rk
+      FROM l LEFT JOIN pos USING (model_id, feature))
+SELECT model_id, pattern_idx, CAST(rk AS INTEGER) AS rank, feature, loading FROM r WHERE rk <= 3
+"""
+
+_KEYWORD_CASE_SQL = "CASE " + " ".join(
+    "WHEN " + " OR ".join(f"contains(lower(feature), '{w}')" for w in words) + f" THEN '{category}'"
+    for category, words in CATEGORY_KEYWORDS
+) + f" ELSE '{UNKNOWN_CATEGORY}' END"
+
+CLASSIFY_FEATURES_SQL = f"""
+WITH names AS (SELECT DISTINCT unnest(feature_names) AS feature FROM saved_models),
+reg AS (SELECT feature_name, max(feature_category) AS c FROM feature_registry
+        WHERE is_active = 1 AND feature_category IS NOT NULL GROUP BY feature_name)
+SELECT feature, COALESCE(reg.c, {_KEYWORD_CASE_SQL}) AS category, reg.c IS NOT NULL AS from_registry
+FROM names LEFT JOIN reg ON reg.feature_name = names.feature
+"""

@@ -86,3 +86,16 @@ def tenant_model_inventory(saved_models: DataFrame, model_loadings: DataFrame) -
         (n_load == F.col("k") * n_feat).alias("complete"),
         F.coalesce(F.col("chosen"), F.lit(False)).alias("is_active_choice"),
     )
+
+
+# Reference SQL (DuckDB) for ``tenant_model_inventory``.
+TENANT_MODEL_INVENTORY_SQL = """
+WITH l AS (SELECT model_id, count(*) AS n FROM (SELECT DISTINCT model_id, pattern_idx, feature FROM model_loadings) GROUP BY model_id),
+act AS (SELECT model_id FROM (SELECT model_id, row_number() OVER (PARTITION BY tenant_id ORDER BY trained_at DESC, model_id DESC) AS rn
+                              FROM saved_models WHERE status = 'active') WHERE rn = 1)
+SELECT m.model_id, m.tenant_id,
+       CAST(row_number() OVER (PARTITION BY m.tenant_id ORDER BY m.trained_at, m.model_id) AS INTEGER) AS version,
+       m.status, m.k, CAST(len(m.feature_names) AS INTEGER) AS n_features, CAST(COALESCE(l.n, 0) AS BIGINT) AS n_loadings,
+       COALESCE(l.n, 0) = m.k * len(m.feature_names) AS complete, act.model_id IS NOT NULL AS is_active_choice
+FROM saved_models m LEFT JOIN l USING (model_id) LEFT JOIN act USING (model_id)
+"""

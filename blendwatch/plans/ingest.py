@@ -91,7 +91,7 @@ def ingest_feedback(churn_feedback: DataFrame, out_dir: str | None = None) -> Da
     counts = churn_feedback.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_reports"), F.count_if(bad).alias("n_rejected")
     )
-    winners = latest_feedback_rows(churn_feedback).join(counts, key)
+    winners = latest_feedback_rows(churn_feedback, valid_only=True).join(counts, key)
     rows = winners.select(
         *key, "actual_churned", "feedback_date", "feedback_id",
         F.col("n_reports").cast("long"), F.col("n_rejected").cast("long"),

@@ -67,20 +67,31 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` so later iterations do not replay its whole plan.
+    """Materialise ``df`` so later steps do not replay its whole plan.
 
-    With a shared checkpoint folder this is a reliable ``checkpoint()`` that
-    survives executor loss; without one the rows are persisted and Spark can
-    still recompute lost blocks from the (short) lineage.
+    The rows are persisted first, so the plan runs once; with a shared
+    checkpoint folder they are then written there by a reliable
+    ``checkpoint()`` that survives executor loss. Without one the persisted
+    rows are kept and Spark can still recompute lost blocks from lineage.
     """
+    from pyspark import StorageLevel
+
     spark = df.sparkSession
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     folder = checkpoint_dir(spark)
     if folder:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return out
     kept.count()
     return kept
+
+
+def fit_partitions(spark: SparkSession) -> int:
+    """Partitions for stages whose tasks are CPU-heavy but whose data is small
+    (model fits): one per core at least, so adaptive execution's size-based
+    coalescing cannot serialise them into a single task."""
+    sc = spark.sparkContext
+    return max(sc.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))

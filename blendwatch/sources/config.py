@@ -87,3 +87,46 @@ def tenant_feature_lists(tenant_config: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("feature_idx", "feature"))).alias("fl"))
         .select("tenant_id", F.col("fl.feature").alias("features"))
     )
+
+
+# Reference SQL (DuckDB, input tables as views) for the results above.
+_NORMALISED_SQL = (
+    "CASE WHEN lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) = 'keyaccount' THEN 'key_account' "
+    "ELSE lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) END"
+)
+_FIXED_SQL_LIST = ", ".join(f"'{n}'" for n in FIXED_FEATURE_NAMES)
+
+_PARSED_LISTS_SQL = """
+  SELECT *, CASE WHEN t = 'ARRAY' AND len(elems) > 0
+                  AND list_bool_and(list_transform(elems, lambda e: json_type(e) = 'VARCHAR'))
+             THEN list_transform(elems, lambda e: json_extract_string(e, '$')) END AS names
+  FROM (SELECT *, json_type(jv) AS t, CASE WHEN json_type(jv) = 'ARRAY' THEN json_extract(jv, '$[*]') END AS elems
+        FROM (SELECT *, CASE WHEN json_valid(selected_features) THEN selected_features END AS jv FROM {src}))
+"""
+
+ACTIVE_TENANTS_SQL = "SELECT DISTINCT tenant_id FROM tenant_config WHERE is_active = 1"
+
+NORMALISED_NAMES_SQL = f"""
+WITH parsed AS ({_PARSED_LISTS_SQL.format(src="tenant_config")}),
+exploded AS (SELECT config_id, unnest(names) AS raw_name, unnest(range(len(names))) AS position
+             FROM parsed WHERE names IS NOT NULL)
+SELECT config_id, CAST(position AS INTEGER) AS position, raw_name, {_NORMALISED_SQL.format(c="raw_name")} AS feature
+FROM exploded
+"""
+
+TENANT_FEATURES_SQL = f"""
+WITH chosen AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tenant_id ORDER BY updated_at DESC, config_id DESC) AS rn
+                 FROM tenant_config WHERE is_active = 1) WHERE rn = 1),
+parsed AS ({_PARSED_LISTS_SQL.format(src="chosen")}),
+exploded AS (SELECT tenant_id, unnest(names) AS raw, unnest(range(len(names))) AS pos FROM parsed WHERE names IS NOT NULL),
+firsts AS (SELECT tenant_id, {_NORMALISED_SQL.format(c="raw")} AS feature, min(pos) AS pos FROM exploded GROUP BY ALL)
+SELECT tenant_id, CAST(row_number() OVER (PARTITION BY tenant_id ORDER BY pos) - 1 AS INTEGER) AS feature_idx,
+       feature, feature NOT IN ({_FIXED_SQL_LIST}) AS from_json
+FROM firsts
+"""
+
+ROUTE_FEATURES_SQL = f"""
+SELECT tenant_id, feature_idx, feature, CASE WHEN from_json THEN 'json' ELSE 'column' END AS source
+FROM ({TENANT_FEATURES_SQL})
+"""

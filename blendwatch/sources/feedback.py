@@ -38,13 +38,11 @@ def feedback_summary(churn_feedback: DataFrame, tenant_config: DataFrame, min_ro
     ).withColumn("low_feedback", F.col("total_rows") < min_rows)
 
 
-def _usable(churn_feedback: DataFrame) -> DataFrame:
-    return churn_feedback.where(F.col("actual_churned").isin(0, 1))
-
-
-def latest_feedback_rows(churn_feedback: DataFrame) -> DataFrame:
+def latest_feedback_rows(churn_feedback: DataFrame, valid_only: bool = False) -> DataFrame:
     """The winning outcome row per tenant and customer: newest date (NULL dates
-    last), then churned before retained, then the largest feedback id.
+    last), then churned before retained, then the largest feedback id. Rows
+    without an outcome are ignored; with ``valid_only`` so are outcomes other
+    than 0 and 1.
 
     Written as one ``max_by`` aggregate so each partition pre-aggregates before
     the shuffle on the customer key."""
@@ -55,7 +53,7 @@ def latest_feedback_rows(churn_feedback: DataFrame) -> DataFrame:
         F.col("feedback_id"),
     )
     return (
-        _usable(churn_feedback)
+        churn_feedback.where(F.col("actual_churned").isin(0, 1) if valid_only else F.col("actual_churned").isNotNull())
         .groupBy("tenant_id", "customer_id")
         .agg(F.max_by(F.struct("actual_churned", "feedback_date", "feedback_id"), order).alias("w"))
         .select("tenant_id", "customer_id", "w.actual_churned", "w.feedback_date", "w.feedback_id")
@@ -64,3 +62,40 @@ def latest_feedback_rows(churn_feedback: DataFrame) -> DataFrame:
 
 def latest_feedback(churn_feedback: DataFrame) -> DataFrame:
     return latest_feedback_rows(churn_feedback).drop("feedback_id")
+
+
+# Reference SQL (DuckDB) for the feedback results above.
+FEEDBACK_SCAN_SQL = """
+SELECT feedback_id, tenant_id, customer_id, actual_churned, feedback_date,
+       CAST(row_number() OVER (PARTITION BY tenant_id ORDER BY feedback_date DESC NULLS LAST, feedback_id DESC) AS BIGINT) AS rank
+FROM churn_feedback WHERE tenant_id IN (SELECT tenant_id FROM tenant_config WHERE is_active = 1)
+"""
+
+FEEDBACK_SUMMARY_SQL = """
+SELECT a.tenant_id, CAST(COALESCE(c.t, 0) AS BIGINT) AS total_rows, CAST(COALESCE(c.ch, 0) AS BIGINT) AS churned_rows,
+       CAST(COALESCE(c.r, 0) AS BIGINT) AS retained_rows, COALESCE(c.t, 0) < 5 AS low_feedback
+FROM (SELECT DISTINCT tenant_id FROM tenant_config WHERE is_active = 1) a
+LEFT JOIN (SELECT tenant_id, count(*) AS t, count(*) FILTER (WHERE actual_churned = 1) AS ch,
+                  count(*) FILTER (WHERE actual_churned = 0) AS r
+           FROM churn_feedback GROUP BY tenant_id) c USING (tenant_id)
+"""
+
+LATEST_FEEDBACK_SQL = """
+SELECT tenant_id, customer_id, actual_churned, feedback_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY tenant_id, customer_id
+                               ORDER BY feedback_date DESC NULLS LAST, actual_churned DESC, feedback_id DESC) AS rn
+  FROM churn_feedback WHERE actual_churned IS NOT NULL) WHERE rn = 1
+"""
+
+INGEST_FEEDBACK_SQL = """
+WITH w AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tenant_id, customer_id
+                               ORDER BY feedback_date DESC NULLS LAST, actual_churned DESC, feedback_id DESC) AS rn
+                 FROM churn_feedback WHERE actual_churned IN (0, 1)) WHERE rn = 1),
+c AS (SELECT tenant_id, customer_id, count(*) AS n,
+             count(*) FILTER (WHERE actual_churned IS NULL OR actual_churned NOT IN (0, 1)) AS rej
+      FROM churn_feedback GROUP BY ALL)
+SELECT w.tenant_id, w.customer_id, w.actual_churned, w.feedback_date, w.feedback_id,
+       CAST(c.n AS BIGINT) AS n_reports, CAST(c.rej AS BIGINT) AS n_rejected
+FROM w JOIN c USING (tenant_id, customer_id)
+"""

@@ -14,3 +14,10 @@ def registry_scan(feature_registry: DataFrame) -> DataFrame:
         .groupBy("feature_name")
         .agg(F.max("feature_category").alias("feature_category"))
     )
+
+
+# Reference SQL (DuckDB) for ``registry_scan``.
+REGISTRY_SCAN_SQL = """
+SELECT feature_name, max(feature_category) AS feature_category
+FROM feature_registry WHERE is_active = 1 AND feature_category IS NOT NULL GROUP BY feature_name
+"""
