@@ -22,8 +22,9 @@ import numpy as np
 _EPS = 1e-12
 
 
-def _solve_columns(G, B, P, cols, X, Y):
-    """Fill X and Y for the given columns from passive sets P (k x m)."""
+def _solve_grouped(G, B, P, cols, X, Y):
+    """Fill X and Y for ``cols`` one passive set at a time (robust to
+    singular sub-systems through least squares)."""
     k = G.shape[0]
     weights = 1 << np.arange(k, dtype=np.int64)
     codes = (P[:, cols].T.astype(np.int64) * weights).sum(axis=1)
@@ -48,6 +49,33 @@ def _solve_columns(G, B, P, cols, X, Y):
         Y[np.ix_(free, sel)] = 0.0
 
 
+def _solve_columns(G, B, P, cols, X, Y):
+    """Fill X and Y for the given columns from passive sets P (k x m).
+
+    All columns are solved in one batched call: column c solves G restricted
+    to its passive set, padded with the identity on the other coordinates.
+    A singular restriction falls back to the grouped least-squares path."""
+    k = G.shape[0]
+    f = P[:, cols].T.astype(float)
+    A = G[None, :, :] * f[:, :, None] * f[:, None, :] + np.eye(k)[None, :, :] * (1.0 - f)[:, :, None]
+    b = B[:, cols].T * f
+    try:
+        x = np.linalg.solve(A, b[:, :, None])[:, :, 0]
+        if not np.all(np.isfinite(x)):
+            raise np.linalg.LinAlgError
+        cond_ok = np.all(np.abs(x) < 1e12)
+    except np.linalg.LinAlgError:
+        cond_ok = False
+    if not cond_ok:
+        _solve_grouped(G, B, P, cols, X, Y)
+        return
+    x = x * f
+    X[:, cols] = x.T
+    Yc = G @ x.T - B[:, cols]
+    Yc[P[:, cols]] = 0.0
+    Y[:, cols] = Yc
+
+
 def nnls_gram(G, B, passive=None, max_rounds=None):
     """Minimise 0.5 x'Gx - b'x subject to x >= 0 for every column b of B.
 
