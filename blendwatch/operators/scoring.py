@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from blendwatch.functions.linalg import nnls_rows
 from blendwatch.operators.features import clean_values, deduplicate_snapshots, resolve_cycle, scale_by, with_raw_values
 from blendwatch.operators.models import active_models, collect_model_matrices, model_matrices
-from blendwatch.session import ship_package
+from blendwatch.session import cut_lineage, ship_package
 
 # Risk thresholds: mean drift plus these multiples of its sample deviation.
 HIGH_STD_MULTIPLIER = 1.5
@@ -231,7 +231,9 @@ def cycle_drift_table(snapshots: DataFrame, saved_models: DataFrame, model_loadi
     active model, with drift, risk, movement, thresholds and cold-start flags."""
     cycle = resolve_cycle(snapshots, cycle)
     cycles, needed = previous_cycles_needed(snapshots, cycle)
-    scored = scored_cycles(snapshots, saved_models, model_loadings, needed)
+    # Scored rows feed both the thresholds and the rows they grade: keep them
+    # once rather than solving every customer twice.
+    scored = cut_lineage(scored_cycles(snapshots, saved_models, model_loadings, needed))
     withp = with_previous_blend(scored, cycles).where(F.col("cycle") == F.lit(cycle))
     d = withp.withColumn(
         "drift_score",
@@ -272,7 +274,7 @@ def backfill_drift(snapshots: DataFrame, saved_models: DataFrame, model_loadings
     """Drift of every customer at every cycle but each tenant's first, against
     the tenant's previous cycle, with risk thresholds per tenant and cycle."""
     cycles = tenant_cycles(snapshots)
-    scored = scored_cycles(snapshots, saved_models, model_loadings, None)
+    scored = cut_lineage(scored_cycles(snapshots, saved_models, model_loadings, None))
     d = with_previous_blend(scored, cycles).where(F.col("previous_cycle").isNotNull())
     d = d.withColumn(
         "drift_score",

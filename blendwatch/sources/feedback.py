@@ -12,15 +12,25 @@ MIN_FEEDBACK_ROWS = 5
 
 
 def feedback_scan(churn_feedback: DataFrame, tenant_config: DataFrame) -> DataFrame:
-    """All outcome rows of active tenants, ranked newest first within the tenant."""
+    """All outcome rows of active tenants, ranked newest first within the
+    tenant (NULL dates last, ties by feedback id descending).
+
+    The rank is exact without a window over a whole tenant: rows are ranked
+    within their (tenant, date) group, and each group's offset is the running
+    count of newer groups, taken from a small per-date count table."""
     rows = churn_feedback.join(active_tenants(tenant_config), "tenant_id", "left_semi")
-    w = Window.partitionBy("tenant_id").orderBy(
-        F.col("feedback_date").desc_nulls_last(), F.col("feedback_id").desc()
+    day = F.coalesce(F.col("feedback_date"), F.lit("0001-01-01").cast("date"))
+    keyed = rows.withColumn("_day", day).withColumn("_has_day", F.col("feedback_date").isNotNull())
+    groups = keyed.groupBy("tenant_id", "_has_day", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    newer = Window.partitionBy("tenant_id").orderBy(F.col("_has_day").desc(), F.col("_day").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    return rows.select(
-        "feedback_id", "tenant_id", "customer_id", "actual_churned", "feedback_date",
-        F.row_number().over(w).cast("long").alias("rank"),
+    groups = groups.withColumn("_before", F.coalesce(F.sum("_n").over(newer), F.lit(0)))
+    within = Window.partitionBy("tenant_id", "_has_day", "_day").orderBy(F.col("feedback_id").desc())
+    ranked = keyed.join(groups, ["tenant_id", "_has_day", "_day"]).withColumn(
+        "rank", (F.col("_before") + F.row_number().over(within)).cast("long")
     )
+    return ranked.select("feedback_id", "tenant_id", "customer_id", "actual_churned", "feedback_date", "rank")
 
 
 def feedback_summary(churn_feedback: DataFrame, tenant_config: DataFrame, min_rows: int = MIN_FEEDBACK_ROWS) -> DataFrame:
