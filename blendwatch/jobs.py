@@ -393,6 +393,12 @@ def backfill_drift_history(spark, base) -> DataFrame:
     return CY.backfill_drift_history(t.feature_snapshots, t.saved_models, t.model_loadings, out_dir=results_dir(spark, base))
 
 
+def tenant_drift_summary(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    history = SC.backfill_drift(t.feature_snapshots, t.saved_models, t.model_loadings)
+    return RP.tenant_drift_summary(history)
+
+
 def pattern_trajectory(spark, base) -> DataFrame:
     t = _t(spark, base)
     return SC.pattern_trajectory(t.feature_snapshots, t.saved_models, t.model_loadings)

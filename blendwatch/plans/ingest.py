@@ -9,52 +9,15 @@ produces the same table; nothing is ever appended twice.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendwatch.functions.expressions import json_object_map
 from blendwatch.operators.features import ingest_snapshot_rows
-from blendwatch.sinks.files import table_dir, write_partitions
+from blendwatch.sinks.files import table_dir, upsert_partitions, write_partitions
 from blendwatch.sources.feedback import latest_feedback_rows
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def _delete(spark, path: str) -> None:
-    """Remove a staging folder this run created."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def upsert_partitions(new: DataFrame, path: str, key, partition_cols, staging_root: str) -> DataFrame:
-    """Upsert ``new`` into the Parquet table at ``path`` by ``key``: rewrite
-    only the partitions ``new`` touches, keeping their rows whose key is not
-    in ``new``. The merged partitions are staged first, because a table
-    cannot be overwritten while it is being read."""
-    spark = new.sparkSession
-    key, partition_cols = list(key), list(partition_cols)
-    merged = new
-    if _exists(spark, path):
-        old = spark.read.parquet(path)
-        touched = new.select(*partition_cols).distinct()
-        kept = old.join(touched, partition_cols, "left_semi").join(new.select(*key), key, "left_anti")
-        merged = new.unionByName(kept.select(*new.columns))
-    staging = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    out = write_partitions(staged, path, partition_cols)
-    _delete(spark, staging)
-    return out
-
-
 def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
     """Raw rows whose extras are not a JSON object, with the reason."""
     parsed = json_object_map(F.col("custom_features"))

@@ -126,3 +126,23 @@ def cross_tenant_summary(run_summary: DataFrame) -> DataFrame:
         *[F.when(ok, F.coalesce(F.col(c), F.lit("-"))).otherwise(F.lit("-")).alias(f"q{i + 1}")
           for i, c in enumerate(VERDICT_COLUMNS)],
     )
+
+
+def tenant_drift_summary(history: DataFrame) -> DataFrame:
+    """Per tenant and cycle, how the whole customer base moved: customers
+    scored, mean drift of returning customers, shares at HIGH and MEDIUM risk
+    and the number of cold starts. ``history`` is the drift history."""
+    returning = F.col("has_previous_state")
+    agg = history.groupBy("tenant_id", "cycle").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg(F.when(returning, F.col("drift_score"))).alias("mean_drift"),
+        F.count_if(F.col("risk_level") == "HIGH").alias("_high"),
+        F.count_if(F.col("risk_level") == "MEDIUM").alias("_medium"),
+        F.count_if(~returning).alias("cold_starts"),
+    )
+    return agg.select(
+        "tenant_id", "cycle", F.col("customers").cast("long"), "mean_drift",
+        (F.col("_high") / F.col("customers")).alias("high_share"),
+        (F.col("_medium") / F.col("customers")).alias("medium_share"),
+        F.col("cold_starts").cast("long"),
+    )

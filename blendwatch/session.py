@@ -27,6 +27,8 @@ def create_session(master: str | None = None, app: str = "blendwatch", **conf) -
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # MIN/MAX/COUNT over Parquet (the latest cycle) answered from footers.
+        "spark.sql.parquet.aggregatePushdown": "true",
     }
     for key, value in defaults.items():
         builder = builder.config(key, value)

@@ -26,6 +26,7 @@ from blendwatch.operators import scoring as SC
 from blendwatch.operators.features import resolve_cycle
 from blendwatch.operators.models import active_models, model_matrices
 from blendwatch.session import cut_lineage
+from blendwatch.sinks.files import upsert_partitions
 from blendwatch.sources.tables import SCHEMAS, table_path
 
 UPDATES = "feature_updates"
@@ -98,11 +99,17 @@ def score_updates(spark: SparkSession, base: str, saved_models: DataFrame, model
     return out.select("update_id", "pattern_idx", "tenant_id", "customer_id", "event_time", "model_id", "blend")
 
 
-def latest_features(spark: SparkSession, base: str, folder: str) -> DataFrame:
+# Hash buckets of the latest-features state table; an upsert rewrites only the
+# buckets a micro-batch touches.
+STATE_BUCKETS = 64
+
+
+def latest_features(spark: SparkSession, base: str, folder: str, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Newest update per tenant and customer (latest event_time, ties to the
-    largest update_id, whatever the arrival order) with the count of
-    distinct updates seen, kept as a state table replaced each micro-batch
-    from the checkpointed aggregation state."""
+    largest update_id, whatever the arrival order) with the count of distinct
+    updates seen. The aggregation state is checkpointed; each micro-batch
+    emits only the customers it changed (update mode), which are upserted by
+    key into a state table bucketed by a hash of the key."""
     updates = distinct_updates(read_updates(spark, base))
     agg = updates.groupBy("tenant_id", "customer_id").agg(
         F.max_by(F.struct("update_id", "event_time"), F.struct("event_time", "update_id")).alias("w"),
@@ -111,10 +118,11 @@ def latest_features(spark: SparkSession, base: str, folder: str) -> DataFrame:
     table = f"{folder}/table"
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("tenant_id", "customer_id"), F.lit(buckets)).cast("int"))
+        upsert_partitions(rows, table, ["tenant_id", "customer_id"], ["bucket"], f"{folder}/staging")
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(upsert), f"{folder}/checkpoint")
-    return spark.read.parquet(table)
+    _run(agg.writeStream.outputMode("update").foreachBatch(upsert), f"{folder}/checkpoint")
+    return spark.read.parquet(table).select("tenant_id", "customer_id", "update_id", "event_time", "n_updates")
 
 
 def drift_alerts(spark: SparkSession, base: str, snapshots: DataFrame, saved_models: DataFrame, model_loadings: DataFrame,

@@ -119,3 +119,29 @@ def test_projection_error_matches_dense_recompute(spark, small):
     per = {r.tenant_id: r.s for r in packed.groupBy("tenant_id").agg(F.sum("proj_sq").alias("s")).collect()}
     for tenant, s in per.items():
         assert err[tenant].error == pytest.approx(np.sqrt(s))
+
+
+def test_wide_export_parts_each_start_with_header(spark, scratch_dir):
+    import glob
+
+    from blendwatch.sinks.exports import write_lines
+
+    lines = spark.createDataFrame(
+        [("t1", True, "", "id,a,b")] + [("t1", False, f"c{i:03d}", f"c{i:03d},{i},{2 * i}") for i in range(23)]
+        + [("t2", True, "", "id,a")] + [("t2", False, "c0", "c0,1")],
+        "tenant_id string, header boolean, ord string, line string",
+    )
+    out = f"{scratch_dir}/export"
+    write_lines(lines, out, ["tenant_id"], rows_per_file=5)
+    files = sorted(glob.glob(f"{out}/tenant_id=t1/part=*/*.txt"))
+    assert len(files) == 5
+    seen = []
+    for path in files:
+        with open(path) as fh:
+            body = fh.read().splitlines()
+        assert body[0] == "id,a,b"
+        assert body[1:] == sorted(body[1:])
+        seen.extend(body[1:])
+    assert sorted(seen) == [f"c{i:03d},{i},{2 * i}" for i in range(23)]
+    with open(glob.glob(f"{out}/tenant_id=t2/part=*/*.txt")[0]) as fh:
+        assert fh.read().splitlines() == ["id,a", "c0,1"]
