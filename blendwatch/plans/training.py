@@ -166,10 +166,10 @@ def save_training(run: TrainingRun, out_dir: str | None) -> None:
     """Write models (with scaler maxima), loadings, the k sweep and the tenant
     status table; each keyed so a rerun replaces what it rewrites."""
     spark = run.matrix.sparkSession
-    write_partitions(run.models, table_dir(spark, out_dir, "models"), ["tenant_id", "trained_cycle"])
+    write_partitions(run.models, table_dir(spark, out_dir, "trained_models"), ["tenant_id", "trained_cycle"])
     loads = run.loadings.join(run.models.select("model_id", "tenant_id", "trained_cycle"), "model_id")
-    write_partitions(loads, table_dir(spark, out_dir, "model_loadings"), ["tenant_id", "trained_cycle"])
-    write_partitions(run.sweep.withColumn("trained_cycle", F.lit(run.cycle)), table_dir(spark, out_dir, "k_sweep"),
+    write_partitions(loads, table_dir(spark, out_dir, "trained_model_loadings"), ["tenant_id", "trained_cycle"])
+    write_partitions(run.sweep.withColumn("trained_cycle", F.lit(run.cycle)), table_dir(spark, out_dir, "trained_k_sweep"),
                      ["trained_cycle"])
     write_partitions(run.status.withColumn("trained_cycle", F.lit(run.cycle)), table_dir(spark, out_dir, "train_status"),
                      ["trained_cycle"])
@@ -246,11 +246,11 @@ def save_assessment(a: Assessment, out_dir: str | None) -> None:
     save_training(a.run, out_dir)
     cyc = F.lit(a.run.cycle)
     blends = a.drift.select("tenant_id", "cycle", "customer_id", "model_id", "blend")
-    write_partitions(blends, table_dir(spark, out_dir, "blends"), ["tenant_id", "cycle"])
-    write_partitions(a.drift.drop("blend"), table_dir(spark, out_dir, "drift_scores"), ["tenant_id", "cycle"])
+    write_partitions(blends, table_dir(spark, out_dir, "run_blends"), ["tenant_id", "cycle"])
+    write_partitions(a.drift.drop("blend"), table_dir(spark, out_dir, "run_drift_scores"), ["tenant_id", "cycle"])
     for name, df in (("quality", a.quality), ("stability", a.stability), ("outcome", a.outcome),
                      ("alignment", a.alignment), ("run_summary", a.summary)):
-        write_partitions(df.withColumn("cycle", cyc), table_dir(spark, out_dir, f"report_{name}"), ["cycle"])
+        write_partitions(df.withColumn("cycle", cyc), table_dir(spark, out_dir, f"run_report_{name}"), ["cycle"])
 
 
 def run_all_tenants(snapshots: DataFrame, tenant_config: DataFrame, feature_registry: DataFrame,

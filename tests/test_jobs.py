@@ -145,3 +145,23 @@ def test_wide_export_parts_each_start_with_header(spark, scratch_dir):
     assert sorted(seen) == [f"c{i:03d},{i},{2 * i}" for i in range(23)]
     with open(glob.glob(f"{out}/tenant_id=t2/part=*/*.txt")[0]) as fh:
         assert fh.read().splitlines() == ["id,a", "c0,1"]
+
+
+def test_jobs_sharing_one_results_folder_do_not_clash(spark, small, scratch_dir):
+    """The full pipeline (fresh models) and saved-model scoring write to the
+    same results folder; their tables must not collide."""
+    from blendwatch.plans import cycles as CY
+    from blendwatch.sinks import exports as EX
+
+    t = Tables(spark, small)
+    summary = TR.run_all_tenants(t.feature_snapshots, t.tenant_config, t.feature_registry, t.churn_feedback,
+                                 out_dir=scratch_dir)
+    assert summary.count() > 0
+    cycle = t.feature_snapshots.agg(F.max("cycle")).first()[0]
+    blends = EX.write_blends(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry,
+                             cycles=[cycle], out_dir=scratch_dir)
+    assert blends.columns == ["tenant_id", "cycle", "customer_id", "pattern_idx", "label", "blend"]
+    assert blends.count() > 0
+    drift = CY.score_cycle_drift(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry,
+                                 out_dir=scratch_dir)
+    assert drift.count() > 0
