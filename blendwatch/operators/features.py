@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blendwatch.functions.expressions import feature_value, json_member_number, json_object_map, nan_to_null
+from blendwatch.session import cut_lineage
 from blendwatch.sources.config import active_tenants, tenant_feature_lists, tenant_features
 from blendwatch.sources.tables import FIXED_FEATURE_NAMES
 
@@ -129,7 +130,10 @@ def scaled_matrix_from_raw(raw: DataFrame, keys=("tenant_id",)) -> DataFrame:
     """Clean and max-scale a raw packed matrix within each key group. Returns
     the input columns plus ``values`` (clean), ``maxima`` and ``scaled``."""
     keys = list(keys)
-    cleaned = raw.withColumn("values", clean_values(F.col("raw")))
+    # The cleaned rows feed both the maxima and the rows they scale. Keeping
+    # them once means the snapshot scan and the deduplicating shuffle (whole
+    # raw rows, JSON included) run once instead of twice.
+    cleaned = cut_lineage(raw.withColumn("values", clean_values(F.col("raw"))))
     maxima = column_maxima(cleaned, keys)
     return cleaned.join(maxima, keys).withColumn("scaled", scale_by(F.col("values"), F.col("maxima")))
 
