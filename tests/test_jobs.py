@@ -165,3 +165,73 @@ def test_jobs_sharing_one_results_folder_do_not_clash(spark, small, scratch_dir)
     drift = CY.score_cycle_drift(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry,
                                  out_dir=scratch_dir)
     assert drift.count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cycle_drift_equals_plain_recompute(spark, data_root, folder):
+    """Drift, thresholds, risk and movement of the latest cycle, recomputed in
+    pandas from the blends of the cycle and each tenant's previous one."""
+    from blendwatch.operators import labels as LB
+
+    base = f"{data_root}/{folder}"
+    t = Tables(spark, base)
+    snaps = t.feature_snapshots
+    cycle = snaps.agg(F.max("cycle")).first()[0]
+    cycles = snaps.select("tenant_id", "cycle").distinct().toPandas()
+    prev_of = {
+        tenant: (max(earlier) if (earlier := [c for c in g["cycle"] if c < cycle]) else None)
+        for tenant, g in cycles.groupby("tenant_id") if (g["cycle"] == cycle).any()
+    }
+
+    def blends(c):
+        scored = SC.score_customers(snaps, t.saved_models, t.model_loadings, c).toPandas()
+        out = {}
+        for (tenant, customer), g in scored.groupby(["tenant_id", "customer_id"]):
+            out[(tenant, customer)] = (int(g["model_id"].iloc[0]), g.sort_values("pattern_idx")["blend"].to_numpy())
+        return out
+
+    cur = blends(cycle)
+    prev = {}
+    for c in {p for p in prev_of.values() if p is not None}:
+        prev.update({k: v for k, v in blends(c).items() if prev_of.get(k[0]) == c})
+    labels = {(r.model_id, r.pattern_idx): r.label
+              for r in LB.unique_labels(t.saved_models, t.model_loadings, t.feature_registry).collect()}
+
+    want = {}
+    by_tenant: dict = {}
+    for (tenant, customer), (model, b) in cur.items():
+        p = prev.get((tenant, customer))
+        if p is None:
+            want[(tenant, customer)] = {"drift": 0.0, "returning": False, "model": model, "b": b, "p": None}
+            continue
+        nb, np_ = np.linalg.norm(b), np.linalg.norm(p[1])
+        drift = 0.0 if nb == 0 or np_ == 0 else min(1.0, max(0.0, 1.0 - float(b @ p[1]) / (nb * np_)))
+        want[(tenant, customer)] = {"drift": drift, "returning": True, "model": model, "b": b, "p": p[1]}
+        by_tenant.setdefault(tenant, []).append(drift)
+    thresholds = {}
+    for tenant, ds in by_tenant.items():
+        sd = float(np.std(ds, ddof=1)) if len(ds) > 1 else float("nan")
+        mu = float(np.mean(ds))
+        thresholds[tenant] = (mu + 1.5 * sd, mu + 0.5 * sd) if sd > 1e-12 else (1.0, 0.5)
+
+    got = {(r.tenant_id, r.customer_id): r for r in jobs.score_cycle_drift(spark, base).collect()}
+    assert set(got) == set(want)
+    for key, w in want.items():
+        r = got[key]
+        assert r.drift_score == pytest.approx(w["drift"], abs=1e-9)
+        assert r.has_previous_state == w["returning"] and r.is_cold_start == (not w["returning"])
+        th = thresholds.get(key[0])
+        if th is None:
+            level = "LOW"
+        else:
+            level = "HIGH" if w["drift"] > th[0] else "MEDIUM" if w["drift"] > th[1] else "LOW"
+        if th is None or abs(w["drift"] - th[0]) > 1e-9 and abs(w["drift"] - th[1]) > 1e-9:
+            assert r.risk_level == level
+        if w["returning"]:
+            delta = np.round(w["b"] - w["p"], 12)
+            assert r.pattern_moved_from == labels[(w["model"], int(np.argmin(delta)))]
+            assert r.pattern_moved_toward == labels[(w["model"], int(np.argmax(delta)))]
+        elif prev_of[key[0]] is None:
+            assert (r.pattern_moved_from, r.pattern_moved_toward) == ("N/A", "N/A")
+        else:
+            assert (r.pattern_moved_from, r.pattern_moved_toward) == ("N/A (new customer)", "N/A (new customer)")
