@@ -235,3 +235,40 @@ def test_cycle_drift_equals_plain_recompute(spark, data_root, folder):
             assert (r.pattern_moved_from, r.pattern_moved_toward) == ("N/A", "N/A")
         else:
             assert (r.pattern_moved_from, r.pattern_moved_toward) == ("N/A (new customer)", "N/A (new customer)")
+
+
+def test_top_risk_customers_equals_plain_ranking(spark, data_root):
+    """Top twenty per tenant by drift (ties by customer id) with the dominant
+    pattern and the newest outcome, ranked in plain Python."""
+    base = f"{data_root}/odd"
+    drift = jobs.score_cycle_drift(spark, base).collect()
+    dominant = {(r.tenant_id, r.customer_id): r.dominant for r in jobs.dominant_pattern(spark, base).collect()}
+    outcome = {(r.tenant_id, r.customer_id): r.actual_churned for r in jobs.latest_feedback(spark, base).collect()}
+    per: dict = {}
+    for r in drift:
+        per.setdefault(r.tenant_id, []).append(r)
+    want = set()
+    for tenant, rows in per.items():
+        rows.sort(key=lambda r: (-r.drift_score, r.customer_id))
+        for i, r in enumerate(rows[:20], start=1):
+            want.add((tenant, i, r.customer_id, round(r.drift_score, 9), dominant.get((tenant, r.customer_id), "N/A"),
+                      r.risk_level, outcome.get((tenant, r.customer_id))))
+    got = {(r.tenant_id, r.rank, r.customer_id, round(r.drift_score, 9), r.dominant, r.risk_level, r.outcome)
+           for r in jobs.top_risk_customers(spark, base).collect()}
+    assert got == want
+
+
+def test_backfill_latest_cycle_equals_cycle_drift(spark, small):
+    """The history's latest cycle agrees with scoring that cycle alone."""
+    t = Tables(spark, small)
+    cycle = t.feature_snapshots.agg(F.max("cycle")).first()[0]
+    history = {(r.tenant_id, r.customer_id): r for r in SC.backfill_drift(t.feature_snapshots, t.saved_models, t.model_loadings)
+               .where(F.col("cycle") == F.lit(cycle)).collect()}
+    single = {(r.tenant_id, r.customer_id): r for r in jobs.score_cycle_drift(spark, small).collect()}
+    with_previous = {k: r for k, r in single.items() if r.pattern_moved_from != "N/A"}
+    assert set(history) == set(with_previous)
+    for key, r in with_previous.items():
+        h = history[key]
+        assert h.drift_score == pytest.approx(r.drift_score, abs=1e-12)
+        assert h.has_previous_state == r.has_previous_state
+        assert h.risk_level == r.risk_level
