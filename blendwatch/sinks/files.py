@@ -29,9 +29,13 @@ def table_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 def write_partitions(df: DataFrame, path: str, partition_cols) -> DataFrame:
     """Overwrite only the partitions present in ``df`` and return the table
-    read back (so callers continue from the stored rows, not the lineage)."""
+    read back (so callers continue from the stored rows, not the lineage).
+
+    Rows are rebalanced on the partition columns first, so each table
+    partition is written by few tasks (few files) while adaptive execution
+    still splits a partition that holds a large share of the rows."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
