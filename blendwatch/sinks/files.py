@@ -8,7 +8,6 @@ table. Wide CSV and JSON exports are written per tenant or model folder.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,31 +48,27 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _fs_path(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def list_part_files(path: str, suffix: str) -> list[str]:
-    """Data files Spark wrote under ``path`` (for local or mounted folders)."""
-    root = local_path(path)
-    out = []
-    for base, _dirs, files in os.walk(root):
-        out.extend(os.path.join(base, f) for f in files if f.endswith(suffix) and not f.startswith("."))
-    return sorted(out)
+def is_file(spark, path: str) -> bool:
+    """Whether ``path`` names a single file (on any Hadoop file system)."""
+    p, fs = _fs_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
 def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _fs_path(spark, path)
     return fs.exists(p)
 
 
 def _delete(spark, path: str) -> None:
     """Remove a staging folder this run created."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    p, fs = _fs_path(spark, path)
+    fs.delete(p, True)
 
 
 def upsert_partitions(new: DataFrame, path: str, key, partition_cols, staging_root: str) -> DataFrame:

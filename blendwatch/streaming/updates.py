@@ -17,8 +17,6 @@ through a checkpointed sink, so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from blendwatch.operators import scoring as SC
 from blendwatch.operators.features import resolve_cycle
 from blendwatch.operators.models import active_models, model_matrices
 from blendwatch.session import cut_lineage
-from blendwatch.sinks.files import upsert_partitions
+from blendwatch.sinks.files import is_file, upsert_partitions
 from blendwatch.sources.tables import SCHEMAS, table_path
 
 UPDATES = "feature_updates"
@@ -39,9 +37,9 @@ def read_updates(spark: SparkSession, base: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(SCHEMAS[UPDATES])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path))
+    if is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
