@@ -3,8 +3,9 @@
 Updates arrive as files; redelivered messages repeat an ``update_id`` with
 identical values. Every job here reads the feed with its declared schema,
 drops redelivered copies with the checkpointed ``dropDuplicates`` state (late
-updates are kept, however late, so no watermark expires ids), and writes
-through a checkpointed sink, so a restart neither loses nor repeats rows.
+updates are kept, however late; a feed delivered in order may bound the state
+with a redelivery window instead), and writes through a checkpointed sink, so
+a restart neither loses nor repeats rows.
 
 * ``dedup_updates``: one row per update with its delivery delay.
 * ``score_updates``: score each update with the tenant's active model
@@ -43,9 +44,19 @@ def read_updates(spark: SparkSession, base: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def distinct_updates(stream: DataFrame) -> DataFrame:
-    """Each update_id once: redelivered copies are identical, so any serves."""
-    return stream.dropDuplicates(["update_id"])
+def distinct_updates(stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """Each update_id once: redelivered copies are identical, so any serves.
+
+    By default every id ever seen stays in the state store, which is exact
+    whatever the delivery order. A feed delivered in ``arrived_at`` order can
+    pass ``redelivery_window`` (for example ``"7 days"``): copies carry their
+    original ``arrived_at``, so ids are kept only that long after the newest
+    delivery seen and the state stays bounded by the feed's rate."""
+    if redelivery_window is None:
+        return stream.dropDuplicates(["update_id"])
+    keyed = stream.withColumn("_arrived", F.col("arrived_at").cast("timestamp"))
+    kept = keyed.withWatermark("_arrived", redelivery_window).dropDuplicatesWithinWatermark(["update_id"])
+    return kept.drop("_arrived")
 
 
 def _run(query_builder, checkpoint: str):
@@ -69,9 +80,9 @@ def with_delay(updates: DataFrame) -> DataFrame:
     )
 
 
-def dedup_updates(spark: SparkSession, base: str, folder: str) -> DataFrame:
+def dedup_updates(spark: SparkSession, base: str, folder: str, redelivery_window: str | None = None) -> DataFrame:
     """One row per distinct update with its delivery delay in seconds."""
-    return _sink(with_delay(distinct_updates(read_updates(spark, base))), folder)
+    return _sink(with_delay(distinct_updates(read_updates(spark, base), redelivery_window)), folder)
 
 
 def _scored_updates(updates: DataFrame, saved_models: DataFrame, model_loadings: DataFrame, zero_mode: str) -> DataFrame:
@@ -86,10 +97,12 @@ def _scored_updates(updates: DataFrame, saved_models: DataFrame, model_loadings:
     return SC.score_vectors(inputs, bc, ["update_id", "tenant_id", "customer_id", "event_time"], zero_mode)
 
 
-def score_updates(spark: SparkSession, base: str, saved_models: DataFrame, model_loadings: DataFrame, folder: str) -> DataFrame:
+def score_updates(spark: SparkSession, base: str, saved_models: DataFrame, model_loadings: DataFrame, folder: str,
+                  redelivery_window: str | None = None) -> DataFrame:
     """Blends of every distinct update under its tenant's active model; a zero
     solution gives 1/k for every pattern, so each update's blends sum to 1."""
-    scored = _scored_updates(distinct_updates(read_updates(spark, base)), saved_models, model_loadings, "uniform")
+    scored = _scored_updates(distinct_updates(read_updates(spark, base), redelivery_window), saved_models, model_loadings,
+                             "uniform")
     long = scored.select(
         "update_id", "tenant_id", "customer_id", "event_time", "model_id", F.posexplode("blend").alias("pattern_idx", "blend")
     ).withColumn("pattern_idx", F.col("pattern_idx").cast("int"))
@@ -102,13 +115,14 @@ def score_updates(spark: SparkSession, base: str, saved_models: DataFrame, model
 STATE_BUCKETS = 64
 
 
-def latest_features(spark: SparkSession, base: str, folder: str, buckets: int = STATE_BUCKETS) -> DataFrame:
+def latest_features(spark: SparkSession, base: str, folder: str, buckets: int = STATE_BUCKETS,
+                    redelivery_window: str | None = None) -> DataFrame:
     """Newest update per tenant and customer (latest event_time, ties to the
     largest update_id, whatever the arrival order) with the count of distinct
     updates seen. The aggregation state is checkpointed; each micro-batch
     emits only the customers it changed (update mode), which are upserted by
     key into a state table bucketed by a hash of the key."""
-    updates = distinct_updates(read_updates(spark, base))
+    updates = distinct_updates(read_updates(spark, base), redelivery_window)
     agg = updates.groupBy("tenant_id", "customer_id").agg(
         F.max_by(F.struct("update_id", "event_time"), F.struct("event_time", "update_id")).alias("w"),
         F.count(F.lit(1)).alias("n_updates"),
@@ -124,7 +138,7 @@ def latest_features(spark: SparkSession, base: str, folder: str, buckets: int =
 
 
 def drift_alerts(spark: SparkSession, base: str, snapshots: DataFrame, saved_models: DataFrame, model_loadings: DataFrame,
-                 labels: DataFrame, folder: str) -> DataFrame:
+                 labels: DataFrame, folder: str, redelivery_window: str | None = None) -> DataFrame:
     """Updates whose blend (zero solution stays zero) drifted above the
     tenant's high threshold from the customer's blend in the latest cycle.
     Customers without a blend in that cycle never alert."""
@@ -133,7 +147,8 @@ def drift_alerts(spark: SparkSession, base: str, snapshots: DataFrame, saved_mod
         SC.cycle_drift_table(snapshots, saved_models, model_loadings, labels, cycle).where(F.col("threshold_high").isNotNull())
         .select("tenant_id", "customer_id", F.col("blend").alias("ref_blend"), "threshold_high")
     )
-    scored = _scored_updates(distinct_updates(read_updates(spark, base)), saved_models, model_loadings, "zero")
+    scored = _scored_updates(distinct_updates(read_updates(spark, base), redelivery_window), saved_models, model_loadings,
+                             "zero")
     j = scored.join(ref, ["tenant_id", "customer_id"])
     d = j.withColumn("drift_score", SC.drift_between(F.col("blend"), F.col("ref_blend")))
     alerts = d.where(F.col("drift_score") > F.col("threshold_high")).select(

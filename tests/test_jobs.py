@@ -272,3 +272,15 @@ def test_backfill_latest_cycle_equals_cycle_drift(spark, small):
         assert h.drift_score == pytest.approx(r.drift_score, abs=1e-12)
         assert h.has_previous_state == r.has_previous_state
         assert h.risk_level == r.risk_level
+
+
+def test_dedup_with_redelivery_window_keeps_each_update_once(spark, data_root, scratch_dir):
+    """With a bounded redelivery window an in-order feed still yields every
+    update exactly once, and a restart adds nothing."""
+    base = f"{data_root}/sf0.01"
+    out = ST.dedup_updates(spark, base, f"{scratch_dir}/window", redelivery_window="7 days")
+    ids = [r.update_id for r in out.collect()]
+    assert len(ids) == len(set(ids))
+    assert len(ids) == Tables(spark, base).feature_updates.select("update_id").distinct().count()
+    again = ST.dedup_updates(spark, base, f"{scratch_dir}/window", redelivery_window="7 days")
+    assert again.count() == len(ids)
