@@ -284,3 +284,39 @@ def test_dedup_with_redelivery_window_keeps_each_update_once(spark, data_root, s
     assert len(ids) == Tables(spark, base).feature_updates.select("update_id").distinct().count()
     again = ST.dedup_updates(spark, base, f"{scratch_dir}/window", redelivery_window="7 days")
     assert again.count() == len(ids)
+
+
+def test_tenant_drift_summary_equals_plain_counts(spark, small):
+    t = Tables(spark, small)
+    history = SC.backfill_drift(t.feature_snapshots, t.saved_models, t.model_loadings).collect()
+    per: dict = {}
+    for r in history:
+        per.setdefault((r.tenant_id, r.cycle), []).append(r)
+    got = {(r.tenant_id, r.cycle): r for r in jobs.tenant_drift_summary(spark, small).collect()}
+    assert set(got) == set(per)
+    for key, rows in per.items():
+        g = got[key]
+        returning = [r.drift_score for r in rows if r.has_previous_state]
+        assert g.customers == len(rows)
+        assert g.cold_starts == len(rows) - len(returning)
+        if returning:
+            assert g.mean_drift == pytest.approx(float(np.mean(returning)), abs=1e-12)
+        else:
+            assert g.mean_drift is None
+        assert g.high_share == pytest.approx(sum(r.risk_level == "HIGH" for r in rows) / len(rows))
+        assert g.medium_share == pytest.approx(sum(r.risk_level == "MEDIUM" for r in rows) / len(rows))
+
+
+def test_saved_model_reports_cover_each_active_model(spark, small):
+    t = Tables(spark, small)
+    reports = jobs.saved_model_reports(spark, small).collect()
+    active = {r.tenant_id for r in MD.active_models(t.saved_models).collect()}
+    assert {r.tenant_id for r in reports} == active
+    assert len(reports) == len(active)
+    verdicts = {"PASS", "MARGINAL", "FAIL", "INSUFFICIENT_DATA"}
+    for r in reports:
+        for section in ("quality", "stability", "outcome", "alignment"):
+            part = getattr(r, section)
+            assert part is None or part.verdict in verdicts
+        if r.stability is not None and r.stability.mean_similarity is not None:
+            assert -1e-9 <= r.stability.mean_similarity <= 1.0 + 1e-9
