@@ -246,10 +246,16 @@ def validate_alignment_temporal(windows: DataFrame, matrix: DataFrame, chosen: D
     w = windows.join(fit_tenants, "tenant_id", "left_semi")
     q = _align_groups(w, "window", "after", "before", chosen, names, n_runs, **fit_kw)
     fallback_tenants = base.where(empty).select("tenant_id")
-    fb = validate_alignment(
-        matrix.join(fallback_tenants, "tenant_id", "left_semi"), chosen.join(fallback_tenants, "tenant_id", "left_semi"),
-        names, seed, n_runs, **fit_kw,
-    ).select("tenant_id", F.col("quality").alias("fb_quality"), F.col("verdict").alias("fb_verdict"))
+    if fallback_tenants.isEmpty():
+        # No tenant needs the random halves: skip planning their fits.
+        fb = fallback_tenants.select(
+            "tenant_id", F.lit(None).cast("double").alias("fb_quality"), F.lit(None).cast("string").alias("fb_verdict")
+        )
+    else:
+        fb = validate_alignment(
+            matrix.join(fallback_tenants, "tenant_id", "left_semi"), chosen.join(fallback_tenants, "tenant_id", "left_semi"),
+            names, seed, n_runs, **fit_kw,
+        ).select("tenant_id", F.col("quality").alias("fb_quality"), F.col("verdict").alias("fb_verdict"))
     out = base.join(q, "tenant_id", "left").join(fb, "tenant_id", "left")
     return out.select(
         "tenant_id",

@@ -227,3 +227,37 @@ def test_local_and_distributed_fits_agree(spark):
     for key in a:
         assert a[key].error == pytest.approx(b[key].error, rel=1e-6)
         assert a[key].loadings == pytest.approx(b[key].loadings, abs=1e-6)
+
+
+def _blocks(n, seed):
+    """Rows drawn from two clear patterns over four features."""
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    H = np.array([[1.0, 1.0, 0.0, 0.0], [0.0, 0.0, 1.0, 1.0]])
+    X = rng.random((n, 2)) @ H + 0.01 * rng.random((n, 4))
+    return [list(map(float, x / X.max(axis=0))) for x in X]
+
+
+def test_temporal_alignment_routes_tenants(spark):
+    """Both windows filled: temporal; an empty window: random halves; a
+    window smaller than k: insufficient."""
+    rows, windows = [], []
+    for tenant, before, after in (("both", 12, 12), ("no_after", 24, 0), ("tiny", 12, 1)):
+        feats = _blocks(before + after, 3)
+        for i, f in enumerate(feats):
+            rows.append((tenant, f"{tenant}-{i:02d}", f))
+            windows.append((tenant, "before" if i < before else "after", f"{tenant}-{i:02d}", f))
+    matrix = spark.createDataFrame(rows, "tenant_id string, customer_id string, features array<double>")
+    win = spark.createDataFrame(windows, "tenant_id string, window string, customer_id string, features array<double>")
+    chosen = spark.createDataFrame([(t, 2) for t in ("both", "no_after", "tiny")], "tenant_id string, optimal_k int")
+    names = spark.createDataFrame([(t, ["a", "b", "c", "d"]) for t in ("both", "no_after", "tiny")],
+                                  "tenant_id string, features array<string>")
+    got = {r.tenant_id: r for r in VA.validate_alignment_temporal(win, matrix, chosen, names, n_runs=2).collect()}
+    assert got["both"].method == "temporal" and (got["both"].size_before, got["both"].size_after) == (12, 12)
+    assert got["both"].verdict == "PASS" and got["both"].quality > 0.9
+    assert got["no_after"].method == "random" and got["no_after"].verdict == "PASS"
+    assert got["tiny"].method == "temporal" and got["tiny"].verdict == "INSUFFICIENT_DATA" and got["tiny"].quality is None
+    only = VA.validate_alignment_temporal(win.where("tenant_id = 'both'"), matrix, chosen.where("tenant_id = 'both'"),
+                                          names, n_runs=2).collect()
+    assert [(r.tenant_id, r.method, r.verdict) for r in only] == [("both", "temporal", "PASS")]
