@@ -10,7 +10,7 @@ from blendwatch.operators import labels as LB
 from blendwatch.operators import scoring as SC
 from blendwatch.operators.features import resolve_cycle
 from blendwatch.session import cut_lineage
-from blendwatch.sinks.files import table_dir, write_partitions
+from blendwatch.sinks.files import table_dir, write_partitions, written_rows
 
 DRIFT_COLUMNS = [
     "tenant_id", "customer_id", "drift_score", "risk_level", "pattern_moved_from", "pattern_moved_toward",
@@ -48,7 +48,7 @@ def score_cycle_drift(snapshots: DataFrame, saved_models: DataFrame, model_loadi
     if write:
         write_partitions(blend_rows(d, labels), table_dir(spark, out_dir, "blends"), ["tenant_id", "cycle"])
         stored = write_partitions(d.select(*DRIFT_TABLE_COLUMNS), table_dir(spark, out_dir, "drift_scores"), ["tenant_id", "cycle"])
-        d = stored.where(F.col("cycle") == F.lit(cycle))
+        d = written_rows(stored, d, ["tenant_id", "cycle"])
     return d.select(*DRIFT_COLUMNS)
 
 

@@ -42,6 +42,15 @@ def write_partitions(df: DataFrame, path: str, partition_cols) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def written_rows(stored: DataFrame, written: DataFrame, partition_cols) -> DataFrame:
+    """Rows of a table read back, limited to the partitions ``written`` holds,
+    so partitions left from earlier runs (a tenant no longer scored) are not
+    returned as this run's result. ``written`` should be kept (persisted) or
+    cheap to recompute: only its partition columns are read."""
+    pc = list(partition_cols)
+    return stored.join(written.select(*pc).distinct(), pc, "left_semi")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a whole (small) table and read it back."""
     df.write.mode("overwrite").parquet(path)

@@ -320,3 +320,23 @@ def test_saved_model_reports_cover_each_active_model(spark, small):
             assert part is None or part.verdict in verdicts
         if r.stability is not None and r.stability.mean_similarity is not None:
             assert -1e-9 <= r.stability.mean_similarity <= 1.0 + 1e-9
+
+
+def test_cycle_drift_returns_only_partitions_it_wrote(spark, small, scratch_dir):
+    """A partition left in the drift table by an earlier run (a tenant that
+    is no longer scored) stays on disk but is not part of this run's result."""
+    from blendwatch.plans import cycles as CY
+    from blendwatch.sinks.files import write_partitions
+
+    t = Tables(spark, small)
+    cycle = t.feature_snapshots.agg(F.max("cycle")).first()[0]
+    first = CY.score_cycle_drift(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry,
+                                 out_dir=scratch_dir)
+    n = first.count()
+    stored = spark.read.parquet(f"{scratch_dir}/drift_scores")
+    stale = stored.where(F.col("cycle") == F.lit(cycle)).limit(1).withColumn("tenant_id", F.lit("tenant_gone"))
+    write_partitions(stale.select(*stored.columns), f"{scratch_dir}/drift_scores", ["tenant_id", "cycle"])
+    again = CY.score_cycle_drift(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry,
+                                 out_dir=scratch_dir)
+    assert again.where(F.col("tenant_id") == "tenant_gone").count() == 0
+    assert again.count() == n
