@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from blendwatch.operators import alignment as AL
 from blendwatch.operators.factorise import BEST_RUNS, best_of_runs, fit_many, run_specs, stability_of
 from blendwatch.operators.features import split_half
+from blendwatch.session import cut_lineage
 
 MIN_EXPLAINED = 0.5
 MIN_DISTANCE = 0.3
@@ -208,7 +209,7 @@ def validate_alignment(matrix: DataFrame, chosen: DataFrame, names: DataFrame, s
                        n_runs: int = BEST_RUNS, **fit_kw) -> DataFrame:
     """Q4 on two seeded halves: n < 2k is INSUFFICIENT_DATA; otherwise half B's
     patterns are aligned to half A's. ``names``: tenant_id, features (names)."""
-    halves = split_half(matrix, seed)
+    halves = cut_lineage(split_half(matrix, seed))
     sizes = halves.groupBy("tenant_id").agg(
         F.count_if(F.col("half") == "A").alias("size_a"), F.count_if(F.col("half") == "B").alias("size_b")
     )
