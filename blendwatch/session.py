@@ -45,10 +45,12 @@ def create_session(master: str | None = None, app: str = "blendwatch", **conf) -
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``blendwatch`` importable on every Python worker, whatever their
-    working directory, by adding a zip of the package to the context once."""
+    working directory, by adding a zip of the package to the context once.
+    Clusters whose executors already have the package installed (or that
+    pass it with ``--py-files``) set ``spark.blendwatch.shipPackage=false``."""
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or spark.conf.get("spark.blendwatch.shipPackage", "true").lower() == "false":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="blendwatch-pkg-")
