@@ -340,3 +340,31 @@ def test_cycle_drift_returns_only_partitions_it_wrote(spark, small, scratch_dir)
                                  out_dir=scratch_dir)
     assert again.where(F.col("tenant_id") == "tenant_gone").count() == 0
     assert again.count() == n
+
+
+def test_partitioned_write_splits_a_hot_partition(spark, scratch_dir):
+    """A partition holding most rows is written by several tasks, small ones
+    by few, and the table reads back whole."""
+    import glob
+
+    from blendwatch.sinks.files import write_partitions, written_rows
+
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "200k")
+    try:
+        df = spark.range(0, 200000, numPartitions=8).select(
+            F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.concat(F.lit("t"), (F.col("id") % 5).cast("string")))
+            .alias("tenant_id"),
+            F.col("id").alias("v"),
+        )
+        out = write_partitions(df, f"{scratch_dir}/t", ["tenant_id"])
+    finally:
+        spark.conf.set(key, before)
+    assert out.count() == 200000
+    assert out.agg(F.sum("v")).first()[0] == sum(range(200000))
+    hot = glob.glob(f"{scratch_dir}/t/tenant_id=hot/*.parquet")
+    small = glob.glob(f"{scratch_dir}/t/tenant_id=t2/*.parquet")
+    assert len(hot) > 1 and 1 <= len(small) <= len(hot)
+    only_small = written_rows(out, df.where(F.col("tenant_id") != "hot"), ["tenant_id"])
+    assert only_small.where(F.col("tenant_id") == "hot").count() == 0
