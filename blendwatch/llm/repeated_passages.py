@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendwatch.llm.text import Texts, Words, find_words, sequence_hashes, slabs, texts_of, word_hashes
+from blendwatch.llm.text import Texts, Words, find_words, mixed, sequence_hashes, slabs, texts_of, word_hashes
 from blendwatch.session import ship_package
 
 _SLAB = 8_000_000
@@ -53,6 +53,16 @@ def _packed(part: int, ids: np.ndarray, hashes: np.ndarray, known: bool) -> tupl
     return part, names.tobytes(), counts.astype(np.uint32).tobytes(), hashes[order].tobytes(), known
 
 
+def _blocks(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.bool_()]
+    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["part", "ids", "counts", "hashes", "known"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    for _, names, counts, hashes, known in zip(*(x.to_pylist() for x in batch.columns)):
+        yield np.repeat(np.frombuffer(names, np.int64), np.frombuffer(counts, np.uint32)), np.frombuffer(hashes, np.uint64), known
+
+
 def index_blocks(docs: DataFrame, size: int, parts: int) -> DataFrame:
     """Reference blocks by range of hash, one row for each batch of texts and range.
 
@@ -62,7 +72,7 @@ def index_blocks(docs: DataFrame, size: int, parts: int) -> DataFrame:
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, batch in enumerate(slabs(batches, "text", _SLAB)):
+        for batch in slabs(batches, "text", _SLAB):
             _, words, hashes = passages(batch.column("text"), size)
             row = _own(words, size)
             hashes, ids = hashes[row >= 0], batch.column("doc_id").to_numpy()[row[row >= 0]]
@@ -71,48 +81,57 @@ def index_blocks(docs: DataFrame, size: int, parts: int) -> DataFrame:
             order, starts, first = _first(ids, hashes)
             ids, hashes = ids[order], hashes[order]
             later = ids > np.repeat(first, np.diff(np.r_[starts, len(ids)]))
-            rows = [_packed(turn % parts, ids[later], hashes[later], True)] if later.any() else []
+            rows = [_packed(int(ids[0]) % parts, ids[later], hashes[later], True)] if later.any() else []
             hashes = hashes[starts]
             edges = np.searchsorted(hashes, np.array([(i << 64) // parts for i in range(1, parts)], np.uint64))
             for part, (a, b) in enumerate(zip([0, *edges.tolist()], [*edges.tolist(), len(hashes)])):
                 if b > a:
                     rows.append(_packed(part, first[a:b], hashes[a:b], False))
-            columns = zip(*rows)
-            kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.bool_()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], names=["part", "ids", "counts", "hashes", "known"])
+            yield _blocks(rows)
 
     return docs.mapInArrow(index, _BLOCKS)
 
 
 def repeated_blocks(blocks: DataFrame, parts: int) -> DataFrame:
-    """For each document the hashes of its passages that an earlier document has."""
+    """For each document the hashes of its passages that an earlier document has.
+
+    Answers travel packed by groups of documents, not as a row for each document and
+    range of hashes."""
 
     def told(ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(ids, kind="stable")
-        names, starts = np.unique(ids[order], return_index=True)
-        lists = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(ids)], pa.int32()), pa.array(hashes[order].view(np.int64)))
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), lists], names=["doc_id", "repeated"])
+        home = (mixed(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(home, kind="stable")
+        homes, starts = np.unique(home[order], return_index=True)
+        cuts = np.split(order, starts[1:])
+        return _blocks([_packed(int(x), ids[rows], hashes[rows], True) for x, rows in zip(homes, cuts)])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_ids, all_hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
         for batch in batches:
-            for _, names, counts, hashes, known in zip(*(x.to_pylist() for x in batch.columns)):
-                ids = np.repeat(np.frombuffer(names, np.int64), np.frombuffer(counts, np.uint32))
+            for ids, hashes, known in _unpacked(batch):
                 if known:
-                    yield told(ids, np.frombuffer(hashes, np.uint64))
+                    yield told(ids, hashes)
                 else:
-                    all_ids.append(ids)
-                    all_hashes.append(np.frombuffer(hashes, np.uint64))
-        ids, hashes = np.concatenate(all_ids), np.concatenate(all_hashes)
-        all_ids.clear()
-        all_hashes.clear()
+                    found.append((ids, hashes))
+        ids, hashes = map(np.concatenate, zip(*found))
+        found.clear()
         if len(ids):
             order, starts, first = _first(ids, hashes)
             later = order[ids[order] > np.repeat(first, np.diff(np.r_[starts, len(ids)]))]
             if len(later):
                 yield told(ids[later], hashes[later])
 
-    return blocks.repartition(parts, "part").mapInArrow(look_up, "doc_id long, repeated array<long>")
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [x[:2] for batch in batches for x in _unpacked(batch)]
+        if found:
+            ids, hashes = map(np.concatenate, zip(*found))
+            order = np.argsort(ids, kind="stable")
+            names, starts = np.unique(ids[order], return_index=True)
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(ids)], pa.int32()), pa.array(hashes[order].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), lists], names=["doc_id", "repeated"])
+
+    answers = blocks.repartition(parts, "part").mapInArrow(look_up, _BLOCKS)
+    return answers.repartition(parts, "part").mapInArrow(by_document, "doc_id long, repeated array<long>")
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
@@ -130,7 +149,6 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = repeated_blocks(index_blocks(docs.where("doc_id is not null"), size, parts), parts)
-    found = found.groupBy("doc_id").agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slabs(batches, "text"):
