@@ -123,6 +123,14 @@ def infer_mixture(texts: Texts, model: LanguageModel, penalty: float) -> np.ndar
     return out
 
 
+def shares(column: pa.Array, model: LanguageModel, penalty: float) -> np.ndarray:
+    """As ``infer_mixture`` for an Arrow column; all zero for texts without a letter too."""
+    found = infer_mixture(texts_of(column), model, penalty)
+    letters = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
+    found[~letters] = 0
+    return found
+
+
 def identify_languages(docs: DataFrame, learn_from: Column | None = None, penalty: float = 2.0) -> DataFrame:
     """Predict the languages of every text from the rows of ``docs`` that have a
     ``lang`` and meet ``learn_from`` (all of them by default).
@@ -142,10 +150,7 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None, penalt
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in slabs(batches, "text"):
-            column = batch.column("text")
-            share = infer_mixture(texts_of(column), model, penalty)
-            letters = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
-            share[~letters] = 0
+            share = shares(batch.column("text"), model, penalty)
             score = share.max(axis=1, initial=0)
             top = np.where(score > 0, share.argmax(axis=1) if len(model.languages) else 0, len(model.languages))
             parts = [[(names[i], float(row[i])) for i in np.flatnonzero(row > 0.005)] for row in share]
@@ -160,6 +165,13 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None, penalt
 
 
 def drop_unidentified(docs: DataFrame, penalty: float = 2.0) -> DataFrame:
-    """The rows of ``docs`` whose text has a language; the others are rejected."""
-    found = identify_languages(docs.select("text", "lang", F.struct(*[F.col(f"`{x}`") for x in docs.columns]).alias("doc_id")), penalty=penalty)
-    return found.where(F.col("lang_pred") != UNKNOWN).select("doc_id.*")
+    """The rows of ``docs`` whose text has a language, with all their columns; those
+    that ``identify_languages`` calls ``und`` are rejected."""
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(learn_languages(docs))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slabs(batches, "text"):
+            yield batch.filter(pa.array(shares(batch.column("text"), shared.value, penalty).max(axis=1, initial=0) > 0))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -69,6 +69,8 @@ def slabs(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLAB_BYTE
             upto = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(at, upto - at)
             at = upto
+            # Workers live on between stages; what Arrow keeps for later would add up.
+            pa.default_memory_pool().release_unused()
 
 
 def find_words(texts: Texts, separators: np.ndarray = SPACES) -> Words:

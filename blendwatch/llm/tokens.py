@@ -23,9 +23,11 @@ from blendwatch.llm.text import slabs
 from blendwatch.session import ship_package
 
 #: Different pieces whose ids a worker remembers; then the older half is forgotten.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: New pieces are encoded in rows of so many, which saves most of the cost of a call.
 ROW = 256
+#: Texts or rows in one call of the library.
+FEW = 64
 _WHITE = r"[\s\pZ\x{85}\x0B\x1C-\x1F]"
 _PLAIN = re.compile(r" \S+").fullmatch
 
@@ -60,16 +62,21 @@ class Encoder:
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+        return [array("I", x).tobytes() for x in self._ids(texts)]
+
+    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
+        """Encode a few texts at a time: the library keeps over 100 bytes per token."""
+        for at in range(0, len(texts), FEW):
+            for found in self.tokenizer.encode_batch_fast(texts[at:at + FEW], add_special_tokens=False):
+                yield found.ids
 
     def rows(self, pieces: list[str]) -> list[bytes]:
         """As ``whole``, for pieces that begin with their only white space: they are
         encoded in rows and told apart by the bytes that each token stands for."""
         out = []
         rows = ["".join(pieces[i:i + ROW]) for i in range(0, len(pieces), ROW)]
-        for i, row in enumerate(self.tokenizer.encode_batch_fast(rows, add_special_tokens=False)):
-            ids = np.array(row.ids, "<u4")
+        for i, row in enumerate(self._ids(rows)):
+            ids = np.array(row, "<u4")
             ends = np.cumsum([len(x.encode()) for x in pieces[i * ROW:(i + 1) * ROW]])
             cuts = 4 * (np.searchsorted(np.cumsum(self.size[ids]), ends) + 1)
             raw, at = ids.tobytes(), 0
