@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 def host_of(url: Column) -> Column:
     """The host in lower case, without user, port and final dot; null if there is none."""
     host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
-    return F.nullif(F.rtrim(F.lit("."), F.lower(host)), F.lit(""))
+    return F.nullif(F.rtrim(F.lower(host), F.lit(".")), F.lit(""))
 
 
 def url_keys(url: Column) -> Column:
@@ -41,7 +41,7 @@ def validity(entries: DataFrame) -> DataFrame:
     """
     events = (
         entries.dropna(subset=["pattern", "list_name", "changed_at", "listed"])
-        .groupBy(F.lower(F.rtrim(F.lit("/"), F.trim("pattern"))).alias("pattern"), "list_name", "changed_at").agg(F.max("listed").alias("listed"))
+        .groupBy(F.lower(F.rtrim(F.trim("pattern"), F.lit("/"))).alias("pattern"), "list_name", "changed_at").agg(F.max("listed").alias("listed"))
     )
     history = Window.partitionBy("pattern", "list_name").orderBy("changed_at")
     turns = events.withColumn("before", F.lag("listed", 1, False).over(history)).where(F.col("listed") != F.col("before"))
