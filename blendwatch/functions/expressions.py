@@ -35,7 +35,10 @@ def normalise_name(c: Column) -> Column:
 def json_object_map(text: Column) -> Column:
     """Parse JSON text into a map of top-level members; NULL unless the text is
     a JSON object."""
-    return F.from_json(text, "map<string,variant>")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # Read as the only member of an array, so that text after the object makes it invalid.
+    members = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,variant>>", strict)
+    return F.when(F.size(members) == 1, members[0])
 
 
 def variant_number(v: Column) -> Column:

@@ -76,13 +76,46 @@ def _solve_columns(G, B, P, cols, X, Y):
     Y[:, cols] = Yc
 
 
+def _active_set(G, b, tol):
+    """One column by the active-set method. Every pass lowers the objective, so it
+    ends whatever the patterns, also where two of them are almost the same."""
+    k = len(b)
+    x, free, best = np.zeros(k), np.zeros(k, bool), 0.0
+    while not free.all():
+        slope = np.where(free, -np.inf, b - G @ x)
+        enters = int(slope.argmax())
+        if slope[enters] <= tol:
+            break
+        trial, active = x.copy(), free.copy()
+        active[enters] = True
+        while active.any():
+            goal = np.zeros(k)
+            goal[active] = np.linalg.lstsq(G[np.ix_(active, active)], b[active], rcond=None)[0]
+            low = active & (goal <= 0)
+            if not low.any():
+                trial = goal
+                break
+            step = (trial[low] / np.maximum(trial[low] - goal[low], 1e-300)).min()
+            trial = np.maximum(trial + step * (goal - trial), 0.0)
+            active &= ~(low & (trial <= 1e-14 * max(1.0, trial.max())))
+            trial[~active] = 0.0
+            if step == 0 and low.sum() and (active & low).all():
+                break
+        value = 0.5 * trial @ G @ trial - b @ trial
+        if not value < best:
+            break
+        x, free, best = trial, active, value
+    return x
+
+
 def nnls_gram(G, B, passive=None, max_rounds=None):
     """Minimise 0.5 x'Gx - b'x subject to x >= 0 for every column b of B.
 
     G is k x k symmetric positive semi-definite and B is k x m. This is the
     normal-equation form of min ||a - x'H|| with G = HH' and b = Ha, so one
     call solves every row of a batch against the same patterns. Columns that
-    share a passive set share one factorisation.
+    share a passive set share one factorisation, but no column's values affect
+    another's result. Columns with an infinite or undefined value get zeros.
     """
     G = np.asarray(G, dtype=float)
     B = np.asarray(B, dtype=float)
@@ -90,9 +123,12 @@ def nnls_gram(G, B, passive=None, max_rounds=None):
     X = np.zeros((k, m))
     if m == 0 or k == 0:
         return X
+    finite = np.isfinite(B).all(axis=0)
+    if not finite.all():
+        X[:, finite] = nnls_gram(G, B[:, finite], None if passive is None else np.asarray(passive, bool)[:, finite], max_rounds)
+        return X
     Y = np.zeros((k, m))
-    scale = max(1.0, float(np.abs(B).max()), float(np.abs(G).max()))
-    tol = _EPS * scale
+    tol = _EPS * np.maximum(max(1.0, float(np.abs(G).max())), np.abs(B).max(axis=0))
     P = np.ones((k, m), dtype=bool) if passive is None else np.asarray(passive, bool).copy()
     alpha = np.full(m, 3)
     beta = np.full(m, k + 1)
@@ -119,6 +155,8 @@ def nnls_gram(G, B, passive=None, max_rounds=None):
             flip[last, cols] = True
         P ^= flip
         _solve_columns(G, B, P, np.nonzero(todo)[0], X, Y)
+    for j in np.flatnonzero(((P & (X < -tol)) | (~P & (Y < -tol))).any(axis=0)):
+        X[:, j] = _active_set(G, B[:, j], tol[j])
     np.maximum(X, 0.0, out=X)
     return X
 

@@ -221,22 +221,20 @@ def validate_quality(spark, base) -> DataFrame:
 
 def validate_stability(spark, base) -> DataFrame:
     run = _training(spark, base)
-    _ok, x = _ok_parts(run)
-    return VA.validate_stability(x, run.chosen)
+    return VA.validate_stability(run.matrix, run.chosen)
 
 
 def validate_alignment(spark, base) -> DataFrame:
     run = _training(spark, base)
-    _ok, x = _ok_parts(run)
-    return VA.validate_alignment(x, run.chosen, run.names)
+    return VA.validate_alignment(run.matrix, run.chosen, run.names)
 
 
 def validate_alignment_temporal(spark, base) -> DataFrame:
     t = _t(spark, base)
     run = _training(spark, base)
-    ok, x = _ok_parts(run)
-    windows = FT.snapshot_split(t.feature_snapshots, t.tenant_config, run.cycle).join(ok, "tenant_id", "left_semi")
-    return VA.validate_alignment_temporal(windows, x, run.chosen, run.names)
+    windows = FT.snapshot_split(t.feature_snapshots, t.tenant_config, run.cycle)
+    chosen = run.matrix.select("tenant_id").distinct().join(run.chosen, "tenant_id", "left")
+    return VA.validate_alignment_temporal(windows, run.matrix, chosen, run.names)
 
 
 def run_all_tenants(spark, base) -> DataFrame:

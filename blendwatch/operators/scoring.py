@@ -326,7 +326,7 @@ def projection_error(snapshots: DataFrame, saved_models: DataFrame, model_loadin
 
 
 def _pct_text(x):
-    return F.format_string("%.1f", F.bround(x, 1))
+    return F.call_function("format_number", x, F.lit("0.0"))
 
 
 def retraining_trigger(snapshots: DataFrame, saved_models: DataFrame, model_loadings: DataFrame, cycle=None,

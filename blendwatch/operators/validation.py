@@ -115,6 +115,12 @@ def validate_stability(matrix: DataFrame, chosen: DataFrame, n_runs: int = STABI
         F.array_min(scores).alias("min_similarity"), F.array_max(scores).alias("max_similarity"),
         scores.alias("all_similarities"),
     )
+    # Tenants too small to be fitted have no pairs of runs.
+    out = matrix.select("tenant_id").distinct().join(out, "tenant_id", "left").withColumns({
+        "n_runs": F.coalesce("n_runs", F.lit(0)),
+        "mean_similarity": F.coalesce("mean_similarity", F.lit(0.0)),
+        "all_similarities": F.coalesce("all_similarities", F.array().cast("array<double>")),
+    })
     m = F.round("mean_similarity", 12)
     return out.withColumn(
         "verdict", F.when(m > STABILITY_PASS, PASS).when(m > STABILITY_MARGINAL, MARGINAL).otherwise(FAIL)
@@ -190,14 +196,13 @@ def _align_groups(matrix: DataFrame, groups_col: str, new_value: str, old_value:
     fits = fits.join(names, "tenant_id").withColumn("mkey", F.concat_ws("|", "tenant_id", groups_col))
     long = AL.array_loadings_long(fits, "mkey", "features")
     pairs = matrix.select("tenant_id").distinct().select(
+        "tenant_id",
         F.concat_ws("|", "tenant_id", F.lit(new_value)).alias("model_id"),
         F.concat_ws("|", "tenant_id", F.lit(old_value)).alias("previous_model_id"),
     )
-    aligned = AL.align(AL.similarity(pairs, AL.pattern_maps(long)))
+    aligned = AL.align(AL.similarity(pairs.drop("tenant_id"), AL.pattern_maps(long)))
     q = AL.quality(aligned)
-    return q.select(
-        F.split("model_id", r"\|").getItem(0).alias("tenant_id"), "quality", "new_pattern_count"
-    )
+    return q.join(pairs.select("tenant_id", "model_id"), "model_id").select("tenant_id", "quality", "new_pattern_count")
 
 
 def alignment_verdict(q):
@@ -207,18 +212,18 @@ def alignment_verdict(q):
 
 def validate_alignment(matrix: DataFrame, chosen: DataFrame, names: DataFrame, seed: int = 42,
                        n_runs: int = BEST_RUNS, **fit_kw) -> DataFrame:
-    """Q4 on two seeded halves: n < 2k is INSUFFICIENT_DATA; otherwise half B's
+    """Q4 on two seeded halves: n < 2k, or no k at all, is INSUFFICIENT_DATA; otherwise half B's
     patterns are aligned to half A's. ``names``: tenant_id, features (names)."""
     halves = cut_lineage(split_half(matrix, seed))
     sizes = halves.groupBy("tenant_id").agg(
         F.count_if(F.col("half") == "A").alias("size_a"), F.count_if(F.col("half") == "B").alias("size_b")
     )
-    base = sizes.join(chosen.select("tenant_id", "optimal_k"), "tenant_id")
+    base = sizes.join(chosen.select("tenant_id", "optimal_k"), "tenant_id", "left")
     enough = base.where(F.col("size_a") + F.col("size_b") >= 2 * F.col("optimal_k"))
     m = matrix.join(halves, ["tenant_id", "customer_id"]).join(enough.select("tenant_id"), "tenant_id", "left_semi")
     q = _align_groups(m, "half", "B", "A", chosen, names, n_runs, **fit_kw)
     out = base.join(q, "tenant_id", "left")
-    ok = F.col("size_a") + F.col("size_b") >= 2 * F.col("optimal_k")
+    ok = F.coalesce(F.col("size_a") + F.col("size_b") >= 2 * F.col("optimal_k"), F.lit(False))
     return out.select(
         "tenant_id", F.col("size_a").cast("long"), F.col("size_b").cast("long"),
         F.when(ok, F.col("quality")).alias("quality"),
@@ -242,7 +247,7 @@ def validate_alignment_temporal(windows: DataFrame, matrix: DataFrame, chosen: D
         F.coalesce("size_before", F.lit(0)).alias("size_before"), F.coalesce("size_after", F.lit(0)).alias("size_after"),
     )
     empty = (F.col("size_before") == 0) | (F.col("size_after") == 0)
-    small = (F.col("size_before") < F.col("optimal_k")) | (F.col("size_after") < F.col("optimal_k"))
+    small = F.coalesce(F.least("size_before", "size_after") < F.col("optimal_k"), F.lit(True))
     fit_tenants = base.where(~empty & ~small).select("tenant_id")
     w = windows.join(fit_tenants, "tenant_id", "left_semi")
     q = _align_groups(w, "window", "after", "before", chosen, names, n_runs, **fit_kw)

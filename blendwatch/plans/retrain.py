@@ -22,7 +22,10 @@ from blendwatch.sinks.files import table_dir, write_table
 def retrain_flagged_tenants(snapshots: DataFrame, tenant_config: DataFrame, feature_registry: DataFrame,
                             saved_models: DataFrame, model_loadings: DataFrame, out_dir: str | None = None,
                             write: bool = True, **fit_kw) -> DataFrame:
-    """Refit flagged tenants, register the new models and their lineage."""
+    """Refit flagged tenants, register the new models and their lineage.
+
+    Every flagged tenant has a row. One that could not be refitted keeps its active
+    model: ``new_k`` is NULL, with quality 0 and no new patterns."""
     spark = snapshots.sparkSession
     trigger = SC.retraining_trigger(snapshots, saved_models, model_loadings)
     flagged = cut_lineage(trigger.where("retrain_required").select("tenant_id"))
@@ -38,7 +41,7 @@ def retrain_flagged_tenants(snapshots: DataFrame, tenant_config: DataFrame, feat
     maps = AL.pattern_maps(distinct_loadings(model_loadings).unionByName(new_loads))
     aligned = cut_lineage(AL.align(AL.similarity(pairs, maps)))
     q = AL.quality(aligned)
-    result = new_models.select("tenant_id", "model_id", F.col("k").alias("new_k")).join(old, "tenant_id").join(
+    result = old.join(new_models.select("tenant_id", "model_id", F.col("k").alias("new_k")), "tenant_id", "left").join(
         q.select("model_id", "quality", "new_pattern_count"), "model_id", "left"
     ).select(
         "tenant_id", "old_model_id", F.col("new_k").cast("int"),
@@ -46,7 +49,7 @@ def retrain_flagged_tenants(snapshots: DataFrame, tenant_config: DataFrame, feat
         F.coalesce("new_pattern_count", F.lit(0)).cast("int").alias("new_pattern_count"),
     )
     if write:
-        retired = old.select(F.col("old_model_id").alias("model_id"), F.lit(True).alias("_retire"))
+        retired = old.join(new_models, "tenant_id", "left_semi").select(F.col("old_model_id").alias("model_id"), F.lit(True).alias("_retire"))
         registry = saved_models.join(retired, "model_id", "left").withColumn(
             "status", F.when(F.col("_retire"), F.lit("retired")).otherwise(F.col("status"))
         ).drop("_retire")

@@ -80,6 +80,7 @@ def tenant_status(matrix_full: DataFrame, tenant_config: DataFrame) -> DataFrame
         F.when(d == 0, F.lit("no usable feature list in the active configuration"))
         .when(n == 0, F.lit("no customers in the cycle"))
         .when(F.coalesce("bad", F.lit(0)) > 0, F.lit("non-finite feature values"))
+        .when((n < FT.MIN_CUSTOMERS) | (d == 1), F.lit("too few customers or features to factorise; scored against the population baseline"))
     )
     return out.select("tenant_id", status.alias("status"), error.alias("error"), n.alias("n_customers"), d.alias("n_features"))
 
