@@ -24,6 +24,7 @@ from blendwatch.operators import scoring as SC
 from blendwatch.operators import validation as VA
 from blendwatch.plans import cycles as CY
 from blendwatch.plans import ingest as IN
+from blendwatch.plans import insights as IS
 from blendwatch.plans import reports as RP
 from blendwatch.plans import training as TR
 from blendwatch.plans.retrain import retrain_flagged_tenants as _retrain
@@ -95,43 +96,43 @@ def ingest_feature_snapshots(spark, base) -> DataFrame:
     return IN.ingest_feature_snapshots(_t(spark, base).feature_snapshots, results_dir(spark, base))
 
 
-def extract_json_features(spark, base) -> DataFrame:
-    return FT.extract_json_features(_t(spark, base).feature_snapshots)
+def extract_json_features(spark, base, key="nps_score") -> DataFrame:
+    return FT.extract_json_features(_t(spark, base).feature_snapshots, key)
 
 
-def feature_values(spark, base) -> DataFrame:
+def feature_values(spark, base, cycle=None) -> DataFrame:
     t = _t(spark, base)
-    return FT.feature_values(t.feature_snapshots, t.tenant_config)
+    return FT.feature_values(t.feature_snapshots, t.tenant_config, cycle)
 
 
-def clean_feature_values(spark, base) -> DataFrame:
+def clean_feature_values(spark, base, cycle=None) -> DataFrame:
     t = _t(spark, base)
-    return FT.clean_feature_values(t.feature_snapshots, t.tenant_config)
+    return FT.clean_feature_values(t.feature_snapshots, t.tenant_config, cycle)
 
 
-def max_scale(spark, base) -> DataFrame:
+def max_scale(spark, base, cycle=None) -> DataFrame:
     t = _t(spark, base)
-    return FT.max_scale(t.feature_snapshots, t.tenant_config)
+    return FT.max_scale(t.feature_snapshots, t.tenant_config, cycle)
 
 
-def feature_matrix(spark, base) -> DataFrame:
+def feature_matrix(spark, base, cycle=None) -> DataFrame:
     t = _t(spark, base)
-    return FT.feature_matrix(t.feature_snapshots, t.tenant_config)
+    return FT.feature_matrix(t.feature_snapshots, t.tenant_config, cycle)
 
 
-def feature_profile(spark, base) -> DataFrame:
+def feature_profile(spark, base, cycle=None) -> DataFrame:
     t = _t(spark, base)
-    return FT.feature_profile(t.feature_snapshots, t.tenant_config)
+    return FT.feature_profile(t.feature_snapshots, t.tenant_config, cycle)
 
 
-def data_quality_report(spark, base) -> DataFrame:
+def data_quality_report(spark, base, cycle=None) -> DataFrame:
     t = _t(spark, base)
-    return FT.data_quality_report(t.feature_snapshots, t.tenant_config)
+    return FT.data_quality_report(t.feature_snapshots, t.tenant_config, cycle)
 
 
-def tenant_sufficiency(spark, base) -> DataFrame:
+def tenant_sufficiency(spark, base, cycle=None) -> DataFrame:
     t = _t(spark, base)
-    return FT.tenant_sufficiency(t.feature_snapshots, t.tenant_config)
+    return FT.tenant_sufficiency(t.feature_snapshots, t.tenant_config, cycle)
 
 
 def population_baseline(spark, base) -> DataFrame:
@@ -139,14 +140,14 @@ def population_baseline(spark, base) -> DataFrame:
     return FT.population_baseline(FT.feature_matrix(t.feature_snapshots, t.tenant_config), t.tenant_config)
 
 
-def snapshot_split(spark, base) -> DataFrame:
+def snapshot_split(spark, base, cycle=None, before_date=None, after_date=None) -> DataFrame:
     t = _t(spark, base)
-    return FT.snapshot_split(t.feature_snapshots, t.tenant_config)
+    return FT.snapshot_split(t.feature_snapshots, t.tenant_config, cycle, before_date, after_date)
 
 
-def split_half(spark, base) -> DataFrame:
+def split_half(spark, base, seed=42) -> DataFrame:
     t = _t(spark, base)
-    return FT.split_half(FT.feature_matrix(t.feature_snapshots, t.tenant_config))
+    return FT.split_half(FT.feature_matrix(t.feature_snapshots, t.tenant_config), seed)
 
 
 def customer_cycle_presence(spark, base) -> DataFrame:
@@ -160,12 +161,12 @@ def _matrix(spark, base) -> DataFrame:
     return cut_lineage(FT.feature_matrix(t.feature_snapshots, t.tenant_config))
 
 
-def nmf_fit(spark, base) -> DataFrame:
-    return NF.nmf_fit(_matrix(spark, base), k=3, seed=0)
+def nmf_fit(spark, base, k=3, seed=0) -> DataFrame:
+    return NF.nmf_fit(_matrix(spark, base), k=k, seed=seed)
 
 
-def nmf_best_run(spark, base) -> DataFrame:
-    out = NF.nmf_best_run(_matrix(spark, base), 3)
+def nmf_best_run(spark, base, k=3) -> DataFrame:
+    out = NF.nmf_best_run(_matrix(spark, base), k)
     return out.select("tenant_id", "pattern_idx", "run", "loadings", "error", "converged")
 
 
@@ -188,9 +189,9 @@ def run_stability(spark, base) -> DataFrame:
     return NF.stability_of(fits, ["tenant_id"]).select("tenant_id", "k", "n_runs", "n_pairs", "stability")
 
 
-def train_tenant_models(spark, base) -> DataFrame:
+def train_tenant_models(spark, base, cycle=None) -> DataFrame:
     t = _t(spark, base)
-    return TR.train_tenant_models(t.feature_snapshots, t.tenant_config, t.feature_registry, out_dir=results_dir(spark, base))
+    return TR.train_tenant_models(t.feature_snapshots, t.tenant_config, t.feature_registry, cycle, out_dir=results_dir(spark, base))
 
 
 def _training(spark, base) -> TR.TrainingRun:
@@ -237,9 +238,9 @@ def validate_alignment_temporal(spark, base) -> DataFrame:
     return VA.validate_alignment_temporal(windows, run.matrix, chosen, run.names)
 
 
-def run_all_tenants(spark, base) -> DataFrame:
+def run_all_tenants(spark, base, cycle=None, split_date=None) -> DataFrame:
     t = _t(spark, base)
-    return TR.run_all_tenants(t.feature_snapshots, t.tenant_config, t.feature_registry, t.churn_feedback,
+    return TR.run_all_tenants(t.feature_snapshots, t.tenant_config, t.feature_registry, t.churn_feedback, cycle, split_date,
                               out_dir=results_dir(spark, base))
 
 
@@ -267,9 +268,9 @@ def tenant_model_inventory(spark, base) -> DataFrame:
     return MD.tenant_model_inventory(t.saved_models, t.model_loadings)
 
 
-def top_features(spark, base) -> DataFrame:
+def top_features(spark, base, top_n=3) -> DataFrame:
     t = _t(spark, base)
-    return LB.top_features(t.saved_models, t.model_loadings)
+    return LB.top_features(t.saved_models, t.model_loadings, top_n)
 
 
 def classify_features(spark, base) -> DataFrame:
@@ -334,9 +335,9 @@ def write_patterns(spark, base) -> DataFrame:
 
 # ----------------------------------------------------------------- scoring
 
-def score_customers(spark, base) -> DataFrame:
+def score_customers(spark, base, cycle=None) -> DataFrame:
     t = _t(spark, base)
-    return SC.score_customers(t.feature_snapshots, t.saved_models, t.model_loadings).select(
+    return SC.score_customers(t.feature_snapshots, t.saved_models, t.model_loadings, cycle).select(
         "tenant_id", "customer_id", "pattern_idx", "model_id", "weight", "blend", "residual"
     )
 
@@ -346,9 +347,9 @@ def dominant_pattern(spark, base) -> DataFrame:
     return RP.dominant_pattern(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry)
 
 
-def _drift(spark, base) -> DataFrame:
+def _drift(spark, base, cycle=None) -> DataFrame:
     t = _t(spark, base)
-    return cut_lineage(CY.drift_table(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry))
+    return cut_lineage(CY.drift_table(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry, cycle))
 
 
 def drift_scores(spark, base) -> DataFrame:
@@ -380,9 +381,9 @@ def risk_breakdown(spark, base) -> DataFrame:
     return RP.risk_breakdown(_drift(spark, base))
 
 
-def score_cycle_drift(spark, base) -> DataFrame:
+def score_cycle_drift(spark, base, cycle=None) -> DataFrame:
     t = _t(spark, base)
-    return CY.score_cycle_drift(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry,
+    return CY.score_cycle_drift(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry, cycle,
                                 out_dir=results_dir(spark, base))
 
 
@@ -436,17 +437,17 @@ def pattern_summary(spark, base) -> DataFrame:
     return RP.pattern_summary(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry)
 
 
-def top_risk_customers(spark, base) -> DataFrame:
+def top_risk_customers(spark, base, top_n=RP.TOP_RISK, cycle=None) -> DataFrame:
     t = _t(spark, base)
-    drift = _drift(spark, base)
+    drift = _drift(spark, base, cycle)
     labels = LB.unique_labels(t.saved_models, t.model_loadings, t.feature_registry)
     dominant = RP.dominant_from_packed(drift.select("tenant_id", "customer_id", "model_id", "blend"), labels)
-    return RP.top_risk_customers(drift, dominant, FB.latest_feedback(t.churn_feedback))
+    return RP.top_risk_customers(drift, dominant, FB.latest_feedback(t.churn_feedback), top_n)
 
 
-def write_blends(spark, base) -> DataFrame:
+def write_blends(spark, base, cycles=None) -> DataFrame:
     t = _t(spark, base)
-    return EX.write_blends(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry,
+    return EX.write_blends(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry, cycles,
                            out_dir=results_dir(spark, base))
 
 
@@ -492,6 +493,29 @@ def export_tenant_results(spark, base) -> DataFrame:
                                     t.tenant_config, reports, out_dir=results_dir(spark, base))
 
 
+# ---------------------------------------------------------------- insights
+
+def backtest_drift_alerts(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    return IS.backtest_drift_alerts(t.feature_snapshots, t.saved_models, t.model_loadings, t.churn_feedback,
+                                    results_dir(spark, base))
+
+
+def pattern_churn_rates(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    return IS.pattern_churn_rates(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry, t.churn_feedback)
+
+
+def feature_drift_attribution(spark, base, cycle=None) -> DataFrame:
+    t = _t(spark, base)
+    return IS.feature_drift_attribution(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry, cycle)
+
+
+def discover_custom_features(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    return IS.discover_custom_features(t.feature_snapshots, t.tenant_config)
+
+
 # --------------------------------------------------------------- streaming
 
 def _stream_dir(spark, base, name):
@@ -499,20 +523,21 @@ def _stream_dir(spark, base, name):
 
 
 def stream_dedup_updates(spark, base) -> DataFrame:
-    return ST.dedup_updates(spark, base, _stream_dir(spark, base, "dedup_updates"))
+    return ST.dedup_updates(ST.read_updates(spark, base), _stream_dir(spark, base, "dedup_updates"))
 
 
 def score_stream(spark, base) -> DataFrame:
     t = _t(spark, base)
-    return ST.score_updates(spark, base, t.saved_models, t.model_loadings, _stream_dir(spark, base, "score_updates"))
+    return ST.score_updates(ST.read_updates(spark, base), t.saved_models, t.model_loadings,
+                            _stream_dir(spark, base, "score_updates"))
 
 
 def stream_latest_features(spark, base) -> DataFrame:
-    return ST.latest_features(spark, base, _stream_dir(spark, base, "latest_features"))
+    return ST.latest_features(ST.read_updates(spark, base), _stream_dir(spark, base, "latest_features"))
 
 
 def stream_drift_alerts(spark, base) -> DataFrame:
     t = _t(spark, base)
     labels = LB.unique_labels(t.saved_models, t.model_loadings, t.feature_registry)
-    return ST.drift_alerts(spark, base, t.feature_snapshots, t.saved_models, t.model_loadings, labels,
+    return ST.drift_alerts(ST.read_updates(spark, base), t.feature_snapshots, t.saved_models, t.model_loadings, labels,
                            _stream_dir(spark, base, "drift_alerts"))

@@ -21,6 +21,8 @@ that differ only in seed are computed once and shared.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -78,7 +80,8 @@ def _fit_rows(key_values: dict, k, init, seed, H, err, n_iter, n_rows, x_sq):
 
 
 def _local_fits(rows: DataFrame, keys, max_iter, tol) -> DataFrame:
-    """Fit each (group, k, init, fit_seed) of ``rows`` in one task."""
+    """Fit each (group, k, init, fit_seed) of ``rows`` in one task. A fit that breaks
+    gives no row, so that other groups go on."""
     schema = _fit_schema(rows, keys)
     names = [f.name for f in schema.fields]
 
@@ -87,7 +90,11 @@ def _local_fits(rows: DataFrame, keys, max_iter, tol) -> DataFrame:
         X = np.vstack([np.asarray(v, dtype=float) for v in pdf["features"].values])
         first = pdf.iloc[0]
         k, init, seed = int(first["k"]), str(first["init"]), int(first["fit_seed"])
-        H, err, n_iter = fit_nmf(X, k, init, seed, max_iter, tol)
+        try:
+            H, err, n_iter = fit_nmf(X, k, init, seed, max_iter, tol)
+        except (ArithmeticError, ValueError):  # numpy's LinAlgError is a ValueError
+            logging.getLogger(__name__).exception("fit failed for %s, k=%d", [first[c] for c in keys], k)
+            return pd.DataFrame(columns=names)
         out = _fit_rows({c: first[c] for c in keys}, k, init, seed, H, err, n_iter, X.shape[0], float((X * X).sum()))
         return pd.DataFrame(out, columns=names)
 

@@ -1,22 +1,15 @@
 """Saved pattern models: which one is active, their pattern matrices, and an
 inventory of every tenant's retrains.
 
-Models are a small dimension (one to a few per tenant, k x d loadings each).
-Pattern matrices travel to scoring tasks as a broadcast variable, built only
-after their row count is checked against a bound.
+Models are one to a few per tenant, with k x d loadings each. A model's pattern
+matrix is joined to the rows it scores, so any number of tenants can be scored.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the number of models shipped to every task in one broadcast.
-# A model is k x d doubles (a few hundred bytes), so this stays well below the
-# broadcast limits while covering any realistic tenant count.
-MAX_BROADCAST_MODELS = 200_000
-
 
 def active_models(saved_models: DataFrame) -> DataFrame:
     """The model scoring uses per tenant: status active, latest trained_at,
@@ -58,19 +51,6 @@ def model_matrices(models: DataFrame, model_loadings: DataFrame) -> DataFrame:
     return models.select("model_id", "tenant_id", "k", "feature_names", "feature_max").join(H, "model_id")
 
 
-def collect_model_matrices(matrices: DataFrame, bound: int = MAX_BROADCAST_MODELS) -> dict:
-    """Model id -> H (k x d ndarray), for a broadcast. Refuses more than
-    ``bound`` models so the broadcast cannot grow with the data."""
-    rows = matrices.select("model_id", "H").limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"more than {bound} models to broadcast; score in smaller tenant batches")
-    out = {}
-    for r in rows:
-        H = np.array([list(h) for h in r["H"]], dtype=float) if r["H"] else np.zeros((0, 0))
-        out[int(r["model_id"])] = H
-    return out
-
-
 def tenant_model_inventory(saved_models: DataFrame, model_loadings: DataFrame) -> DataFrame:
     """Every saved model in training order per tenant, with its state and
     whether its loadings are complete."""

@@ -3,8 +3,8 @@
 Scoring solves, for every customer row, the non-negative weights w that best
 rebuild its scaled feature vector x from the model's patterns H
 (min ||x - wH||, w >= 0) and normalises w into a *blend*. The solve runs in
-``mapInPandas`` over Arrow batches: rows of one model in a batch share one
-Gram matrix, and models reach the tasks as a size-checked broadcast.
+``mapInPandas`` over Arrow batches: each row brings its model's patterns, and
+rows of one model in a batch share one Gram matrix.
 
 Drift compares a customer's blend with its blend in the tenant's previous
 cycle (same model, so patterns line up by index). The previous blend is found
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from blendwatch.functions.linalg import nnls_rows
 from blendwatch.operators.features import clean_values, deduplicate_snapshots, resolve_cycle, scale_by, with_raw_values
-from blendwatch.operators.models import active_models, collect_model_matrices, model_matrices
+from blendwatch.operators.models import active_models, model_matrices
 from blendwatch.session import cut_lineage, ship_package
 
 # Risk thresholds: mean drift plus these multiples of its sample deviation.
@@ -38,11 +38,12 @@ NMF_DRIFT = "NMF_DRIFT"
 COLD_START = "COLD_START_BASELINE"
 
 
-def model_inputs(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Rows of tenants with a model, with ``x``: the model's features read,
+def model_inputs(rows: DataFrame, matrices: DataFrame) -> DataFrame:
+    """Rows of tenants with a model (``matrices``: from ``model_matrices``), with
+    ``patterns``: the model's pattern rows end to end, and ``x``: its features read,
     cleaned and divided by the model's saved maxima (0 where the max is 0,
     never clipped, so new values may exceed 1)."""
-    m = models.select("tenant_id", "model_id", "feature_names", "feature_max")
+    m = matrices.select("tenant_id", "model_id", "feature_names", "feature_max", F.flatten("H").alias("patterns"))
     j = with_raw_values(rows, m, names_col="feature_names")
     return j.withColumn("x", scale_by(clean_values(F.col("raw")), F.col("feature_max"))).drop(
         "raw", "feature_names", "feature_max"
@@ -59,9 +60,9 @@ def _blend_of(W: np.ndarray, zero_mode: str) -> np.ndarray:
     return blend
 
 
-def score_vectors(df: DataFrame, models_bc, keep: list[str], zero_mode: str = "zero",
+def score_vectors(df: DataFrame, keep: list[str], zero_mode: str = "zero",
                   with_projection: bool = False) -> DataFrame:
-    """Run the NNLS solve over ``df`` (columns ``keep`` + model_id + x).
+    """Run the NNLS solve over ``df`` (columns ``keep`` + model_id + x + patterns).
 
     Adds weights, blend (arrays over patterns), residual and x_sq (the
     row's sum of squares); with
@@ -78,20 +79,17 @@ def score_vectors(df: DataFrame, models_bc, keep: list[str], zero_mode: str = "z
     if with_projection:
         fields.append(T.StructField("proj_sq", T.DoubleType()))
     schema = T.StructType(fields)
-    cols = keep + ["model_id", "x"]
+    cols = keep + ["model_id", "x", "patterns"]
 
     def solve(batches):
-        models = models_bc.value
-        pinvs = {}
         for pdf in batches:
             if pdf.empty:
                 continue
             parts = []
             for mid, g in pdf.groupby("model_id", sort=False):
-                H = models[int(mid)]
-                k = H.shape[0]
-                X = np.vstack([np.asarray(v, dtype=float) for v in g["x"].values]) if len(g) else np.zeros((0, H.shape[1]))
-                W = nnls_rows(X, H) if k else np.zeros((len(g), 0))
+                X = np.vstack([np.asarray(v, dtype=float) for v in g["x"].values])
+                H = np.asarray(g["patterns"].iloc[0], dtype=float).reshape(-1, X.shape[1])
+                W = nnls_rows(X, H)
                 R = X - W @ H
                 out = g[keep].copy()
                 out["model_id"] = int(mid)
@@ -100,9 +98,7 @@ def score_vectors(df: DataFrame, models_bc, keep: list[str], zero_mode: str = "z
                 out["residual"] = np.sqrt((R * R).sum(axis=1))
                 out["x_sq"] = (X * X).sum(axis=1)
                 if with_projection:
-                    if mid not in pinvs:
-                        pinvs[mid] = np.linalg.pinv(H)
-                    Rp = X - np.maximum(X @ pinvs[mid], 0.0) @ H
+                    Rp = X - np.maximum(X @ np.linalg.pinv(H), 0.0) @ H
                     out["proj_sq"] = (Rp * Rp).sum(axis=1)
                 parts.append(out)
             yield pd.concat(parts, ignore_index=True)
@@ -110,10 +106,6 @@ def score_vectors(df: DataFrame, models_bc, keep: list[str], zero_mode: str = "z
     return df.select(*cols).mapInPandas(solve, schema)
 
 
-def broadcast_models(spark, matrices: DataFrame):
-    return spark.sparkContext.broadcast(collect_model_matrices(matrices))
-
-
 def tenant_cycles(snapshots: DataFrame) -> DataFrame:
     """Each tenant's distinct cycles with the previous one and an ordinal."""
     cycles = snapshots.select("tenant_id", "cycle").distinct()
@@ -130,14 +122,11 @@ def scored_cycles(snapshots: DataFrame, saved_models: DataFrame, model_loadings:
     """Packed scores (tenant_id, customer_id, cycle, model_id, weights, blend,
     residual) of deduplicated snapshot rows in ``cycles`` (all when None),
     each tenant scored with its active model."""
-    spark = snapshots.sparkSession
     rows = snapshots if cycles is None else snapshots.where(F.col("cycle").isin(*cycles))
     rows = deduplicate_snapshots(rows)
     models = active_models(saved_models) if models is None else models
-    mats = model_matrices(models, model_loadings)
-    bc = broadcast_models(spark, mats)
-    inputs = model_inputs(rows, models.join(mats.select("model_id"), "model_id", "left_semi"))
-    return score_vectors(inputs, bc, ["tenant_id", "customer_id", "cycle"], zero_mode, with_projection)
+    inputs = model_inputs(rows, model_matrices(models, model_loadings))
+    return score_vectors(inputs, ["tenant_id", "customer_id", "cycle"], zero_mode, with_projection)
 
 
 def explode_scores(packed: DataFrame, keys=("tenant_id", "customer_id")) -> DataFrame:
@@ -261,6 +250,7 @@ def cycle_drift_table(snapshots: DataFrame, saved_models: DataFrame, model_loadi
         risk_level(F.col("drift_score"), F.col("threshold_high"), F.col("threshold_medium")).alias("risk_level"),
         movement("from_label").alias("pattern_moved_from"),
         movement("to_label").alias("pattern_moved_toward"),
+        F.col("_to").alias("toward_idx"),
         F.when(no_prev_cycle, F.lit(None).cast("double")).otherwise(F.col("threshold_high")).alias("threshold_high"),
         F.when(no_prev_cycle, F.lit(None).cast("double")).otherwise(F.col("threshold_medium")).alias("threshold_medium"),
         "has_previous_state",
@@ -270,8 +260,8 @@ def cycle_drift_table(snapshots: DataFrame, saved_models: DataFrame, model_loadi
     )
 
 
-def backfill_drift(snapshots: DataFrame, saved_models: DataFrame, model_loadings: DataFrame) -> DataFrame:
-    """Drift of every customer at every cycle but each tenant's first, against
+def drift_history(snapshots: DataFrame, saved_models: DataFrame, model_loadings: DataFrame) -> DataFrame:
+    """Blend and drift of every customer at every cycle but each tenant's first, against
     the tenant's previous cycle, with risk thresholds per tenant and cycle."""
     cycles = tenant_cycles(snapshots)
     scored = cut_lineage(scored_cycles(snapshots, saved_models, model_loadings, None))
@@ -285,9 +275,15 @@ def backfill_drift(snapshots: DataFrame, saved_models: DataFrame, model_loadings
     return d.select(
         "tenant_id", "customer_id", "cycle", "previous_cycle", "drift_score", "has_previous_state",
         risk_level(F.col("drift_score"), F.col("threshold_high"), F.col("threshold_medium")).alias("risk_level"),
+        "model_id", "blend",
     )
 
 
+def backfill_drift(snapshots: DataFrame, saved_models: DataFrame, model_loadings: DataFrame) -> DataFrame:
+    """``drift_history`` without the blends."""
+    return drift_history(snapshots, saved_models, model_loadings).drop("model_id", "blend")
+
+
 def pattern_trajectory(snapshots: DataFrame, saved_models: DataFrame, model_loadings: DataFrame,
                        slope_threshold: float = 0.01) -> DataFrame:
     """Least-squares slope of each customer's blend per pattern against the

@@ -59,5 +59,6 @@ def backfill_drift_history(snapshots: DataFrame, saved_models: DataFrame, model_
     spark = snapshots.sparkSession
     d = SC.backfill_drift(snapshots, saved_models, model_loadings)
     if write:
-        d = write_partitions(d, table_dir(spark, out_dir, "drift_history"), ["cycle"])
+        d = cut_lineage(d)
+        d = written_rows(write_partitions(d, table_dir(spark, out_dir, "drift_history"), ["cycle"]), d, ["cycle"])
     return d.select("tenant_id", "customer_id", "cycle", "previous_cycle", "drift_score", "has_previous_state", "risk_level")

@@ -35,6 +35,7 @@ STATUS_SMALL = "small_tenant"
 STATUS_NO_CUSTOMERS = "no_customers"
 STATUS_CONFIG = "config_error"
 STATUS_DATA = "data_error"
+STATUS_FIT = "fit_error"
 
 
 @dataclass
@@ -129,6 +130,13 @@ def train(snapshots: DataFrame, tenant_config: DataFrame, feature_registry: Data
         "tenant_id", _model_id(F.col("tenant_id"), cycle).alias("model_id"), "k", "pattern_idx", "loadings", "error", "x_sq"
     )
     fits = cut_lineage(nmf_fits.unionByName(_baseline_fits(matrix, small, cycle)))
+    fitted = fits.select("tenant_id", F.lit(True).alias("fitted")).distinct()
+    broken = (F.col("status") == STATUS_OK) & F.col("fitted").isNull()
+    status = cut_lineage(status.join(fitted, "tenant_id", "left").select(
+        "tenant_id", F.when(broken, STATUS_FIT).otherwise(F.col("status")).alias("status"),
+        F.when(broken, "the factorisation failed; see the executor log").otherwise(F.col("error")).alias("error"),
+        "n_customers", "n_features",
+    ))
     fits_named = fits.join(names, "tenant_id")
     long = AL.array_loadings_long(fits_named, "model_id", "features")
     small_models = fits.join(small, "tenant_id", "left_semi").select("model_id").distinct().withColumn("small", F.lit(True))

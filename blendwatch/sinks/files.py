@@ -69,7 +69,7 @@ def is_file(spark, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def _exists(spark, path: str) -> bool:
+def exists(spark, path: str) -> bool:
     p, fs = _fs_path(spark, path)
     return fs.exists(p)
 
@@ -88,7 +88,7 @@ def upsert_partitions(new: DataFrame, path: str, key, partition_cols, staging_ro
     spark = new.sparkSession
     key, partition_cols = list(key), list(partition_cols)
     merged = new
-    if _exists(spark, path):
+    if exists(spark, path):
         old = spark.read.parquet(path)
         touched = new.select(*partition_cols).distinct()
         kept = old.join(touched, partition_cols, "left_semi").join(new.select(*key), key, "left_anti")

@@ -1,23 +1,23 @@
 """Structured Streaming over the feature-update feed.
 
 Updates arrive as files; redelivered messages repeat an ``update_id`` with
-identical values. Every job here reads the feed with its declared schema,
-drops redelivered copies with the checkpointed ``dropDuplicates`` state (late
-updates are kept, however late; a feed delivered in order may bound the state
-with a redelivery window instead), and writes through a checkpointed sink, so
-a restart neither loses nor repeats rows.
+identical values. Every job here compares each micro-batch with the ids that
+earlier ones stored for the same days of arrival (copies keep their
+``arrived_at``), so an update counts once, however late it or a copy comes, and
+no state grows in memory. A batch that is repeated after a stop replaces what it
+had stored, so a restart neither loses nor repeats rows.
 
 * ``dedup_updates``: one row per update with its delivery delay.
-* ``score_updates``: score each update with the tenant's active model
-  (stream-static join to the saved models) into blends.
-* ``latest_features``: the newest update per customer as a state table,
-  upserted each micro-batch.
+* ``score_updates``: score each update with the tenant's active model into blends.
+* ``latest_features``: the newest update per customer.
 * ``drift_alerts``: updates whose blend drifted past the tenant's high
   threshold from the customer's blend in the latest cycle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +25,14 @@ from blendwatch.operators import scoring as SC
 from blendwatch.operators.features import resolve_cycle
 from blendwatch.operators.models import active_models, model_matrices
 from blendwatch.session import cut_lineage
-from blendwatch.sinks.files import is_file, upsert_partitions
+from blendwatch.sinks.files import exists, is_file
 from blendwatch.sources.tables import SCHEMAS, table_path
 
 UPDATES = "feature_updates"
 
+# After this many micro-batches the latest-features changes are merged into one.
+MERGE_EVERY = 50
+
 
 def read_updates(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The update feed under ``base`` as a stream with the declared schema.
@@ -44,33 +47,37 @@ def read_updates(spark: SparkSession, base: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def distinct_updates(stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
-    """Each update_id once: redelivered copies are identical, so any serves.
+def _unseen(batch: DataFrame, batch_id: int, ids: str) -> DataFrame:
+    """Updates of ``batch`` that no earlier micro-batch held, once each."""
+    new = batch.dropDuplicates(["update_id"]).withColumn("arrived_on", F.to_date("arrived_at"))
+    if not exists(batch.sparkSession, ids):
+        return new
+    days = [r[0] for r in new.select("arrived_on").distinct().collect()]
+    stored = batch.sparkSession.read.schema("update_id long, batch int, arrived_on date").parquet(ids)
+    seen = stored.where(F.col("batch") < batch_id)
+    seen = seen.where(F.col("arrived_on").isin([d for d in days if d]) | F.col("arrived_on").isNull())
+    seen = seen.select(F.col("update_id").alias("seen_id"))
+    return new.join(seen, F.col("update_id").eqNullSafe(F.col("seen_id")), "left_anti")
 
-    By default every id ever seen stays in the state store, which is exact
-    whatever the delivery order. A feed delivered in ``arrived_at`` order can
-    pass ``redelivery_window`` (for example ``"7 days"``): copies carry their
-    original ``arrived_at``, so ids are kept only that long after the newest
-    delivery seen and the state stays bounded by the feed's rate."""
-    if redelivery_window is None:
-        return stream.dropDuplicates(["update_id"])
-    keyed = stream.withColumn("_arrived", F.col("arrived_at").cast("timestamp"))
-    kept = keyed.withWatermark("_arrived", redelivery_window).dropDuplicatesWithinWatermark(["update_id"])
-    return kept.drop("_arrived")
 
+def process_updates(stream: DataFrame, folder: str, result: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Run ``result(new updates, batch id)`` on every micro-batch that is waiting and
+    return all stored results, with the ``batch`` each came from."""
+    spark = stream.sparkSession
+    ids, results = f"{folder}/update_ids", f"{folder}/results"
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return q
-
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = _unseen(batch, batch_id, ids).persist()
+        result(new.drop("arrived_on"), batch_id).write.mode("overwrite").parquet(f"{results}/batch={batch_id}")
+        new.select("update_id", "arrived_on").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            "arrived_on").parquet(f"{ids}/batch={batch_id}")
+        new.unpersist()
 
-def _sink(stream: DataFrame, folder: str) -> DataFrame:
-    """Append to a Parquet file sink (exactly-once through its commit log) and
-    read the whole result back."""
-    spark = stream.sparkSession
-    _run(stream.writeStream.format("parquet").option("path", f"{folder}/data").outputMode("append"), f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/data")
+    query = stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/progress")
+    query.trigger(availableNow=True).start().awaitTermination()
+    if exists(spark, results):
+        return spark.read.parquet(results)
+    return result(spark.createDataFrame([], stream.schema), 0).withColumn("batch", F.lit(0))
 
 
 def with_delay(updates: DataFrame) -> DataFrame:
@@ -80,65 +87,61 @@ def with_delay(updates: DataFrame) -> DataFrame:
     )
 
 
-def dedup_updates(spark: SparkSession, base: str, folder: str, redelivery_window: str | None = None) -> DataFrame:
+def dedup_updates(stream: DataFrame, folder: str) -> DataFrame:
     """One row per distinct update with its delivery delay in seconds."""
-    return _sink(with_delay(distinct_updates(read_updates(spark, base), redelivery_window)), folder)
+    return process_updates(stream, folder, lambda new, _: with_delay(new)).drop("batch")
 
 
-def _scored_updates(updates: DataFrame, saved_models: DataFrame, model_loadings: DataFrame, zero_mode: str) -> DataFrame:
-    spark = updates.sparkSession
-    models = active_models(saved_models)
-    mats = cut_lineage(model_matrices(models, model_loadings))
-    bc = SC.broadcast_models(spark, mats)
-    static = cut_lineage(models.join(mats.select("model_id"), "model_id", "left_semi").select(
-        "tenant_id", "model_id", "feature_names", "feature_max"
-    ))
-    inputs = SC.model_inputs(updates, static)
-    return SC.score_vectors(inputs, bc, ["update_id", "tenant_id", "customer_id", "event_time"], zero_mode)
+def _scored_updates(updates: DataFrame, matrices: DataFrame, zero_mode: str) -> DataFrame:
+    inputs = SC.model_inputs(updates, matrices)
+    return SC.score_vectors(inputs, ["update_id", "tenant_id", "customer_id", "event_time"], zero_mode)
 
 
-def score_updates(spark: SparkSession, base: str, saved_models: DataFrame, model_loadings: DataFrame, folder: str,
-                  redelivery_window: str | None = None) -> DataFrame:
+def score_updates(stream: DataFrame, saved_models: DataFrame, model_loadings: DataFrame, folder: str) -> DataFrame:
     """Blends of every distinct update under its tenant's active model; a zero
     solution gives 1/k for every pattern, so each update's blends sum to 1."""
-    scored = _scored_updates(distinct_updates(read_updates(spark, base), redelivery_window), saved_models, model_loadings,
-                             "uniform")
-    long = scored.select(
-        "update_id", "tenant_id", "customer_id", "event_time", "model_id", F.posexplode("blend").alias("pattern_idx", "blend")
-    ).withColumn("pattern_idx", F.col("pattern_idx").cast("int"))
-    out = _sink(long, folder)
-    return out.select("update_id", "pattern_idx", "tenant_id", "customer_id", "event_time", "model_id", "blend")
+    matrices = cut_lineage(model_matrices(active_models(saved_models), model_loadings))
 
+    def blends(new: DataFrame, _batch_id: int) -> DataFrame:
+        return _scored_updates(new, matrices, "uniform").select(
+            "update_id", "tenant_id", "customer_id", "event_time", "model_id",
+            F.posexplode("blend").alias("pattern_idx", "blend"),
+        ).withColumn("pattern_idx", F.col("pattern_idx").cast("int"))
 
-# Hash buckets of the latest-features state table; an upsert rewrites only the
-# buckets a micro-batch touches.
-STATE_BUCKETS = 64
+    out = process_updates(stream, folder, blends)
+    return out.select("update_id", "pattern_idx", "tenant_id", "customer_id", "event_time", "model_id", "blend")
 
 
-def latest_features(spark: SparkSession, base: str, folder: str, buckets: int = STATE_BUCKETS,
-                    redelivery_window: str | None = None) -> DataFrame:
-    """Newest update per tenant and customer (latest event_time, ties to the
-    largest update_id, whatever the arrival order) with the count of distinct
-    updates seen. The aggregation state is checkpointed; each micro-batch
-    emits only the customers it changed (update mode), which are upserted by
-    key into a state table bucketed by a hash of the key."""
-    updates = distinct_updates(read_updates(spark, base), redelivery_window)
-    agg = updates.groupBy("tenant_id", "customer_id").agg(
+def _newest(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("tenant_id", "customer_id").agg(
         F.max_by(F.struct("update_id", "event_time"), F.struct("event_time", "update_id")).alias("w"),
-        F.count(F.lit(1)).alias("n_updates"),
-    ).select("tenant_id", "customer_id", "w.update_id", "w.event_time", F.col("n_updates").cast("long"))
-    table = f"{folder}/table"
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("tenant_id", "customer_id"), F.lit(buckets)).cast("int"))
-        upsert_partitions(rows, table, ["tenant_id", "customer_id"], ["bucket"], f"{folder}/staging")
+        F.sum("n_updates").alias("n_updates"),
+    ).select("tenant_id", "customer_id", "w.update_id", "w.event_time", "n_updates")
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(upsert), f"{folder}/checkpoint")
-    return spark.read.parquet(table).select("tenant_id", "customer_id", "update_id", "event_time", "n_updates")
 
-
-def drift_alerts(spark: SparkSession, base: str, snapshots: DataFrame, saved_models: DataFrame, model_loadings: DataFrame,
-                 labels: DataFrame, folder: str, redelivery_window: str | None = None) -> DataFrame:
+def latest_features(stream: DataFrame, folder: str, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Newest update per tenant and customer (latest event_time, ties to the
+    largest update_id, whatever the arrival order) with the count of distinct
+    updates seen.
+
+    Each micro-batch appends only the customers it changed, and readers merge them
+    by key. Every ``merge_every`` batches one stores the merged rows of all before
+    it, and nothing older is read from then on."""
+    def changes(new: DataFrame, batch_id: int) -> DataFrame:
+        rows = _newest(new.withColumn("n_updates", F.lit(1).cast("long")))
+        if batch_id % merge_every or not batch_id:
+            return rows
+        stored = new.sparkSession.read.parquet(f"{folder}/results")
+        earlier = stored.where(F.col("batch").between(batch_id - merge_every, batch_id - 1)).drop("batch")
+        return _newest(earlier.unionByName(rows))
+
+    stored = process_updates(stream, folder, changes)
+    last = stored.agg(F.max("batch")).first()[0] or 0
+    return _newest(stored.where(F.col("batch") >= last - last % merge_every))
+
+
+def drift_alerts(stream: DataFrame, snapshots: DataFrame, saved_models: DataFrame, model_loadings: DataFrame,
+                 labels: DataFrame, folder: str) -> DataFrame:
     """Updates whose blend (zero solution stays zero) drifted above the
     tenant's high threshold from the customer's blend in the latest cycle.
     Customers without a blend in that cycle never alert."""
@@ -147,11 +150,13 @@ def drift_alerts(spark: SparkSession, base: str, snapshots: DataFrame, saved_mod
         SC.cycle_drift_table(snapshots, saved_models, model_loadings, labels, cycle).where(F.col("threshold_high").isNotNull())
         .select("tenant_id", "customer_id", F.col("blend").alias("ref_blend"), "threshold_high")
     )
-    scored = _scored_updates(distinct_updates(read_updates(spark, base), redelivery_window), saved_models, model_loadings,
-                             "zero")
-    j = scored.join(ref, ["tenant_id", "customer_id"])
-    d = j.withColumn("drift_score", SC.drift_between(F.col("blend"), F.col("ref_blend")))
-    alerts = d.where(F.col("drift_score") > F.col("threshold_high")).select(
-        "update_id", "tenant_id", "customer_id", "event_time", "drift_score", "threshold_high"
-    )
-    return _sink(alerts, folder)
+    matrices = cut_lineage(model_matrices(active_models(saved_models), model_loadings))
+
+    def alerts(new: DataFrame, _batch_id: int) -> DataFrame:
+        scored = _scored_updates(new, matrices, "zero").join(ref, ["tenant_id", "customer_id"])
+        drift = scored.withColumn("drift_score", SC.drift_between(F.col("blend"), F.col("ref_blend")))
+        return drift.where(F.col("drift_score") > F.col("threshold_high")).select(
+            "update_id", "tenant_id", "customer_id", "event_time", "drift_score", "threshold_high"
+        )
+
+    return process_updates(stream, folder, alerts).drop("batch")

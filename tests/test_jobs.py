@@ -3,6 +3,8 @@ reruns change nothing, and trained models keep their invariants."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -24,16 +26,15 @@ def small(data_root):
 def test_stream_scores_equal_batch_and_restart_is_exact(spark, small, scratch_dir):
     t = Tables(spark, small)
     folder = f"{scratch_dir}/score"
-    first = ST.score_updates(spark, small, t.saved_models, t.model_loadings, folder)
+    first = ST.score_updates(ST.read_updates(spark, small), t.saved_models, t.model_loadings, folder)
     got = {(r.update_id, r.pattern_idx): r.blend for r in first.collect()}
-    again = ST.score_updates(spark, small, t.saved_models, t.model_loadings, folder).collect()
+    again = ST.score_updates(ST.read_updates(spark, small), t.saved_models, t.model_loadings, folder).collect()
     assert len(again) == len(got)
 
     models = MD.active_models(t.saved_models)
     mats = MD.model_matrices(models, t.model_loadings)
-    bc = SC.broadcast_models(spark, mats)
-    batch_in = SC.model_inputs(t.feature_updates.dropDuplicates(["update_id"]), models)
-    batch = SC.score_vectors(batch_in, bc, ["update_id"], "uniform").select(
+    batch_in = SC.model_inputs(t.feature_updates.dropDuplicates(["update_id"]), mats)
+    batch = SC.score_vectors(batch_in, ["update_id"], "uniform").select(
         "update_id", F.posexplode("blend").alias("pattern_idx", "blend")
     )
     want = {(r.update_id, r.pattern_idx): r.blend for r in batch.collect()}
@@ -45,7 +46,7 @@ def test_stream_scores_equal_batch_and_restart_is_exact(spark, small, scratch_di
 
 
 def test_dedup_stream_one_row_per_update(spark, small, scratch_dir):
-    out = ST.dedup_updates(spark, small, f"{scratch_dir}/dedup")
+    out = ST.dedup_updates(ST.read_updates(spark, small), f"{scratch_dir}/dedup")
     ids = [r.update_id for r in out.collect()]
     assert len(ids) == len(set(ids))
     t = Tables(spark, small)
@@ -53,7 +54,7 @@ def test_dedup_stream_one_row_per_update(spark, small, scratch_dir):
 
 
 def test_latest_features_ignores_arrival_order(spark, small, scratch_dir):
-    out = {(r.tenant_id, r.customer_id): r for r in ST.latest_features(spark, small, f"{scratch_dir}/latest").collect()}
+    out = {(r.tenant_id, r.customer_id): r for r in ST.latest_features(ST.read_updates(spark, small), f"{scratch_dir}/latest").collect()}
     t = Tables(spark, small)
     rows = t.feature_updates.dropDuplicates(["update_id"]).collect()
     best = {}
@@ -121,30 +122,33 @@ def test_projection_error_matches_dense_recompute(spark, small):
         assert err[tenant].error == pytest.approx(np.sqrt(s))
 
 
-def test_wide_export_parts_each_start_with_header(spark, scratch_dir):
+def test_wide_export_has_one_folder_per_tenant_and_reruns_replace_it(spark, scratch_dir):
     import glob
 
     from blendwatch.sinks.exports import write_lines
 
-    lines = spark.createDataFrame(
-        [("t1", True, "", "id,a,b")] + [("t1", False, f"c{i:03d}", f"c{i:03d},{i},{2 * i}") for i in range(23)]
-        + [("t2", True, "", "id,a")] + [("t2", False, "c0", "c0,1")],
-        "tenant_id string, header boolean, ord string, line string",
-    )
+    def export(rows):
+        lines = spark.createDataFrame(
+            [("t1", True, "", "id,a,b")] + [("t1", False, f"c{i:03d}", f"c{i:03d},{i},{2 * i}") for i in range(rows)]
+            + [("t2", True, "", "id,a")],
+            "tenant_id string, header boolean, ord string, line string",
+        )
+        write_lines(lines, out, ["tenant_id"], rows_per_file=5)
+
     out = f"{scratch_dir}/export"
-    write_lines(lines, out, ["tenant_id"], rows_per_file=5)
-    files = sorted(glob.glob(f"{out}/tenant_id=t1/part=*/*.txt"))
-    assert len(files) == 5
-    seen = []
-    for path in files:
-        with open(path) as fh:
-            body = fh.read().splitlines()
-        assert body[0] == "id,a,b"
-        assert body[1:] == sorted(body[1:])
-        seen.extend(body[1:])
-    assert sorted(seen) == [f"c{i:03d},{i},{2 * i}" for i in range(23)]
-    with open(glob.glob(f"{out}/tenant_id=t2/part=*/*.txt")[0]) as fh:
-        assert fh.read().splitlines() == ["id,a", "c0,1"]
+    for rows in (23, 4):
+        export(rows)
+        seen = []
+        for path in glob.glob(f"{out}/tenant_id=t1/*.txt"):
+            with open(path) as fh:
+                header, *body = fh.read().splitlines()
+            assert header == "id,a,b" and header not in body
+            assert body == sorted(body)
+            seen += body
+        assert sorted(seen) == [f"c{i:03d},{i},{2 * i}" for i in range(rows)]
+    (only,) = glob.glob(f"{out}/tenant_id=t2/*.txt")
+    with open(only) as fh:
+        assert fh.read().splitlines() == ["id,a"]
 
 
 def test_jobs_sharing_one_results_folder_do_not_clash(spark, small, scratch_dir):
@@ -274,16 +278,64 @@ def test_backfill_latest_cycle_equals_cycle_drift(spark, small):
         assert h.risk_level == r.risk_level
 
 
-def test_dedup_with_redelivery_window_keeps_each_update_once(spark, data_root, scratch_dir):
-    """With a bounded redelivery window an in-order feed still yields every
-    update exactly once, and a restart adds nothing."""
-    base = f"{data_root}/sf0.01"
-    out = ST.dedup_updates(spark, base, f"{scratch_dir}/window", redelivery_window="7 days")
-    ids = [r.update_id for r in out.collect()]
-    assert len(ids) == len(set(ids))
-    assert len(ids) == Tables(spark, base).feature_updates.select("update_id").distinct().count()
-    again = ST.dedup_updates(spark, base, f"{scratch_dir}/window", redelivery_window="7 days")
-    assert again.count() == len(ids)
+# Made-up updates: id, customer, day of the event, day of arrival.
+FIRST_FILE = [(1, "a", 1, 2), (2, "a", 3, 3), (2, "a", 3, 3), (3, "b", 2, 4)]
+SECOND_FILE = [(2, "a", 3, 3), (4, "a", 2, 40), (5, "c", 1, 1)]
+NEWEST = {"a": (2, 3), "b": (3, 1), "c": (5, 1)}
+
+
+def _deliver(spark, folder, rows):
+    day = dt.datetime(2024, 1, 1)
+    spark.createDataFrame(
+        [(i, "t", c, day + dt.timedelta(e), day + dt.timedelta(a)) for i, c, e, a in rows],
+        "update_id long, tenant_id string, customer_id string, event_time timestamp_ntz, arrived_at timestamp_ntz",
+    ).coalesce(1).write.mode("append").parquet(f"{folder}/feature_updates.parquet")
+
+
+def _newest(frame):
+    return {r.customer_id: (r.update_id, r.n_updates) for r in frame.collect()}
+
+
+@pytest.mark.parametrize("merge_every", [1, 50])
+def test_late_and_repeated_updates_count_once_over_batches(spark, scratch_dir, merge_every):
+    def run():
+        return (ST.dedup_updates(ST.read_updates(spark, scratch_dir), f"{scratch_dir}/dedup"),
+                ST.latest_features(ST.read_updates(spark, scratch_dir), f"{scratch_dir}/latest", merge_every))
+
+    _deliver(spark, scratch_dir, FIRST_FILE)
+    distinct, newest = run()
+    assert sorted(r.update_id for r in distinct.collect()) == [1, 2, 3]
+    assert _newest(newest) == {"a": (2, 2), "b": (3, 1)}
+    _deliver(spark, scratch_dir, SECOND_FILE)
+    for _ in range(2):
+        distinct, newest = run()
+        assert sorted(r.update_id for r in distinct.collect()) == [1, 2, 3, 4, 5]
+        assert _newest(newest) == NEWEST
+
+
+def test_stream_stopped_before_its_commit_repeats_nothing(spark, scratch_dir, monkeypatch):
+    _deliver(spark, scratch_dir, FIRST_FILE)
+    ST.latest_features(ST.read_updates(spark, scratch_dir), f"{scratch_dir}/latest")
+    _deliver(spark, scratch_dir, SECOND_FILE)
+    unseen = ST._unseen
+
+    class Stopped(Exception):
+        pass
+
+    def stop_after_result(*args):
+        new = unseen(*args)
+        monkeypatch.setattr(type(new), "unpersist", stop)
+        return new
+
+    def stop(*_):
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ST, "_unseen", stop_after_result)
+        with pytest.raises(Exception, match="Stopped"):
+            ST.latest_features(ST.read_updates(spark, scratch_dir), f"{scratch_dir}/latest")
+    monkeypatch.undo()
+    assert _newest(ST.latest_features(ST.read_updates(spark, scratch_dir), f"{scratch_dir}/latest")) == NEWEST
 
 
 def test_tenant_drift_summary_equals_plain_counts(spark, small):
