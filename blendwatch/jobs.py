@@ -96,6 +96,11 @@ def ingest_feature_snapshots(spark, base) -> DataFrame:
     return IN.ingest_feature_snapshots(_t(spark, base).feature_snapshots, results_dir(spark, base))
 
 
+def refresh_feature_store(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    return IN.refresh_feature_store(t.feature_snapshots, t.feature_updates, results_dir(spark, base))
+
+
 def extract_json_features(spark, base, key="nps_score") -> DataFrame:
     return FT.extract_json_features(_t(spark, base).feature_snapshots, key)
 

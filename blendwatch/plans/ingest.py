@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendwatch.functions.expressions import json_object_map
+from blendwatch.functions.expressions import json_object_map, nan_to_null
 from blendwatch.operators.features import ingest_snapshot_rows
-from blendwatch.sinks.files import table_dir, upsert_partitions, write_partitions
+from blendwatch.session import cut_lineage
+from blendwatch.sinks.files import exists, table_dir, upsert_partitions, write_partitions
 from blendwatch.sources.feedback import latest_feedback_rows
+from blendwatch.sources.tables import FIXED_FEATURE_NAMES
 
 
 def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
@@ -61,3 +63,44 @@ def ingest_feedback(churn_feedback: DataFrame, out_dir: str | None = None) -> Da
     )
     return upsert_partitions(rows, table_dir(spark, out_dir, "feedback"), key, ["tenant_id"],
                              table_dir(spark, out_dir, "_staging")).select(*rows.columns)
+
+
+def current_features(snapshots: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each customer's newest feature row, whole, from the monthly snapshots or the
+    updates between them.
+
+    A customer's row of the latest cycle meets the update with the latest
+    ``event_time`` (ties: the largest ``update_id``); the update wins unless the
+    snapshot was calculated later. Both are found in one pass over the rows."""
+    features = [*FIXED_FEATURE_NAMES, "custom_features"]
+    monthly = snapshots.select(
+        "tenant_id", "customer_id", F.lit("snapshot").alias("source"), F.col("last_calculated_at").alias("calculated_at"),
+        *features, F.struct("cycle", "last_calculated_at", F.xxhash64(*features)).alias("snapshot_order"),
+    )
+    between = updates.select(
+        "tenant_id", "customer_id", F.lit("update").alias("source"), F.col("event_time").alias("calculated_at"),
+        *features, F.struct("event_time", "update_id").alias("update_order"),
+    )
+    row = F.struct("source", "calculated_at", *features)
+    newest = monthly.unionByName(between, allowMissingColumns=True).groupBy("tenant_id", "customer_id").agg(
+        F.max_by(row, "snapshot_order").alias("s"), F.max_by(row, "update_order").alias("u")
+    )
+    later = F.col("s.calculated_at").isNull() | (F.col("u.calculated_at") >= F.col("s.calculated_at"))
+    winner = F.when(F.col("u").isNotNull() & later, F.col("u")).otherwise(F.coalesce("s", "u"))
+    out = newest.select("tenant_id", "customer_id", winner.alias("w")).select("tenant_id", "customer_id", "w.*")
+    return out.withColumn("avg_reopen_count", nan_to_null(F.col("avg_reopen_count")))
+
+
+def refresh_feature_store(snapshots: DataFrame, updates: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Upsert ``current_features`` into the feature store by tenant and customer. A row
+    older than the stored one changes nothing, so partial inputs may come in any order."""
+    spark = snapshots.sparkSession
+    key = ["tenant_id", "customer_id"]
+    path = table_dir(spark, out_dir, "feature_store")
+    rows = current_features(snapshots, updates)
+    columns = rows.columns
+    if exists(spark, path):
+        held = spark.read.parquet(path).select(*key, F.col("calculated_at").alias("held"))
+        rows = rows.join(held, key, "left").where(F.col("held").isNull() | (F.col("calculated_at") >= F.col("held")))
+    return upsert_partitions(cut_lineage(rows.select(*columns)), path, key, ["tenant_id"],
+                             table_dir(spark, out_dir, "_staging")).select(*columns)

@@ -13,8 +13,8 @@ _SHIPPED: set[str] = set()
 
 
 def create_session(master: str | None = None, app: str = "blendwatch", **conf) -> SparkSession:
-    """Build a session with adaptive execution on, UTC time, Arrow transfers,
-    RocksDB streaming state and no web UI. Extra ``conf`` pairs override the
+    """Build a session with adaptive execution on, UTC time, Arrow transfers
+    and no web UI. Extra ``conf`` pairs override the
     defaults (use dotted keys with underscores in place of dots, or pass a
     dict through ``conf``)."""
     builder = SparkSession.builder.appName(app)
@@ -31,10 +31,6 @@ def create_session(master: str | None = None, app: str = "blendwatch", **conf) -
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         # MIN/MAX/COUNT over Parquet (the latest cycle) answered from footers.
         "spark.sql.parquet.aggregatePushdown": "true",
-        # Stream deduplication and latest-row state live in RocksDB, off the
-        # JVM heap, so state that grows with the feed does not pressure GC.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     for key, value in defaults.items():
         builder = builder.config(key, value)

@@ -92,3 +92,28 @@ def test_a_broken_fit_leaves_other_tenants_complete(spark):
     matrix = spark.createDataFrame(rows, "tenant_id string, customer_id string, features array<double>")
     assert {r.tenant_id for r in nmf_fit(matrix, k=2).collect()} == {"good"}
     assert pytest.approx(1.0) == sum(v * v for v in nmf_fit(matrix, k=2).first().loadings)
+
+
+def test_feature_store_keeps_the_newest_row_in_any_order(spark, scratch_dir):
+    from blendwatch.plans.ingest import refresh_feature_store
+
+    def table(name, rows, columns):
+        known = spark.createDataFrame(rows, columns)
+        rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS[name] if f.name not in known.columns]
+        return known.select("*", *rest)
+
+    def at(day):
+        return dt.datetime(2024, 5, day)
+
+    snapshots = table("feature_snapshots", [
+        ("t", "a", APRIL, at(9), 1), ("t", "a", MAY, at(2), 2), ("t", "b", MAY, at(2), 3), ("t", "c", MAY, None, 4),
+        ("t", "d", APRIL, at(1), 5),
+    ], "tenant_id string, customer_id string, cycle date, last_calculated_at timestamp_ntz, sla_breaches int")
+    updates = table("feature_updates", [
+        (1, "t", "a", at(2), 6), (2, "t", "a", at(2), None), (3, "t", "b", at(1), 7), (4, "t", "c", at(1), 8), (5, "t", "e", at(1), 9),
+    ], "update_id long, tenant_id string, customer_id string, event_time timestamp_ntz, sla_breaches int")
+    want = {"a": ("update", None), "b": ("snapshot", 3), "c": ("update", 8), "d": ("snapshot", 5), "e": ("update", 9)}
+    for given in (updates, updates, updates.where("update_id = 1").withColumn("event_time", F.lit(at(1)).cast("timestamp_ntz"))):
+        monthly = snapshots if given is updates else snapshots.limit(0)
+        stored = refresh_feature_store(monthly, given, scratch_dir)
+        assert {r.customer_id: (r.source, r.sla_breaches) for r in stored.collect()} == want
