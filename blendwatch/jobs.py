@@ -26,6 +26,8 @@ from blendwatch.plans import cycles as CY
 from blendwatch.plans import ingest as IN
 from blendwatch.plans import insights as IS
 from blendwatch.plans import reports as RP
+from blendwatch.plans import replay as RE
+from blendwatch.plans import schedule as SD
 from blendwatch.plans import training as TR
 from blendwatch.plans.retrain import retrain_flagged_tenants as _retrain
 from blendwatch.session import cut_lineage
@@ -35,6 +37,7 @@ from blendwatch.sources import config as CF
 from blendwatch.sources import feedback as FB
 from blendwatch.sources.registry import registry_scan as _registry_scan
 from blendwatch.sources.tables import Tables
+from blendwatch.streaming import health as HE
 from blendwatch.streaming import updates as ST
 
 
@@ -397,6 +400,17 @@ def backfill_drift_history(spark, base) -> DataFrame:
     return CY.backfill_drift_history(t.feature_snapshots, t.saved_models, t.model_loadings, out_dir=results_dir(spark, base))
 
 
+def replay_drift_across_retrains(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    return RE.replay_drift_across_retrains(t.feature_snapshots, t.saved_models, t.model_loadings, results_dir(spark, base))
+
+
+def run_scheduled_cycle(spark, base, cycle=None) -> DataFrame:
+    t = _t(spark, base)
+    return SD.run_scheduled_cycle(t.feature_snapshots, t.tenant_config, t.feature_registry, t.saved_models, t.model_loadings,
+                                  cycle, f"{results_dir(spark, base)}/scheduled")
+
+
 def tenant_drift_summary(spark, base) -> DataFrame:
     t = _t(spark, base)
     history = SC.backfill_drift(t.feature_snapshots, t.saved_models, t.model_loadings)
@@ -546,3 +560,11 @@ def stream_drift_alerts(spark, base) -> DataFrame:
     labels = LB.unique_labels(t.saved_models, t.model_loadings, t.feature_registry)
     return ST.drift_alerts(ST.read_updates(spark, base), t.feature_snapshots, t.saved_models, t.model_loadings, labels,
                            _stream_dir(spark, base, "drift_alerts"))
+
+
+def stream_model_health(spark, base) -> DataFrame:
+    def read_models():
+        t = _t(spark, base)
+        return t.saved_models, t.model_loadings
+
+    return HE.model_health(ST.read_updates(spark, base), read_models, _stream_dir(spark, base, "model_health"))

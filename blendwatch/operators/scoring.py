@@ -38,13 +38,13 @@ NMF_DRIFT = "NMF_DRIFT"
 COLD_START = "COLD_START_BASELINE"
 
 
-def model_inputs(rows: DataFrame, matrices: DataFrame) -> DataFrame:
-    """Rows of tenants with a model (``matrices``: from ``model_matrices``), with
-    ``patterns``: the model's pattern rows end to end, and ``x``: its features read,
-    cleaned and divided by the model's saved maxima (0 where the max is 0,
+def model_inputs(rows: DataFrame, matrices: DataFrame, keys=("tenant_id",)) -> DataFrame:
+    """Rows with a model (``matrices``: from ``model_matrices``, one for each value of
+    ``keys``), with ``patterns``: the model's pattern rows end to end, and ``x``: its
+    features read, cleaned and divided by the model's saved maxima (0 where the max is 0,
     never clipped, so new values may exceed 1)."""
-    m = matrices.select("tenant_id", "model_id", "feature_names", "feature_max", F.flatten("H").alias("patterns"))
-    j = with_raw_values(rows, m, names_col="feature_names")
+    m = matrices.select(*keys, "model_id", "feature_names", "feature_max", F.flatten("H").alias("patterns"))
+    j = with_raw_values(rows, m, names_col="feature_names", keys=keys)
     return j.withColumn("x", scale_by(clean_values(F.col("raw")), F.col("feature_max"))).drop(
         "raw", "feature_names", "feature_max"
     )
