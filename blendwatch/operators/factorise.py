@@ -79,28 +79,46 @@ def _fit_rows(key_values: dict, k, init, seed, H, err, n_iter, n_rows, x_sq):
     ]
 
 
-def _local_fits(rows: DataFrame, keys, max_iter, tol) -> DataFrame:
-    """Fit each (group, k, init, fit_seed) of ``rows`` in one task. A fit that breaks
-    gives no row, so that other groups go on."""
-    schema = _fit_schema(rows, keys)
-    names = [f.name for f in schema.fields]
+def _local_fits(matrix: DataFrame, sizes: DataFrame, specs: DataFrame, keys, max_iter, tol) -> DataFrame:
+    """Run the fits of ``specs`` (keys, k, init, fit_seed) on groups that fit one task.
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("customer_id")
-        X = np.vstack([np.asarray(v, dtype=float) for v in pdf["features"].values])
-        first = pdf.iloc[0]
-        k, init, seed = int(first["k"]), str(first["init"]), int(first["fit_seed"])
-        try:
-            H, err, n_iter = fit_nmf(X, k, init, seed, max_iter, tol)
-        except (ArithmeticError, ValueError):  # numpy's LinAlgError is a ValueError
-            logging.getLogger(__name__).exception("fit failed for %s, k=%d", [first[c] for c in keys], k)
-            return pd.DataFrame(columns=names)
-        out = _fit_rows({c: first[c] for c in keys}, k, init, seed, H, err, n_iter, X.shape[0], float((X * X).sum()))
+    A group's rows are sent once for all its fits. Only a group with a large share of
+    all cells (``sizes``: keys, _n, _d) has its fits dealt out to several tasks, each with
+    the rows. A fit that breaks gives no row, so that other fits and groups go on."""
+    schema = _fit_schema(matrix, keys)
+    names = [f.name for f in schema.fields]
+    partitions = fit_partitions(matrix.sparkSession)
+    cells = F.col("_n") * F.col("_d")
+    total = sizes.agg(F.sum(cells)).first()[0] or 1
+    shares = sizes.join(specs.groupBy(*keys).agg(F.count(F.lit(1)).alias("fits")), keys).select(
+        *keys, F.greatest(F.lit(1), F.least("fits", F.ceil(cells * partitions / F.lit(total)))).cast("int").alias("tasks")
+    )
+    order = Window.partitionBy(*keys).orderBy("k", "init", "fit_seed")
+    # Named anew, as both sides of the cogroup may stem from the same table.
+    dealt = specs.join(shares, keys).select(
+        *[F.col(c).alias(c) for c in keys], "k", "init", "fit_seed", (F.row_number().over(order) % F.col("tasks")).alias("task")
+    )
+    rows = matrix.join(shares, keys).withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))).drop("tasks")
+
+    def fit(pdf: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(pdf):
+            pdf = pdf.sort_values("customer_id")
+            X = np.vstack([np.asarray(v, dtype=float) for v in pdf["features"].values])
+            group = {c: pdf[c].iloc[0] for c in keys}
+            x_sq = float((X * X).sum())
+            for k, init, seed in wanted[["k", "init", "fit_seed"]].itertuples(index=False):
+                try:
+                    H, err, n_iter = fit_nmf(X, int(k), init, int(seed), max_iter, tol)
+                except (ArithmeticError, ValueError):  # numpy's LinAlgError is a ValueError
+                    logging.getLogger(__name__).exception("fit failed for %s, k=%d", list(group.values()), k)
+                    continue
+                out += _fit_rows(group, k, init, seed, H, err, n_iter, X.shape[0], x_sq)
         return pd.DataFrame(out, columns=names)
 
-    by = keys + ["k", "init", "fit_seed"]
-    spread = rows.repartition(fit_partitions(rows.sparkSession), *by)
-    return spread.groupBy(*by).applyInPandas(fit, schema)
+    by = [*keys, "task"]
+    rows, dealt = (x.repartition(partitions, *by).groupBy(*by) for x in (rows, dealt))
+    return rows.cogroup(dealt).applyInPandas(fit, schema)
 
 
 def _sum_stats(parts: DataFrame, id_cols) -> dict:
@@ -247,9 +265,7 @@ def fit_many(matrix: DataFrame, specs: DataFrame, keys=("tenant_id",), max_iter:
         F.count(F.lit(1)).alias("_n"), F.max(F.size("features")).alias("_d")
     ).withColumn("_local", F.col("_n") * F.col("_d") <= F.lit(local_cells))
     sizes = cut_lineage(sizes)
-    small = sizes.where("_local").select(*keys)
-    local_rows = matrix.join(small, keys, "left_semi").join(unique, keys)
-    fitted = _local_fits(local_rows, keys, max_iter, tol)
+    fitted = _local_fits(matrix.select(*keys, "customer_id", "features"), sizes.where("_local"), unique, keys, max_iter, tol)
 
     big_keys = sizes.where("NOT _local").select(*keys)
     big_specs = [r.asDict() for r in unique.join(big_keys, keys, "left_semi").collect()]
