@@ -30,7 +30,8 @@ RUN = 3
 
 class ItemIndex(NamedTuple):
     """Postings of the items' terms. ``weights`` are BM25 scores as a share of what the
-    item scores against itself; ``runs`` are the word sequences of each item."""
+    item scores against itself; ``question`` and ``answer`` are the word sequences of
+    each item; ``longest`` is the number of words of the longest one."""
 
     ids: list[int]
     terms: np.ndarray
@@ -41,6 +42,7 @@ class ItemIndex(NamedTuple):
     block_highest: np.ndarray
     question: list[np.ndarray]
     answer: list[np.ndarray]
+    longest: int
 
 
 def answer_start(text: str) -> int:
@@ -72,7 +74,7 @@ def index_items(items: list[tuple[int, str]]) -> ItemIndex:
         question.append(np.unique(runs[:max(cut - a, 0)]))
         answer.append(np.unique(runs[cut - a:]))
     return ItemIndex([i for i, _ in items], terms, np.r_[starts, len(term)], item, weight.astype(np.float32),
-                     block_highest.max(axis=1, initial=0), block_highest, question, answer)
+                     block_highest.max(axis=1, initial=0), block_highest, question, answer, int(length.max(initial=0)))
 
 
 def retrieve(hashes: np.ndarray, passages: np.ndarray, index: ItemIndex, threshold: float) -> list[tuple[int, int, float]]:
@@ -107,9 +109,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
     """Documents that hold benchmark items.
 
     Every ``passage`` words of every text, with half of them shared with the next
-    passage, are a query. A retrieved item counts as leaked if the text has at least
-    ``overlap`` of the three-word runs of its question and of its answer; an item of one
-    sentence is all answer. Returns a row for each document and item: ``doc_id``,
+    passage, are a query. Passages grow to twice the longest item, so that one always
+    holds the whole of an item. A retrieved item counts as leaked if the text has at
+    least ``overlap`` of the three-word runs of its question and of its answer; an item
+    of one sentence is all answer. Returns a row for each document and item: ``doc_id``,
     ``item_id``, ``score`` (the best passage's share of the item's own score), ``question``
     and ``answer`` (the shares found). Null and empty texts and items are never found;
     equal rows are found alike. Items are searched in shards of a fixed size, so what
@@ -135,9 +138,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
                 hashes = word_hashes(texts, words, fold=True)
                 size = np.diff(words.splits)
                 owner = np.repeat(np.arange(len(size)), size)
-                halves = size // (passage // 2) + 2
+                step = max(passage // 2, items.longest)
+                halves = size // step + 2
                 first = np.cumsum(halves) - halves
-                half = first[owner] + (np.arange(len(owner)) - words.splits[owner]) // (passage // 2) + 1
+                half = first[owner] + (np.arange(len(owner)) - words.splits[owner]) // step + 1
                 # A passage is two halves: each word belongs to the one that begins with its half and to the one before.
                 at = np.concatenate([half - 1, half])
                 order = np.argsort(at, kind="stable")

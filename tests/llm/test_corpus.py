@@ -213,6 +213,9 @@ def test_benchmark_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, table_of).collect()} == {(0, 7), (2, 9)}
     assert drop_leaks(docs, table_of).count() == len(texts) - 2
     assert find_leaks(docs, table_of.limit(0)).count() == 0
+    long_item = " ".join(prose(600, 900)) + ". " + " ".join(prose(601, 300)) + "."
+    inside = table(spark, [f"{filler[4]} {long_item} {filler[5]}", filler[4]])
+    assert [(r.doc_id, r.item_id) for r in find_leaks(inside, table_of.union(spark.createDataFrame([(60, long_item)], table_of.schema))).collect()] == [(0, 60)]
 
 
 def test_url_lists(spark):
