@@ -2,8 +2,9 @@
 
 Each document has a few small collections of minimum hashes of its word shingles.
 Every pair of collections forms the key of one hash table, so 12 collections of 3
-hashes serve 66 tables of 6 hashes: 36 hashes are computed instead of 396. Two
-documents of a similarity of 0.85 share a table with a probability over 0.9997.
+hashes serve 66 tables of 6 hashes: 36 hashes are computed instead of 396. The lower
+the similarity asked for, the more collections there are, so that two documents of
+just that similarity share a table with a probability over 0.9997.
 Documents that meet in a table form a family, and the links within each family are
 confirmed on the full shingle sets.
 """
@@ -11,6 +12,7 @@ confirmed on the full shingle sets.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -24,11 +26,24 @@ from blendwatch.llm.storage import stored
 from blendwatch.llm.text import find_words, mixed, sequence_hashes, slabs, texts_of, word_hashes
 from blendwatch.session import ship_package
 
-COLLECTIONS, HASHES = 12, 3
+HASHES = 3
+#: How likely a pair of just the similarity asked for may be to share no table.
+MISSED = 0.0003
 #: Families are compared in blocks of at most so many documents and shingles.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1500, 1_000_000
+#: Table entries are made in tasks of about so many, which keeps their sort buffers small.
+TASK_ENTRIES = 1_000_000
 
-_SALTS = np.random.default_rng(5).integers(1, 1 << 63, (COLLECTIONS * HASHES, 2), dtype=np.uint64) | np.uint64(1)
+
+def collections_for(percent: int) -> int:
+    """How many collections find a pair of a similarity of ``percent``: it shares a
+    table if at least two of its collections are equal."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be over 0 and at most 100, not {percent}")
+    equal, n = (percent / 100) ** HASHES, 2
+    while (1 - equal) ** n + n * equal * (1 - equal) ** (n - 1) > MISSED:
+        n += 1
+    return n
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -47,18 +62,19 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     return out
 
 
-def collection_hashes(sets: list[np.ndarray]) -> np.ndarray:
+def collection_hashes(sets: list[np.ndarray], collections: int) -> np.ndarray:
     """A row for each non-empty set: one hash for each of its collections."""
+    salts = np.random.default_rng(5).integers(1, 1 << 63, (collections * HASHES, 2), dtype=np.uint64) | np.uint64(1)
     values = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    out = np.zeros((len(sets), COLLECTIONS), np.uint64)
-    for i, (turn, factor) in enumerate(_SALTS):
+    out = np.zeros((len(sets), collections), np.uint64)
+    for i, (turn, factor) in enumerate(salts):
         low = np.minimum.reduceat((values ^ turn) * factor, starts)
         out[:, i // HASHES] = mixed(out[:, i // HASHES] + low)
     return out
 
 
-def signatures(docs: DataFrame, words: int) -> DataFrame:
+def signatures(docs: DataFrame, words: int, collections: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``content`` (a digest of the shingle set, null if
     it is empty) and ``collections`` of every document."""
 
@@ -66,7 +82,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
         for batch in slabs(batches, "text"):
             sets = shingle_sets(batch.column("text"), words)
             full = [x for x in sets if len(x)]
-            rows = iter(collection_hashes(full).view(np.int64).tolist() if full else [])
+            rows = iter(collection_hashes(full, collections).view(np.int64).tolist() if full else [])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -162,14 +178,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 85) -> DataF
     equal keys get equal components; rows without a key stay alone.
     """
     ship_package(docs.sparkSession)
-    signed = stored(signatures(docs.withColumn("doc_id", F.col("doc_id").cast("long")), words))
+    collections = collections_for(percent)
+    signed = stored(signatures(docs.withColumn("doc_id", F.col("doc_id").cast("long")), words, collections))
     classes = stored(
         signed.where("content is not null and doc_id is not null").groupBy("content")
         .agg(F.min(F.struct("doc_id", "n_shingles", "collections")).alias("first")).select("content", "first.*")
     )
     tables = F.array(*[F.xxhash64(F.lit(i), F.lit(j), F.col("collections")[i], F.col("collections")[j])
-                       for i, j in combinations(range(COLLECTIONS), 2)])
-    entries = classes.select("doc_id", F.explode(tables).alias("place"))
+                       for i, j in combinations(range(collections), 2)])
+    tasks = 1 + classes.count() * math.comb(collections, 2) // TASK_ENTRIES
+    entries = classes.select("doc_id", "collections").repartition(tasks).select("doc_id", F.explode(tables).alias("place"))
     shared = entries.groupBy("place").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     met = entries.join(shared, "place").where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     families = (

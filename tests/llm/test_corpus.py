@@ -14,12 +14,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import remove_near_duplicates
 from blendwatch.llm.benchmark_leaks import drop_leaks, find_leaks
 from blendwatch.llm.components import components
 from blendwatch.llm.disclosure import find_entities, find_personal_data, sanitise
 from blendwatch.llm.language_mixture import drop_unidentified, identify_languages
 from blendwatch.llm.line_rules import clean_lines
-from blendwatch.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from blendwatch.llm.near_duplicates import collections_for, drop_near_duplicates, near_duplicates
 from blendwatch.llm.packing import pack_documents, plan_packing
 from blendwatch.llm.quality_model import score_quality, train_network
 from blendwatch.llm.repeated_passages import remove_repeated_passages
@@ -85,6 +86,17 @@ def test_near_duplicates(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_the_pipeline(spark):
+    base = prose(1, 104)
+    near, far = [*base[:93], *prose(2, 11)], [*base[:91], *prose(3, 13)]  # 89 and 87 of 100 shingles: 0.80 and 0.77
+    docs = table(spark, [" ".join(x) for x in (base, near, far)])
+    assert {r.doc_id for r in remove_near_duplicates(spark, docs, "").collect()} == {0, 2}
+    assert drop_near_duplicates(docs).count() == 3
+    for percent in (80, 85):
+        n, equal = collections_for(percent), (percent / 100) ** 3
+        assert 1 - (1 - equal) ** n - n * equal * (1 - equal) ** (n - 1) > 0.9997
+
+
 def test_repeated_passages(spark):
     shared, other = prose(1, 70), prose(2, 49)
     texts = [*ODD, " ".join(prose(3, 30) + shared), " ".join(shared[5:] + prose(4, 20)), " ".join(other), " ".join(other + ["z"]),
