@@ -4,7 +4,8 @@ that give it away.
 E-mail addresses, IP addresses, card and phone numbers are the protected entities.
 A term near one discloses it if, over the whole corpus, meeting the term tells most of
 what there is to know about which entity it is: pointwise mutual information close to
-the entity's own information content. Such terms are generalised like the entities.
+the entity's own information content. Such terms are generalised like the entities,
+wherever in the corpus they stand.
 """
 
 from __future__ import annotations
@@ -148,15 +149,57 @@ def _term_documents(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("documents"))
 
 
+def _occurrences(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """Where terms whose hash falls into a wanted slot stand outside all entities, in
+    characters, over the whole corpus."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slabs(batches, "text"):
+            outside = []
+            for text in batch.column("text").to_pylist():
+                parts, at = [], 0
+                for a, b, _ in find_entities(text) if text else []:
+                    parts += [text[at:a], " " * (b - max(a, at))]
+                    at = max(at, b)
+                outside.append("".join([*parts, text[at:]]) if parts else text)
+            texts = texts_of(pa.array(outside, pa.string()))
+            words = find_words(texts, PUNCTUATION)
+            hashes = word_hashes(texts, words, fold=True)
+            at = np.flatnonzero(wanted[(hashes % np.uint64(SLOTS)).astype(np.int64)])
+            owner = np.searchsorted(words.splits, at, side="right") - 1
+            # A character is a byte that does not continue another.
+            characters = np.zeros(len(texts.data) + 1, np.int32)
+            np.cumsum((texts.data & 0xC0) != 0x80, dtype=np.int32, out=characters[1:])
+            begin = characters[texts.offsets[owner]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(owner)), pa.array(hashes[at].view(np.int64)),
+                 pa.array(characters[words.starts[at]] - begin, pa.int64()), pa.array(characters[words.ends[at]] - begin, pa.int64())],
+                names=["doc_id", "term", "start", "end"],
+            )
+
+    # Without a wanted slot no text needs to be read.
+    return docs.where(F.lit(bool(wanted.any()))).select("doc_id", "text").mapInArrow(locate, "doc_id long, term long, start long, end long")
+
+
+def _slots(terms: DataFrame) -> np.ndarray:
+    """Which slots the hashes of ``terms`` fall into. At most one number for each slot
+    reaches the driver and the tasks, whatever the corpus."""
+    slots = terms.select(F.pmod("term", F.lit(SLOTS)).cast("int").alias("slot")).distinct().toPandas()["slot"].to_numpy(int)
+    wanted = np.zeros(SLOTS, bool)
+    wanted[slots] = True
+    return wanted
+
+
 def find_personal_data(docs: DataFrame, disclosure: float = 0.9, min_passages: int = 3, reach: int = 60) -> DataFrame:
     """Personal data and the terms that disclose it, in every text.
 
     Returns ``doc_id`` and ``spans`` (``start``, ``end`` exclusive, ``kind``; in characters,
     sorted by start and kind) for every row of ``docs``, which has an integer ``doc_id`` and
-    ``text``. A term within ``reach`` characters of an entity is a span of kind ``term`` if
-    it was met near that entity in at least ``min_passages`` different passages, so copies
-    of one passage prove nothing, and if its mutual information with the entity is at least
-    ``disclosure`` of the entity's information content. Null and empty texts have no spans.
+    ``text``. A term discloses an entity if it was met within ``reach`` characters of it in
+    at least ``min_passages`` different passages, so copies of one passage prove nothing,
+    and if its mutual information with the entity is at least ``disclosure`` of the entity's
+    information content. Every occurrence of such a term in any text is a span of kind
+    ``term``, however far from the entity. Null and empty texts have no spans.
     Rows with equal keys share the terms found in any of them that fit the text.
     """
     spark = docs.sparkSession
@@ -168,17 +211,13 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.9, min_passages: i
         F.count("*").alias("passages"), F.sum("n").alias("together")
     ).where(F.col("passages") >= min_passages)
     pairs = stored(pairs)
-    # At most one number for each slot reaches the driver and the tasks, whatever the corpus.
-    slots = pairs.select(F.pmod("term", F.lit(SLOTS)).cast("int").alias("slot")).distinct().toPandas()["slot"].to_numpy(int)
-    wanted = np.zeros(SLOTS, bool)
-    wanted[slots] = True
     total = docs.count()
     entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("holders"))
-    told = pairs.join(_term_documents(docs, wanted), "term").join(entities, "entity")
+    told = pairs.join(_term_documents(docs, _slots(pairs)), "term").join(entities, "entity")
     content = F.log2(F.lit(float(max(total, 1))) / F.col("holders"))
     known = F.log2(F.least(F.col("together") / F.col("documents"), F.lit(1.0)))
-    disclosing = told.where(content + known >= disclosure * content).select("entity", "term")
-    terms = near.join(disclosing, ["entity", "term"]).select("doc_id", "start", "end").distinct()
+    disclosing = stored(told.where(content + known >= disclosure * content).select("term").distinct())
+    terms = _occurrences(docs, _slots(disclosing)).join(disclosing, "term").select("doc_id", "start", "end").distinct()
     terms = terms.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", F.lit("term").alias("kind"))).alias("terms"))
     order = F.create_map(*[x for i, k in enumerate(KINDS) for x in (F.lit(k), F.lit(i))])
     keyed = F.transform(

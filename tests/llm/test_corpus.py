@@ -191,6 +191,15 @@ def test_personal_data(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_disclosing_terms_go_wherever_they_stand(spark):
+    # The address and the name are made up for the test.
+    telling = [f"{' '.join(prose(i, 4))} quixote x@y.example.com {' '.join(prose(i + 50, 4))}" for i in range(12)]
+    far = f"é {telling[0]} {'the ' * 60}Quixote."
+    texts = [far, *telling[1:], "é the quixote, the", *["the plain text"] * 60]
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "term"] for r in find_personal_data(table(spark, texts)).collect()}
+    assert found == {i: ["quixote", "Quixote"] if i == 0 else ["quixote"] if i < 13 else [] for i in range(len(texts))}
+
+
 def test_languages(spark):
     kinds = {"aa": "the cat and that thing with other thoughts", "bb": "zug und schnee für größe über straße"}
     pick = random.Random(6)
