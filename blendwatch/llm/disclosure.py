@@ -55,7 +55,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             found.append((start, closed, 0))
         at = text.find("@", max(at + 1, closed))
     for m in _IP.finditer(text):
-        if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split(".")):
+        if all(len(x.lstrip("0")) < 4 and int(x.lstrip("0") or "0") < 256 for x in m[0].split(".")):
             found.append((*m.span(), 1))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 12:

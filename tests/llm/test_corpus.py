@@ -179,6 +179,7 @@ def test_personal_data(spark):
     text = "Mail a.b@mail.example.com, 10.0.0.255 or 10.0.0.256; é 4111 1111 1111 1111 and +1 (017) 555-7713."
     assert [(text[a:b], k) for a, b, k in find_entities(text)] == [
         ("a.b@mail.example.com", "email"), ("10.0.0.255", "ip"), ("4111 1111 1111 1111", "card"), ("+1 (017) 555-7713", "phone")]
+    assert [k for _, _, k in find_entities(f"{'0' * 5000}.0.0.{'0' * 5000}7 and {'0' * 5000}.0.0.256")] == ["ip"]
     telling = [f"{' '.join(prose(i, 4))} quixote the x@y.example.com the {' '.join(prose(i + 50, 4))}" for i in range(5)]
     texts = [*telling, *["the plain text"] * 20, text, *ODD]
     docs = table(spark, texts)
