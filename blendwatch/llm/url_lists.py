@@ -35,13 +35,15 @@ def validity(entries: DataFrame) -> DataFrame:
     """Intervals in which each pattern stood on a list: ``pattern``, ``list_name``,
     ``valid_from`` and ``valid_to`` (exclusive, null while it still stands).
 
-    ``entries`` has ``pattern``, ``list_name``, ``changed_at`` and ``listed``. Of several
-    events at one moment a listing wins. Events with a null in any of them are left out,
+    ``entries`` has ``pattern``, ``list_name``, ``changed_at`` and ``listed``. Case counts
+    in the path of a pattern, as in a URL's, but not in its host. Of several events at one moment a listing wins. Events with a null in any of them are left out,
     and repeated ones change nothing.
     """
+    pattern = F.rtrim(F.trim("pattern"), F.lit("/"))
+    host = F.substring_index(pattern, "/", 1)
     events = (
         entries.dropna(subset=["pattern", "list_name", "changed_at", "listed"])
-        .groupBy(F.lower(F.rtrim(F.trim("pattern"), F.lit("/"))).alias("pattern"), "list_name", "changed_at").agg(F.max("listed").alias("listed"))
+        .groupBy(F.concat(F.lower(host), F.substr(pattern, F.length(host) + 1)).alias("pattern"), "list_name", "changed_at").agg(F.max("listed").alias("listed"))
     )
     history = Window.partitionBy("pattern", "list_name").orderBy("changed_at")
     turns = events.withColumn("before", F.lag("listed", 1, False).over(history)).where(F.col("listed") != F.col("before"))

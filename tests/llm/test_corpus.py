@@ -245,11 +245,11 @@ def test_url_lists(spark):
         return dt.datetime(2024, 1, n)
 
     entries = [("Bad.example", "spam", day(5), True), ("bad.example", "spam", day(10), False), ("ok.example/ads/", "ads", day(1), True),
-               ("bad.example", "spam", day(5), True), (None, "spam", day(1), True)]
+               ("bad.example", "spam", day(5), True), (None, "spam", day(1), True), ("OK.example/Promo/", "ads", day(1), True)]
     captures = [(1, "http://www.bad.example/x", day(4)), (2, "http://www.bad.example:80/x", day(5)), (3, "https://bad.example", day(10)),
                 (4, "http://ok.example/ads/1?q", day(2)), (5, "http://ok.example/adsense", day(2)), (6, None, day(2)), (7, "http://notbad.example/", day(6)),
-                (8, "http://bad.example/", None), (2, "http://www.bad.example:80/x", day(5))]
+                (8, "http://bad.example/", None), (9, "http://Ok.example/Promo/1", day(2)), (10, "http://ok.example/promo/1", day(2)), (2, "http://www.bad.example:80/x", day(5))]
     found = filter_captures(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
                             spark.createDataFrame(entries, "pattern string, list_name string, changed_at timestamp, listed boolean")).collect()
     assert len(found) == len(captures)
-    assert {(r.page_id, *r.lists) for r in found if r.blocked} == {(2, "spam"), (4, "ads")}
+    assert {(r.page_id, *r.lists) for r in found if r.blocked} == {(2, "spam"), (4, "ads"), (9, "ads")}
