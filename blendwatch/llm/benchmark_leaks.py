@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blendwatch.llm.storage import stored
 from blendwatch.llm.text import PUNCTUATION, find_words, sequence_hashes, slabs, texts_of, word_hashes
 from blendwatch.session import ship_package
 
@@ -31,7 +32,7 @@ RUN = 3
 class ItemIndex(NamedTuple):
     """Postings of the items' terms. ``weights`` are BM25 scores as a share of what the
     item scores against itself; ``question`` and ``answer`` are the word sequences of
-    each item; ``longest`` is the number of words of the longest one."""
+    each item."""
 
     ids: list[int]
     terms: np.ndarray
@@ -42,6 +43,14 @@ class ItemIndex(NamedTuple):
     block_highest: np.ndarray
     question: list[np.ndarray]
     answer: list[np.ndarray]
+
+
+class Benchmark(NamedTuple):
+    """What scores need to know of all items together: how many there are, and the mean
+    and highest number of words."""
+
+    items: int
+    mean_words: float
     longest: int
 
 
@@ -51,8 +60,26 @@ def answer_start(text: str) -> int:
     return max(body.rfind(x) for x in (". ", "? ", "! ", "\n", ".\n")) + 1
 
 
-def index_items(items: list[tuple[int, str]]) -> ItemIndex:
-    """Index (id, text) pairs; items without a word are never found."""
+def item_terms(items: DataFrame) -> DataFrame:
+    """``shard``, ``n_words`` and the distinct ``terms`` of every item."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slabs(batches, "text"):
+            texts = texts_of(batch.column("text"))
+            words = find_words(texts, PUNCTUATION)
+            hashes = word_hashes(texts, words, fold=True).view(np.int64)
+            terms = [np.unique(hashes[a:b]) for a, b in zip(words.splits[:-1], words.splits[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("shard"), pa.array(np.diff(words.splits), pa.int64()), pa.array(terms, pa.list_(pa.int64()))],
+                names=["shard", "n_words", "terms"],
+            )
+
+    return items.select("shard", "text").mapInArrow(split, "shard long, n_words long, terms array<long>")
+
+
+def index_items(items: list[tuple[int, str]], benchmark: Benchmark, documents: dict[int, int]) -> ItemIndex:
+    """Index (id, text) pairs; items without a word are never found. ``documents`` has
+    for each term how many items of the whole benchmark hold it."""
     texts = texts_of(pa.array([x for _, x in items], pa.string()))
     words = find_words(texts, PUNCTUATION)
     hashes = word_hashes(texts, words, fold=True)
@@ -60,9 +87,10 @@ def index_items(items: list[tuple[int, str]]) -> ItemIndex:
     pairs, counts = np.unique(np.stack([hashes, owner.astype(np.uint64)], axis=1), axis=0, return_counts=True)
     term, item = pairs[:, 0], pairs[:, 1].astype(np.int64)
     terms, starts, among = np.unique(term, return_index=True, return_counts=True)
-    rare = np.repeat(np.log(1 + (len(items) - among + 0.5) / (among + 0.5)), among)
+    holders = np.array([documents[x] for x in terms.view(np.int64).tolist()], float)
+    rare = np.repeat(np.log(1 + (benchmark.items - holders + 0.5) / (holders + 0.5)), among)
     length = np.diff(words.splits)
-    weight = rare * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length[item] / max(length.mean(), 1)))
+    weight = rare * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length[item] / max(benchmark.mean_words, 1)))
     weight /= np.maximum(np.bincount(item, weight, len(items)), 1e-9)[item]
     block_highest = np.zeros((len(terms), -(-len(items) // BLOCK)), np.float32)
     np.maximum.at(block_highest, (np.repeat(np.arange(len(terms)), among), item // BLOCK), weight)
@@ -74,7 +102,7 @@ def index_items(items: list[tuple[int, str]]) -> ItemIndex:
         question.append(np.unique(runs[:max(cut - a, 0)]))
         answer.append(np.unique(runs[cut - a:]))
     return ItemIndex([i for i, _ in items], terms, np.r_[starts, len(term)], item, weight.astype(np.float32),
-                     block_highest.max(axis=1, initial=0), block_highest, question, answer, int(length.max(initial=0)))
+                     block_highest.max(axis=1, initial=0), block_highest, question, answer)
 
 
 def retrieve(hashes: np.ndarray, passages: np.ndarray, index: ItemIndex, threshold: float) -> list[tuple[int, int, float]]:
@@ -116,17 +144,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
     ``item_id``, ``score`` (the best passage's share of the item's own score), ``question``
     and ``answer`` (the shares found). Null and empty texts and items are never found;
     equal rows are found alike. Items are searched in shards of a fixed size, so what
-    is sent to the tasks stays bounded however many there are.
+    is sent to the tasks stays bounded however many there are; scores rest on all items
+    and do not depend on the shards.
     """
     spark = docs.sparkSession
     ship_package(spark)
     numbered = items.where("text is not null and item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     shards = max(1, -(-numbered.count() // SHARD))
+    numbered = numbered.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+    listed = stored(item_terms(numbered))
+    benchmark = Benchmark(*listed.agg(F.count("*"), F.coalesce(F.avg("n_words"), F.lit(0.0)), F.coalesce(F.max("n_words"), F.lit(0))).first())
+    each = listed.select("shard", F.explode("terms").alias("term"))
+    holders = stored(each.distinct().join(each.groupBy("term").agg(F.count("*").alias("holders")), "term"))
     schema = "doc_id long, item_id long, score double, question double, answer double"
 
     def search(shard: int) -> DataFrame:
-        chosen = numbered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).orderBy("item_id", "text")
-        index = spark.sparkContext.broadcast(index_items([(r["item_id"], r["text"]) for r in chosen.collect()]))
+        chosen = numbered.where(F.col("shard") == shard).orderBy("item_id", "text")
+        documents = {r["term"]: r["holders"] for r in holders.where(F.col("shard") == shard).collect()}
+        index = spark.sparkContext.broadcast(index_items([(r["item_id"], r["text"]) for r in chosen.collect()], benchmark, documents))
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items = index.value
@@ -138,7 +173,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
                 hashes = word_hashes(texts, words, fold=True)
                 size = np.diff(words.splits)
                 owner = np.repeat(np.arange(len(size)), size)
-                step = max(passage // 2, items.longest)
+                step = max(passage // 2, benchmark.longest)
                 halves = size // step + 2
                 first = np.cumsum(halves) - halves
                 half = first[owner] + (np.arange(len(owner)) - words.splits[owner]) // step + 1

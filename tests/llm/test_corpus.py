@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import remove_near_duplicates
+from blendwatch.llm import benchmark_leaks
 from blendwatch.llm.benchmark_leaks import drop_leaks, find_leaks
 from blendwatch.llm.components import components
 from blendwatch.llm.disclosure import find_entities, find_personal_data, sanitise
@@ -240,6 +241,15 @@ def test_benchmark_leaks(spark):
     assert [(r.doc_id, r.item_id) for r in find_leaks(inside, table_of.union(spark.createDataFrame([(60, long_item)], table_of.schema))).collect()] == [(0, 60)]
 
 
+def test_benchmark_scores_do_not_depend_on_shards(spark, monkeypatch):
+    items = [(i, " ".join([*prose(i + 700, 8 + i), *(["common", "words"] if i % 3 else []), *prose(i + 800, 6)])) for i in range(30)]
+    texts = [" ".join(x.split()[3:]) + " " + " ".join(prose(i + 900, 20)) for i, x in items]
+    docs, table_of = table(spark, texts), spark.createDataFrame(items, "item_id long, text string")
+    whole = {(r.doc_id, r.item_id): r.score for r in find_leaks(docs, table_of).collect()}
+    monkeypatch.setattr(benchmark_leaks, "SHARD", 15)
+    assert len(whole) >= 30 and {(r.doc_id, r.item_id): r.score for r in find_leaks(docs, table_of).collect()} == pytest.approx(whole, abs=1e-6)
+
+
 def test_url_lists(spark):
     def day(n):
         return dt.datetime(2024, 1, n)
