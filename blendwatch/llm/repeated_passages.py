@@ -1,10 +1,10 @@
-"""Removing passages that repeat across documents, by relative Lempel-Ziv parsing.
+"""Removing passages that repeat across documents, by an index of passage hashes.
 
 Every passage of a fixed number of words in the corpus is a reference block, indexed
-by its hash with the first document that holds it. A document is parsed greedily
-against all blocks of earlier documents: a factor begins at a passage that the index
-has and grows as long as the next passage is there too. Factors are therefore never
-shorter than a block, and their first and last blocks are looked up like all others.
+by its hash with the first document that holds it. The passage at every word of a
+document is looked up, and passages that an earlier document has are merged where they
+overlap or touch. What is removed is therefore all that lies in any repeat of at least
+a block, also where repeats of different documents overlap.
 """
 
 from __future__ import annotations
