@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendwatch.llm import benchmark_leaks, disclosure, language_mixture, line_rules, near_duplicates as near
-from blendwatch.llm import packing, quality_model, repeated_passages as passages, tokens
+from blendwatch.llm import benchmark_leaks, disclosure, fill_in_middle as infilling, language_mixture, line_rules
+from blendwatch.llm import near_duplicates as near, packing, quality_model, repeated_lines as lines, repeated_passages as passages, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items."""
     return benchmark_leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the
+    result and of the text put together again from it."""
+    found = infilling.fill_in_middle(_table(spark, folder, "documents"))
+    restored = infilling.original_text(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that ten or more documents have."""
+    found = lines.drop_repeated_lines(_table(spark, folder, "documents"), min_documents=10)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
