@@ -10,7 +10,7 @@ from blendwatch.operators import labels as LB
 from blendwatch.operators import scoring as SC
 from blendwatch.operators.features import resolve_cycle
 from blendwatch.session import cut_lineage
-from blendwatch.sinks.files import table_dir, write_partitions, written_rows
+from blendwatch.sinks.files import table_dir, write_partitions
 
 DRIFT_COLUMNS = [
     "tenant_id", "customer_id", "drift_score", "risk_level", "pattern_moved_from", "pattern_moved_toward",
@@ -47,8 +47,7 @@ def score_cycle_drift(snapshots: DataFrame, saved_models: DataFrame, model_loadi
     d = cut_lineage(SC.cycle_drift_table(snapshots, saved_models, model_loadings, labels, cycle))
     if write:
         write_partitions(blend_rows(d, labels), table_dir(spark, out_dir, "blends"), ["tenant_id", "cycle"])
-        stored = write_partitions(d.select(*DRIFT_TABLE_COLUMNS), table_dir(spark, out_dir, "drift_scores"), ["tenant_id", "cycle"])
-        d = written_rows(stored, d, ["tenant_id", "cycle"])
+        d = write_partitions(d.select(*DRIFT_TABLE_COLUMNS), table_dir(spark, out_dir, "drift_scores"), ["tenant_id", "cycle"])
     return d.select(*DRIFT_COLUMNS)
 
 
@@ -59,6 +58,5 @@ def backfill_drift_history(snapshots: DataFrame, saved_models: DataFrame, model_
     spark = snapshots.sparkSession
     d = SC.backfill_drift(snapshots, saved_models, model_loadings)
     if write:
-        d = cut_lineage(d)
-        d = written_rows(write_partitions(d, table_dir(spark, out_dir, "drift_history"), ["cycle"]), d, ["cycle"])
+        d = write_partitions(d, table_dir(spark, out_dir, "drift_history"), ["cycle"])
     return d.select("tenant_id", "customer_id", "cycle", "previous_cycle", "drift_score", "has_previous_state", "risk_level")

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from blendwatch.functions.expressions import json_object_map, nan_to_null
 from blendwatch.operators.features import ingest_snapshot_rows
-from blendwatch.session import cut_lineage
-from blendwatch.sinks.files import exists, table_dir, upsert_partitions, write_partitions
+from blendwatch.sinks.files import has_table, read_table, table_dir, upsert_partitions, write_partitions
 from blendwatch.sources.feedback import latest_feedback_rows
 from blendwatch.sources.tables import FIXED_FEATURE_NAMES
 
@@ -38,8 +37,7 @@ def ingest_feature_snapshots(snapshots: DataFrame, out_dir: str | None = None) -
     rejects = snapshot_rejects(snapshots)
     write_partitions(rejects, table_dir(spark, out_dir, "quarantine_feature_snapshots"), ["tenant_id", "cycle"])
     clean = ingest_snapshot_rows(snapshots)
-    stored = upsert_partitions(clean, table_dir(spark, out_dir, "clean_feature_snapshots"), key, ["tenant_id", "cycle"],
-                               table_dir(spark, out_dir, "_staging"))
+    stored = upsert_partitions(clean, table_dir(spark, out_dir, "clean_feature_snapshots"), key, ["tenant_id", "cycle"])
     return stored.select(*key, "n_source_rows", "last_calculated_at", "json_valid", "is_late")
 
 
@@ -61,8 +59,7 @@ def ingest_feedback(churn_feedback: DataFrame, out_dir: str | None = None) -> Da
         *key, "actual_churned", "feedback_date", "feedback_id",
         F.col("n_reports").cast("long"), F.col("n_rejected").cast("long"),
     )
-    return upsert_partitions(rows, table_dir(spark, out_dir, "feedback"), key, ["tenant_id"],
-                             table_dir(spark, out_dir, "_staging")).select(*rows.columns)
+    return upsert_partitions(rows, table_dir(spark, out_dir, "feedback"), key, ["tenant_id"]).select(*rows.columns)
 
 
 def current_features(snapshots: DataFrame, updates: DataFrame) -> DataFrame:
@@ -99,8 +96,7 @@ def refresh_feature_store(snapshots: DataFrame, updates: DataFrame, out_dir: str
     path = table_dir(spark, out_dir, "feature_store")
     rows = current_features(snapshots, updates)
     columns = rows.columns
-    if exists(spark, path):
-        held = spark.read.parquet(path).select(*key, F.col("calculated_at").alias("held"))
+    if has_table(spark, path):
+        held = read_table(spark, path).select(*key, F.col("calculated_at").alias("held"))
         rows = rows.join(held, key, "left").where(F.col("held").isNull() | (F.col("calculated_at") >= F.col("held")))
-    return upsert_partitions(cut_lineage(rows.select(*columns)), path, key, ["tenant_id"],
-                             table_dir(spark, out_dir, "_staging")).select(*columns)
+    return upsert_partitions(rows.select(*columns), path, key, ["tenant_id"]).select(*columns)

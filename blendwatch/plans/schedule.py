@@ -59,8 +59,7 @@ def run_scheduled_cycle(snapshots: DataFrame, tenant_config: DataFrame, feature_
     models, loadings = register(saved_models, model_loadings, new_models, run.loadings)
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        rows = write_partitions(table.withColumn("run_cycle", F.lit(cycle)), table_dir(spark, out_dir, name), ["run_cycle"])
-        return rows.where(F.col("run_cycle") == F.lit(cycle)).drop("run_cycle")
+        return write_partitions(table.withColumn("run_cycle", F.lit(cycle)), table_dir(spark, out_dir, name), ["run_cycle"]).drop("run_cycle")
 
     loadings = stored(loadings, "model_loadings")
     models = stored(models, "saved_models")

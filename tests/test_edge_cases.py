@@ -11,6 +11,7 @@ from blendwatch import jobs
 from blendwatch.functions.expressions import json_object_map
 from blendwatch.functions.linalg import nnls_rows
 from blendwatch.operators.scoring import _pct_text
+from blendwatch.sinks.files import read_table
 
 
 def test_weights_do_not_depend_on_other_rows():
@@ -62,6 +63,6 @@ def test_every_flagged_tenant_has_a_row_and_keeps_a_model(spark, data_root):
     folder = f"{data_root}/sf0.001"
     flagged = {r.tenant_id for r in jobs.retraining_trigger(spark, folder).collect() if r.retrain_required}
     assert {r.tenant_id for r in jobs.retrain_flagged_tenants(spark, folder).collect()} == flagged
-    registry = spark.read.parquet(f"{jobs.results_dir(spark, folder)}/saved_models")
+    registry = read_table(spark, f"{jobs.results_dir(spark, folder)}/saved_models")
     active = {r.tenant_id for r in registry.where("status = 'active'").collect()}
     assert flagged <= active

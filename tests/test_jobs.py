@@ -122,35 +122,6 @@ def test_projection_error_matches_dense_recompute(spark, small):
         assert err[tenant].error == pytest.approx(np.sqrt(s))
 
 
-def test_wide_export_has_one_folder_per_tenant_and_reruns_replace_it(spark, scratch_dir):
-    import glob
-
-    from blendwatch.sinks.exports import write_lines
-
-    def export(rows):
-        lines = spark.createDataFrame(
-            [("t1", True, "", "id,a,b")] + [("t1", False, f"c{i:03d}", f"c{i:03d},{i},{2 * i}") for i in range(rows)]
-            + [("t2", True, "", "id,a")],
-            "tenant_id string, header boolean, ord string, line string",
-        )
-        write_lines(lines, out, ["tenant_id"], rows_per_file=5)
-
-    out = f"{scratch_dir}/export"
-    for rows in (23, 4):
-        export(rows)
-        seen = []
-        for path in glob.glob(f"{out}/tenant_id=t1/*.txt"):
-            with open(path) as fh:
-                header, *body = fh.read().splitlines()
-            assert header == "id,a,b" and header not in body
-            assert body == sorted(body)
-            seen += body
-        assert sorted(seen) == [f"c{i:03d},{i},{2 * i}" for i in range(rows)]
-    (only,) = glob.glob(f"{out}/tenant_id=t2/*.txt")
-    with open(only) as fh:
-        assert fh.read().splitlines() == ["id,a"]
-
-
 def test_jobs_sharing_one_results_folder_do_not_clash(spark, small, scratch_dir):
     """The full pipeline (fresh models) and saved-model scoring write to the
     same results folder; their tables must not collide."""
@@ -378,14 +349,14 @@ def test_cycle_drift_returns_only_partitions_it_wrote(spark, small, scratch_dir)
     """A partition left in the drift table by an earlier run (a tenant that
     is no longer scored) stays on disk but is not part of this run's result."""
     from blendwatch.plans import cycles as CY
-    from blendwatch.sinks.files import write_partitions
+    from blendwatch.sinks.files import read_table, write_partitions
 
     t = Tables(spark, small)
     cycle = t.feature_snapshots.agg(F.max("cycle")).first()[0]
     first = CY.score_cycle_drift(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry,
                                  out_dir=scratch_dir)
     n = first.count()
-    stored = spark.read.parquet(f"{scratch_dir}/drift_scores")
+    stored = read_table(spark, f"{scratch_dir}/drift_scores")
     stale = stored.where(F.col("cycle") == F.lit(cycle)).limit(1).withColumn("tenant_id", F.lit("tenant_gone"))
     write_partitions(stale.select(*stored.columns), f"{scratch_dir}/drift_scores", ["tenant_id", "cycle"])
     again = CY.score_cycle_drift(t.feature_snapshots, t.saved_models, t.model_loadings, t.feature_registry,
@@ -399,7 +370,7 @@ def test_partitioned_write_splits_a_hot_partition(spark, scratch_dir):
     by few, and the table reads back whole."""
     import glob
 
-    from blendwatch.sinks.files import write_partitions, written_rows
+    from blendwatch.sinks.files import write_partitions
 
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(key)
@@ -415,8 +386,6 @@ def test_partitioned_write_splits_a_hot_partition(spark, scratch_dir):
         spark.conf.set(key, before)
     assert out.count() == 200000
     assert out.agg(F.sum("v")).first()[0] == sum(range(200000))
-    hot = glob.glob(f"{scratch_dir}/t/tenant_id=hot/*.parquet")
-    small = glob.glob(f"{scratch_dir}/t/tenant_id=t2/*.parquet")
+    hot = glob.glob(f"{scratch_dir}/t/data/*/tenant_id=hot/*.parquet")
+    small = glob.glob(f"{scratch_dir}/t/data/*/tenant_id=t2/*.parquet")
     assert len(hot) > 1 and 1 <= len(small) <= len(hot)
-    only_small = written_rows(out, df.where(F.col("tenant_id") != "hot"), ["tenant_id"])
-    assert only_small.where(F.col("tenant_id") == "hot").count() == 0

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blendwatch.plans.replay import replay_drift_across_retrains
 from blendwatch.plans.schedule import register, run_scheduled_cycle
+from blendwatch.sinks.files import read_table
 from blendwatch.sources.tables import SCHEMAS, Tables
 from blendwatch.streaming.health import model_health
 
@@ -82,7 +83,7 @@ def test_scheduled_cycle_accounts_for_every_tenant(spark, data_root, scratch_dir
     for r in got.values():
         assert r.customers_scored == (r.customers if r.action != "no_customers" else 0) and r.high_risk <= r.customers_scored
         assert (r.message is not None) == (r.action in ("retrained", "failed"))
-    active = spark.read.parquet(f"{scratch_dir}/saved_models").where("status = 'active'").groupBy("tenant_id").count()
+    active = read_table(spark, f"{scratch_dir}/saved_models").where("status = 'active'").groupBy("tenant_id").count()
     before = t.saved_models.where("status = 'active'").select("tenant_id").distinct()
     assert before.join(active, "tenant_id", "left_anti").count() == 0 and active.where("count > 1").count() == 0
 
