@@ -372,8 +372,8 @@ def pattern_movement(spark, base) -> DataFrame:
 
 def cold_start(spark, base) -> DataFrame:
     return _drift(spark, base).where("is_cold_start").select(
-        "tenant_id", "customer_id", "drift_score", "risk_level", "pattern_moved_from", "threshold_high",
-        "threshold_medium", "scoring_mode",
+        "tenant_id", "customer_id", "drift_score", "risk_level", "pattern_moved_from", "pattern_moved_toward",
+        "threshold_high", "threshold_medium", "is_cold_start", "scoring_mode",
     )
 
 

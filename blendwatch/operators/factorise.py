@@ -8,7 +8,8 @@ of one (a half, a time window). All requested fits run in one plan:
   checked by counting first) are fitted to completion inside
   ``groupBy(...).applyInPandas``: one task per fit, the matrix in memory.
 * Larger groups are never gathered into one task. Their rows stay
-  partitioned; each iteration is one pass in which every task solves the
+  partitioned, as packed blocks kept in memory; each iteration is one pass in
+  which every task solves the
   weights of its own rows for the current patterns and emits only the sums
   W'W, W'X and the squared residual per fit. Spark adds those model-sized
   sums, and the new patterns are solved from them. All large fits share each
@@ -25,6 +26,8 @@ import logging
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +37,7 @@ from blendwatch.functions.linalg import (
     cosine_matrix,
     eigen_components,
     fit_nmf,
+    left_vector_parts,
     match_patterns,
     nndsvda_from_parts,
     random_start,
@@ -121,130 +125,143 @@ def _local_fits(matrix: DataFrame, sizes: DataFrame, specs: DataFrame, keys, max
     return rows.cogroup(dealt).applyInPandas(fit, schema)
 
 
-def _sum_stats(parts: DataFrame, id_cols) -> dict:
-    """Element-wise sums of the ``stats`` arrays per id, collected (model-sized)."""
-    ex = parts.select(*id_cols, F.posexplode("stats").alias("pos", "v"))
-    summed = ex.groupBy(*id_cols, "pos").agg(F.sum("v").alias("v")).collect()
-    out: dict = {}
-    for r in summed:
-        key = tuple(r[c] for c in id_cols)
-        out.setdefault(key, {})[r["pos"]] = r["v"]
-    return {k: np.array([v[i] for i in range(len(v))]) for k, v in out.items()}
+def _summed(blocks: DataFrame, gids, stats) -> dict[int, np.ndarray | None]:
+    """One pass over the packed rows of the groups ``gids``. ``stats(gid, X)`` gives an array
+    for each id it has something to say about; their sums over all rows come back by id.
+    An id whose numbers break in any task has None.
 
+    A task adds up its own blocks and sends one array per id; only sums reach the driver."""
+    schema = "id int, stats array<double>"
 
-def _distributed_fits(matrix: DataFrame, fits: list[dict], keys, max_iter, tol) -> list[dict]:
-    """Row-partitioned ANLS for large groups. ``fits`` lists dicts with the
-    group key values, k, init and fit_seed. Returns fit rows."""
+    def measure(batches):
+        sums: dict = {}
+        for batch in batches:
+            for gid, d, x in zip(*(batch.column(c).to_pylist() for c in ("gid", "d", "x"))):
+                for key, found in stats(gid, np.frombuffer(x).reshape(-1, d)):
+                    before = sums.get(key, 0.0)
+                    sums[key] = None if found is None or before is None else before + found
+        yield pa.RecordBatch.from_pydict(
+            {"id": pa.array(list(sums), pa.int32()), "stats": pa.array(list(sums.values()), pa.list_(pa.float64()))})
+
+    def add(table: pa.Table) -> pa.Table:
+        parts = table.column("stats").to_pylist()
+        total = None if None in parts else np.sum(np.array(parts), axis=0)
+        return pa.table({"id": table.column("id")[:1], "stats": pa.array([total], pa.list_(pa.float64()))})
+
+    sums = blocks.where(F.col("gid").isin(*gids)).mapInArrow(measure, schema).groupBy("id").applyInArrow(add, schema)
+    return {r["id"]: None if r["stats"] is None else np.array(r["stats"]) for r in sums.collect()}
+
+
+def _w_statistics(X, H):
+    """What one pass says about patterns ``H``: squared residual, W'W and W'X, end to end."""
+    try:
+        _W, r2, WtW, WtX = w_step(X, H)
+    except (ArithmeticError, ValueError):  # numpy's LinAlgError is a ValueError
+        return None
+    return np.concatenate([[r2], WtW.ravel(), WtX.ravel()])
+
+
+def _pack(batches):
+    """Rows (gid, features) as blocks: one matrix of doubles per group and Arrow batch."""
+    for batch in batches:
+        gids = batch.column("gid").to_numpy()
+        out = []
+        for gid in np.unique(gids):
+            rows = batch.column("features").filter(pa.array(gids == gid))
+            out.append((int(gid), len(rows[0]), rows.flatten().to_numpy(zero_copy_only=False).astype(float).tobytes()))
+        if out:
+            kinds = pa.int32(), pa.int32(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=["gid", "d", "x"])
+
+
+def _distributed_fits(matrix: DataFrame, groups: list[dict], fits: list[dict], keys, max_iter, tol) -> list[dict]:
+    """Row-partitioned ANLS for large groups. ``groups`` lists their key values, ``fits``
+    dicts with key values, k, init and fit_seed. Returns fit rows.
+
+    The rows are packed into blocks once and kept for the loop, in memory as far as it
+    goes; each pass reads only the blocks of groups that still have a fit running. A fit
+    whose numbers break gives no row, so that other fits and groups go on."""
     spark = matrix.sparkSession
     sc = spark.sparkContext
     ship_package(spark)
-    X = cut_lineage(matrix.select(*keys, "customer_id", "features"))
-    stat_schema = T.StructType([matrix.schema[c] for c in keys] + [T.StructField("stats", T.ArrayType(T.DoubleType()))])
-
-    def per_group(batches, fn):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            rows = []
-            for key, g in pdf.groupby(list(keys), sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                A = np.vstack([np.asarray(v, dtype=float) for v in g["features"].values])
-                stats = fn(key, A)
-                if stats is not None:
-                    rows.append(list(key) + [stats])
-            if rows:
-                yield pd.DataFrame(rows, columns=list(keys) + ["stats"])
-
-    # Pass 1: X'X, sum, count and sum of squares per group.
-    def first_moments(batches):
-        def fn(_key, A):
-            return list((A.T @ A).ravel()) + [float(A.sum()), float(A.shape[0]), float((A * A).sum())]
-        return per_group(batches, fn)
-
-    moments = _sum_stats(X.mapInPandas(first_moments, stat_schema), keys)
+    gid_of = {tuple(g[c] for c in keys): i for i, g in enumerate(groups)}
+    numbers = spark.createDataFrame([(*key, i) for key, i in gid_of.items()],
+                                    T.StructType([matrix.schema[c] for c in keys] + [T.StructField("gid", T.IntegerType())]))
+    blocks = matrix.join(F.broadcast(numbers), list(keys)).select("gid", "features").mapInArrow(_pack, "gid int, d int, x binary")
+    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_blocks(sc, blocks, gid_of, fits, keys, max_iter, tol)
+    finally:
+        blocks.unpersist()
+
+
+def _fit_blocks(sc, blocks: DataFrame, gid_of: dict, fits: list[dict], keys, max_iter, tol) -> list[dict]:
+    log = logging.getLogger(__name__)
+
+    def moments(gid, X):
+        yield gid, np.concatenate([(X.T @ X).ravel(), [X.sum(), X.shape[0], (X * X).sum()]])
+
     info = {}
-    for key, v in moments.items():
+    for gid, v in _summed(blocks, gid_of.values(), moments).items():
+        if v is None or not np.isfinite(v).all():
+            log.error("group %s has values that are not finite numbers", gid)
+            continue
         d = int(round(np.sqrt(len(v) - 3)))
-        XtX = v[: d * d].reshape(d, d)
-        x_sum, n, x_sq = v[d * d], int(round(v[d * d + 1])), v[d * d + 2]
-        S, V = eigen_components(XtX, d)
-        info[key] = {"d": d, "XtX": XtX, "x_sum": x_sum, "n": n, "x_sq": x_sq, "S": S, "V": V}
-
-    # Pass 2 (NNDSVDa only): norms of positive and negative parts of u_j.
-    if any(f["init"] != "random" for f in fits):
-        svd_bc = sc.broadcast({k: (v["S"], v["V"]) for k, v in info.items()})
-
-        def parts_pass(batches):
-            svd = svd_bc.value
-
-            def fn(key, A):
-                S, V = svd[key]
-                safe = np.where(S > 1e-12, S, 1.0)
-                U = (A @ V) / safe
-                U[:, S <= 1e-12] = 0.0
-                return list((np.maximum(U, 0) ** 2).sum(axis=0)) + list((np.minimum(U, 0) ** 2).sum(axis=0))
-            return per_group(batches, fn)
-
-        parts = _sum_stats(X.mapInPandas(parts_pass, stat_schema), keys)
-        for key, v in parts.items():
-            d = info[key]["d"]
-            info[key]["up"], info[key]["un"] = np.sqrt(v[:d]), np.sqrt(v[d:])
+        S, V = eigen_components(v[:d * d].reshape(d, d), d)
+        info[gid] = {"d": d, "x_sum": v[-3], "n": int(round(v[-2])), "x_sq": v[-1], "S": S, "V": V}
+
+    # NNDSVDa needs the norms of the positive and negative parts of the left vectors.
+    if info and any(f["init"] != "random" for f in fits):
+        axes = sc.broadcast({gid: (g["S"], g["V"]) for gid, g in info.items()})
+
+        def parts(gid, X):
+            S, V = axes.value[gid]
+            yield gid, np.concatenate(left_vector_parts(X, V, S)) ** 2
+
+        for gid, v in _summed(blocks, info, parts).items():
+            info[gid]["up"], info[gid]["un"] = np.sqrt(v).reshape(2, -1)
+
+    def start(f, g):
+        k, d = int(f["k"]), g["d"]
+        if f["init"] == "random":
+            return random_start(g["x_sum"], g["n"], d, k, f["fit_seed"])
+        wider = max(0, k - d)
+        S, up, un = (np.pad(g[x], (0, wider))[:k] for x in ("S", "up", "un"))
+        return nndsvda_from_parts(S, np.pad(g["V"], ((0, 0), (0, wider)))[:, :k], up, un, g["x_sum"] / max(1, g["n"] * d))
 
     states = {}
     for fid, f in enumerate(fits):
-        key = tuple(f[c] for c in keys)
-        g = info[key]
-        k, d, n = int(f["k"]), g["d"], g["n"]
-        mean = g["x_sum"] / max(1, n * d)
-        if f["init"] == "random":
-            H0 = random_start(g["x_sum"], n, d, k, f["fit_seed"])
-        else:
-            S, V = g["S"][:k], g["V"][:, :k]
-            if V.shape[1] < k:
-                V = np.hstack([V, np.zeros((d, k - V.shape[1]))])
-                S = np.concatenate([S, np.zeros(k - S.shape[0])])
-            up = np.concatenate([g["up"], np.zeros(max(0, k - d))])[:k]
-            un = np.concatenate([g["un"], np.zeros(max(0, k - d))])[:k]
-            H0 = nndsvda_from_parts(S, V, up, un, mean)
-        states[fid] = (key, AnlsState(H0, mean, max_iter, tol))
-
-    it_schema = T.StructType([T.StructField("fid", T.IntegerType()), T.StructField("stats", T.ArrayType(T.DoubleType()))])
-    while any(not st.done for _, st in states.values()):
-        live = {fid: (key, st.H) for fid, (key, st) in states.items() if not st.done}
-        by_group: dict = {}
-        for fid, (key, H) in live.items():
-            by_group.setdefault(key, []).append((fid, H))
-        bc = sc.broadcast(by_group)
-
-        def iteration(batches):
-            groups = bc.value
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                out = []
-                for key, g in pdf.groupby(list(keys), sort=False):
-                    key = key if isinstance(key, tuple) else (key,)
-                    if key not in groups:
-                        continue
-                    A = np.vstack([np.asarray(v, dtype=float) for v in g["features"].values])
-                    for fid, H in groups[key]:
-                        _W, r2, WtW, WtX = w_step(A, H)
-                        out.append((fid, [r2] + list(WtW.ravel()) + list(WtX.ravel())))
-                if out:
-                    yield pd.DataFrame(out, columns=["fid", "stats"])
-
-        sums = _sum_stats(X.mapInPandas(iteration, it_schema), ["fid"])
-        bc.unpersist()
-        for (fid,), v in sums.items():
-            key, st = states[fid]
-            k, d = st.H.shape
-            st.advance(v[0], v[1: 1 + k * k].reshape(k, k), v[1 + k * k:].reshape(k, d))
+        gid = gid_of[tuple(f[c] for c in keys)]
+        if gid in info:
+            g = info[gid]
+            states[fid] = gid, AnlsState(start(f, g), g["x_sum"] / max(1, g["n"] * g["d"]), max_iter, tol)
+
+    while live := {fid: (gid, st) for fid, (gid, st) in states.items() if not st.done}:
+        patterns: dict = {}
+        for fid, (gid, st) in live.items():
+            patterns.setdefault(gid, []).append((fid, st.H))
+        sent = sc.broadcast(patterns)
+
+        def iteration(gid, X):
+            for fid, H in sent.value[gid]:
+                yield fid, _w_statistics(X, H)
+
+        sums = _summed(blocks, patterns, iteration)
+        sent.unpersist()
+        for fid, (_gid, st) in live.items():
+            v, (k, d) = sums[fid], st.H.shape
+            try:
+                if v is None or not np.isfinite(v).all():
+                    raise ArithmeticError("the pass over the rows gave no finite numbers")
+                st.advance(v[0], v[1:1 + k * k].reshape(k, k), v[1 + k * k:].reshape(k, d))
+            except (ArithmeticError, ValueError):
+                log.exception("fit failed for %s", fits[fid])
+                del states[fid]
 
     out = []
-    for fid, (key, st) in states.items():
-        f = fits[fid]
+    for fid, (gid, st) in states.items():
+        f, g = fits[fid], info[gid]
         H, err, n_iter = st.result()
-        g = info[key]
         out.extend(_fit_rows({c: f[c] for c in keys}, f["k"], f["init"], f["fit_seed"], H, err, n_iter, g["n"], g["x_sq"]))
     return out
 
@@ -268,10 +285,10 @@ def fit_many(matrix: DataFrame, specs: DataFrame, keys=("tenant_id",), max_iter:
     fitted = _local_fits(matrix.select(*keys, "customer_id", "features"), sizes.where("_local"), unique, keys, max_iter, tol)
 
     big_keys = sizes.where("NOT _local").select(*keys)
-    big_specs = [r.asDict() for r in unique.join(big_keys, keys, "left_semi").collect()]
-    if big_specs:
-        big_rows = matrix.join(big_keys, keys, "left_semi")
-        dist = _distributed_fits(big_rows, big_specs, keys, max_iter, tol)
+    big_groups = [r.asDict() for r in big_keys.collect()]
+    if big_groups:
+        big_specs = [r.asDict() for r in unique.join(big_keys, keys, "left_semi").collect()]
+        dist = _distributed_fits(matrix, big_groups, big_specs, keys, max_iter, tol)
         schema = _fit_schema(matrix, keys)
         fitted = fitted.unionByName(matrix.sparkSession.createDataFrame(dist, schema))
     fitted = cut_lineage(fitted)

@@ -217,7 +217,8 @@ def previous_cycles_needed(snapshots: DataFrame, cycle) -> tuple[DataFrame, list
 def cycle_drift_table(snapshots: DataFrame, saved_models: DataFrame, model_loadings: DataFrame, labels: DataFrame,
                       cycle=None) -> DataFrame:
     """The drift table of one cycle: every current customer of a tenant with an
-    active model, with drift, risk, movement, thresholds and cold-start flags."""
+    active model, with drift, risk, movement, thresholds and cold-start flags.
+    A tenant without a previous cycle has no thresholds."""
     cycle = resolve_cycle(snapshots, cycle)
     cycles, needed = previous_cycles_needed(snapshots, cycle)
     # Scored rows feed both the thresholds and the rows they grade: keep them
@@ -237,6 +238,9 @@ def cycle_drift_table(snapshots: DataFrame, saved_models: DataFrame, model_loadi
     d = d.join(lab.withColumnRenamed("pattern_idx", "_to").withColumnRenamed("label", "to_label"), ["model_id", "_to"], "left")
     no_prev_cycle = F.col("previous_cycle").isNull()
 
+    def threshold(column, fallback):
+        return F.when(~no_prev_cycle, F.coalesce(column, F.lit(fallback))).alias(column)
+
     def movement(lab_col):
         return (
             F.when(F.col("has_previous_state"), F.col(lab_col))
@@ -251,8 +255,7 @@ def cycle_drift_table(snapshots: DataFrame, saved_models: DataFrame, model_loadi
         movement("from_label").alias("pattern_moved_from"),
         movement("to_label").alias("pattern_moved_toward"),
         F.col("_to").alias("toward_idx"),
-        F.when(no_prev_cycle, F.lit(None).cast("double")).otherwise(F.col("threshold_high")).alias("threshold_high"),
-        F.when(no_prev_cycle, F.lit(None).cast("double")).otherwise(F.col("threshold_medium")).alias("threshold_medium"),
+        threshold("threshold_high", FALLBACK_HIGH), threshold("threshold_medium", FALLBACK_MEDIUM),
         "has_previous_state",
         (~F.col("has_previous_state")).alias("is_cold_start"),
         F.when(F.col("has_previous_state"), F.lit(NMF_DRIFT)).otherwise(F.lit(COLD_START)).alias("scoring_mode"),

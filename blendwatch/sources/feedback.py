@@ -9,6 +9,8 @@ from blendwatch.sources.config import active_tenants
 
 # Minimum number of outcome rows a tenant needs before its outcomes are judged.
 MIN_FEEDBACK_ROWS = 5
+# Ranges of ids that a tenant's undated reports are dealt out in to be ranked.
+UNDATED_GROUPS = 100
 
 
 def feedback_scan(churn_feedback: DataFrame, tenant_config: DataFrame) -> DataFrame:
@@ -16,18 +18,27 @@ def feedback_scan(churn_feedback: DataFrame, tenant_config: DataFrame) -> DataFr
     tenant (NULL dates last, ties by feedback id descending).
 
     The rank is exact without a window over a whole tenant: rows are ranked
-    within their (tenant, date) group, and each group's offset is the running
-    count of newer groups, taken from a small per-date count table."""
+    within their group, and each group's offset is the running count of newer
+    groups, taken from a small count table. Groups are the tenant's dates and, as
+    any number of reports may lack one, ranges of the ids of undated reports."""
     rows = churn_feedback.join(active_tenants(tenant_config), "tenant_id", "left_semi")
-    day = F.coalesce(F.col("feedback_date"), F.lit("0001-01-01").cast("date"))
-    keyed = rows.withColumn("_day", day).withColumn("_has_day", F.col("feedback_date").isNotNull())
-    groups = keyed.groupBy("tenant_id", "_has_day", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    newer = Window.partitionBy("tenant_id").orderBy(F.col("_has_day").desc(), F.col("_day").desc()).rowsBetween(
+    undated = F.col("feedback_date").isNull()
+    cuts = rows.where(undated).groupBy("tenant_id").agg(
+        F.percentile_approx("feedback_id", [i / UNDATED_GROUPS for i in range(1, UNDATED_GROUPS)]).alias("_cuts")
+    )
+    newer_ranges = F.when(undated, F.size(F.filter("_cuts", lambda c: c > F.col("feedback_id")))).otherwise(0)
+    group = ["tenant_id", "_day", "_range"]
+    keyed = rows.join(cuts, "tenant_id", "left").select(
+        *rows.columns, F.coalesce("feedback_date", F.lit("0001-01-01").cast("date")).alias("_day"),
+        (F.when(undated, 1).otherwise(0) + newer_ranges).alias("_range"),
+    )
+    groups = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    newer = Window.partitionBy("tenant_id").orderBy(F.least("_range", F.lit(1)), F.col("_day").desc(), "_range").rowsBetween(
         Window.unboundedPreceding, -1
     )
     groups = groups.withColumn("_before", F.coalesce(F.sum("_n").over(newer), F.lit(0)))
-    within = Window.partitionBy("tenant_id", "_has_day", "_day").orderBy(F.col("feedback_id").desc())
-    ranked = keyed.join(groups, ["tenant_id", "_has_day", "_day"]).withColumn(
+    within = Window.partitionBy(*group).orderBy(F.col("feedback_id").desc())
+    ranked = keyed.join(groups, group).withColumn(
         "rank", (F.col("_before") + F.row_number().over(within)).cast("long")
     )
     return ranked.select("feedback_id", "tenant_id", "customer_id", "actual_churned", "feedback_date", "rank")

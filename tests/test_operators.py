@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from blendwatch.operators import scoring as SC
 from blendwatch.operators import validation as VA
 from blendwatch.plans import reports as RP
 from blendwatch.sources import config as CF
+from blendwatch.sources.feedback import feedback_scan
+from blendwatch.sources.tables import SCHEMAS
 
 
 def test_normalise_name(spark):
@@ -215,8 +218,6 @@ def test_validation_summary_rules(spark):
 
 
 def test_local_and_distributed_fits_agree(spark):
-    import numpy as np
-
     rng = np.random.default_rng(0)
     rows = [("t", f"c{i}", [float(v) for v in rng.random(6)]) for i in range(120)]
     rows += [("u", f"d{i}", [float(v) for v in rng.random(6)]) for i in range(80)]
@@ -231,8 +232,6 @@ def test_local_and_distributed_fits_agree(spark):
 
 def _blocks(n, seed):
     """Rows drawn from two clear patterns over four features."""
-    import numpy as np
-
     rng = np.random.default_rng(seed)
     H = np.array([[1.0, 1.0, 0.0, 0.0], [0.0, 0.0, 1.0, 1.0]])
     X = rng.random((n, 2)) @ H + 0.01 * rng.random((n, 4))
@@ -261,3 +260,69 @@ def test_temporal_alignment_routes_tenants(spark):
     only = VA.validate_alignment_temporal(win.where("tenant_id = 'both'"), matrix, chosen.where("tenant_id = 'both'"),
                                           names, n_runs=2).collect()
     assert [(r.tenant_id, r.method, r.verdict) for r in only] == [("both", "temporal", "PASS")]
+
+
+def test_a_broken_large_tenant_leaves_the_others_complete(spark):
+    """With ``local_cells=0`` every tenant counts as large. One has values that are no
+    finite numbers, and one has values whose squares are not."""
+    pick = np.random.default_rng(5)
+    rows = [(t, f"c{i}", [float(x) for x in pick.random(4)]) for t in ("good", "nan", "huge", "other") for i in range(30)]
+    rows[35] = ("nan", "c5", [float("nan")] * 4)
+    rows[65] = ("huge", "c5", [1e200] * 4)
+    matrix = spark.createDataFrame(rows, "tenant_id string, customer_id string, features array<double>")
+    alone = matrix.where("tenant_id in ('good', 'other')")
+    got, want = (
+        {(r.tenant_id, r.pattern_idx): (r.n_iter, [round(x, 9) for x in r.loadings]) for r in NF.nmf_fit(m, k=2, local_cells=0).collect()}
+        for m in (matrix, alone))
+    assert got == want and len(want) == 4
+
+
+def test_a_fit_that_breaks_midway_leaves_the_others_complete(spark, monkeypatch):
+    pick = np.random.default_rng(6)
+    rows = [(t, f"c{i}", [float(x) for x in pick.random(5)]) for t in ("a", "b") for i in range(40)]
+    matrix = spark.createDataFrame(rows, "tenant_id string, customer_id string, features array<double>")
+    want = {(r.tenant_id, r.pattern_idx): r.error for r in NF.nmf_fit(matrix, k=2, local_cells=0).collect()}
+    advance, seen = NF.AnlsState.advance, []
+
+    def fail_once(state, *sums):
+        seen.append(state)
+        if len(seen) > 2 and state is seen[0]:
+            raise np.linalg.LinAlgError("made up for the test")
+        advance(state, *sums)
+
+    monkeypatch.setattr(NF.AnlsState, "advance", fail_once)
+    got = {(r.tenant_id, r.pattern_idx): r.error for r in NF.nmf_fit(matrix, k=2, local_cells=0).collect()}
+    assert len(got) == 2 and len({t for t, _ in got}) == 1 and got.items() <= want.items()
+
+
+def test_undated_reports_are_ranked_in_ranges(spark):
+    """Most of a tenant's reports have no date, and their ids are unevenly spread."""
+    day = dt.date(2024, 1, 1)
+    rows = [(i * i * (-1 if i % 3 else 1), "t", f"c{i}", i % 2, day + dt.timedelta(i % 5) if i % 4 == 0 else None) for i in range(1, 400)]
+    rows += [(7, "u", "x", None, None), (10**12, "gone", "x", 1, None)]
+    feedback = spark.createDataFrame(rows, "feedback_id long, tenant_id string, customer_id string, actual_churned int, feedback_date date")
+    config = spark.createDataFrame([("t", 1), ("u", 1), ("gone", 0)], "tenant_id string, is_active int")
+    order = sorted((r for r in rows if r[1] == "t"), key=lambda r: (r[4] is None, -(r[4] or day).toordinal(), -r[0]))
+    got = {(r.tenant_id, r.feedback_id): r.rank for r in feedback_scan(feedback, config).collect()}
+    assert got == {("t", r[0]): i for i, r in enumerate(order, start=1)} | {("u", 7): 1}
+
+
+def test_customers_of_a_wholly_new_base_have_the_fallback_thresholds(spark):
+    """Nobody of tenant "new" returned; tenant "first" has no earlier cycle; "both" has one
+    customer who returned, so its drift has no spread."""
+    may, june = dt.date(2024, 5, 1), dt.date(2024, 6, 1)
+    rows = [("new", "a", may), ("new", "b", june), ("first", "c", june), ("both", "d", may), ("both", "d", june), ("both", "e", june)]
+    known = spark.createDataFrame([(*r, 3) for r in rows], "tenant_id string, customer_id string, cycle date, sla_breaches int")
+    snapshots = known.select(*[(F.col(f.name) if f.name in known.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                               for f in SCHEMAS["feature_snapshots"]])
+    models = spark.createDataFrame(
+        [(i, t, dt.datetime(2024, 5, 2), may, 1, 1.0, 5, ["sla_breaches"], [3.0], "active") for i, t in enumerate(("new", "first", "both"))],
+        SCHEMAS["saved_models"])
+    loadings = spark.createDataFrame([(i, 0, "sla_breaches", 1.0) for i in range(3)], SCHEMAS["model_loadings"])
+    labels = spark.createDataFrame([(i, 0, "Service") for i in range(3)], "model_id long, pattern_idx int, label string")
+    got = {(r.tenant_id, r.customer_id): r for r in SC.cycle_drift_table(snapshots, models, loadings, labels, june).collect()}
+    assert {k: (r.threshold_high, r.threshold_medium, r.is_cold_start, r.pattern_moved_toward) for k, r in got.items()} == {
+        ("new", "b"): (1.0, 0.5, True, "N/A (new customer)"), ("first", "c"): (None, None, True, "N/A"),
+        ("both", "d"): (1.0, 0.5, False, "Service"), ("both", "e"): (1.0, 0.5, True, "N/A (new customer)"),
+    }
+    assert {r.risk_level for r in got.values()} == {"LOW"}
