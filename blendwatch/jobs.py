@@ -541,14 +541,20 @@ def _stream_dir(spark, base, name):
     return f"{results_dir(spark, base)}/streams/{name}"
 
 
+def _models_reader(spark, base):
+    """Reads the models as they are when a micro-batch asks for them."""
+    def read_models():
+        t = _t(spark, base)
+        return t.saved_models, t.model_loadings
+    return read_models
+
+
 def stream_dedup_updates(spark, base) -> DataFrame:
     return ST.dedup_updates(ST.read_updates(spark, base), _stream_dir(spark, base, "dedup_updates"))
 
 
 def score_stream(spark, base) -> DataFrame:
-    t = _t(spark, base)
-    return ST.score_updates(ST.read_updates(spark, base), t.saved_models, t.model_loadings,
-                            _stream_dir(spark, base, "score_updates"))
+    return ST.score_updates(ST.read_updates(spark, base), _models_reader(spark, base), _stream_dir(spark, base, "score_updates"))
 
 
 def stream_latest_features(spark, base) -> DataFrame:
@@ -563,8 +569,4 @@ def stream_drift_alerts(spark, base) -> DataFrame:
 
 
 def stream_model_health(spark, base) -> DataFrame:
-    def read_models():
-        t = _t(spark, base)
-        return t.saved_models, t.model_loadings
-
-    return HE.model_health(ST.read_updates(spark, base), read_models, _stream_dir(spark, base, "model_health"))
+    return HE.model_health(ST.read_updates(spark, base), _models_reader(spark, base), _stream_dir(spark, base, "model_health"))

@@ -3,8 +3,9 @@
 Scoring solves, for every customer row, the non-negative weights w that best
 rebuild its scaled feature vector x from the model's patterns H
 (min ||x - wH||, w >= 0) and normalises w into a *blend*. The solve runs in
-``mapInPandas`` over Arrow batches: each row brings its model's patterns, and
-rows of one model in a batch share one Gram matrix.
+``mapInPandas`` over Arrow batches: rows bring their own values, the patterns of
+all models are sent to each executor once, and rows of one model in a batch share
+one Gram matrix.
 
 Drift compares a customer's blend with its blend in the tenant's previous
 cycle (same model, so patterns line up by index). The previous blend is found
@@ -18,6 +19,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,10 @@ MEDIUM_STD_MULTIPLIER = 0.5
 FALLBACK_HIGH = 1.0
 FALLBACK_MEDIUM = 0.5
 
+# Patterns of up to so many models are sent to the executors at once (about 10 MB at 8
+# patterns of 17 features). With more models, each row brings the patterns it needs.
+MODELS_SENT = 10_000
+
 NMF_DRIFT = "NMF_DRIFT"
 COLD_START = "COLD_START_BASELINE"
 
@@ -60,9 +66,25 @@ def _blend_of(W: np.ndarray, zero_mode: str) -> np.ndarray:
     return blend
 
 
-def score_vectors(df: DataFrame, keep: list[str], zero_mode: str = "zero",
-                  with_projection: bool = False) -> DataFrame:
-    """Run the NNLS solve over ``df`` (columns ``keep`` + model_id + x + patterns).
+def sent_patterns(matrices: DataFrame, limit: int = MODELS_SENT) -> Broadcast | None:
+    """Each model's pattern rows end to end by ``model_id``, or None if there are over
+    ``limit`` models."""
+    rows = matrices.select("model_id", F.flatten("H")).take(limit + 1)
+    if len(rows) > limit:
+        return None
+    return matrices.sparkSession.sparkContext.broadcast({model: np.array(h) for model, h in rows})
+
+
+def score_rows(rows: DataFrame, matrices: DataFrame, keep: list[str], keys=("tenant_id",), zero_mode: str = "zero",
+               with_projection: bool = False) -> DataFrame:
+    """Score feature rows with the model that ``matrices`` has for their ``keys``."""
+    return score_vectors(model_inputs(rows, matrices, keys), keep, zero_mode, with_projection, sent_patterns(matrices))
+
+
+def score_vectors(df: DataFrame, keep: list[str], zero_mode: str = "zero", with_projection: bool = False,
+                  sent: Broadcast | None = None) -> DataFrame:
+    """Run the NNLS solve over ``df`` (columns ``keep`` + model_id + x, and patterns unless
+    they were ``sent``).
 
     Adds weights, blend (arrays over patterns), residual and x_sq (the
     row's sum of squares); with
@@ -79,7 +101,7 @@ def score_vectors(df: DataFrame, keep: list[str], zero_mode: str = "zero",
     if with_projection:
         fields.append(T.StructField("proj_sq", T.DoubleType()))
     schema = T.StructType(fields)
-    cols = keep + ["model_id", "x", "patterns"]
+    cols = keep + ["model_id", "x"] + ([] if sent else ["patterns"])
 
     def solve(batches):
         for pdf in batches:
@@ -88,7 +110,8 @@ def score_vectors(df: DataFrame, keep: list[str], zero_mode: str = "zero",
             parts = []
             for mid, g in pdf.groupby("model_id", sort=False):
                 X = np.vstack([np.asarray(v, dtype=float) for v in g["x"].values])
-                H = np.asarray(g["patterns"].iloc[0], dtype=float).reshape(-1, X.shape[1])
+                H = sent.value[mid] if sent else np.asarray(g["patterns"].iloc[0], dtype=float)
+                H = H.reshape(-1, X.shape[1])
                 W = nnls_rows(X, H)
                 R = X - W @ H
                 out = g[keep].copy()
@@ -125,8 +148,8 @@ def scored_cycles(snapshots: DataFrame, saved_models: DataFrame, model_loadings:
     rows = snapshots if cycles is None else snapshots.where(F.col("cycle").isin(*cycles))
     rows = deduplicate_snapshots(rows)
     models = active_models(saved_models) if models is None else models
-    inputs = model_inputs(rows, model_matrices(models, model_loadings))
-    return score_vectors(inputs, ["tenant_id", "customer_id", "cycle"], zero_mode, with_projection)
+    return score_rows(rows, model_matrices(models, model_loadings), ["tenant_id", "customer_id", "cycle"],
+                      zero_mode=zero_mode, with_projection=with_projection)
 
 
 def explode_scores(packed: DataFrame, keys=("tenant_id", "customer_id")) -> DataFrame:

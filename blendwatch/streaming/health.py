@@ -23,8 +23,7 @@ def model_health(stream: DataFrame, read_models: Callable[[], tuple[DataFrame, D
     update is stored with the model that measured it, and those that an earlier model
     measured are measured again for the result, so it never mixes models."""
     def measured(updates: DataFrame, models: DataFrame, loadings: DataFrame, keep: list[str]) -> DataFrame:
-        inputs = SC.model_inputs(updates, model_matrices(models, loadings))
-        return SC.score_vectors(inputs, keep, with_projection=True).select(*keep, "model_id", "proj_sq")
+        return SC.score_rows(updates, model_matrices(models, loadings), keep, with_projection=True).select(*keep, "model_id", "proj_sq")
 
     def errors(new: DataFrame, _batch_id: int) -> DataFrame:
         models, loadings = read_models()

@@ -8,7 +8,8 @@ no state grows in memory. A batch that is repeated after a stop replaces what it
 had stored, so a restart neither loses nor repeats rows.
 
 * ``dedup_updates``: one row per update with its delivery delay.
-* ``score_updates``: score each update with the tenant's active model into blends.
+* ``score_updates``, ``keep_scoring``: score each update with the tenant's active
+  model into blends, until the waiting ones are done or for good.
 * ``latest_features``: the newest update per customer.
 * ``drift_alerts``: updates whose blend drifted past the tenant's high
   threshold from the customer's blend in the latest cycle.
@@ -20,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from blendwatch.operators import scoring as SC
 from blendwatch.operators.features import resolve_cycle
@@ -60,10 +62,12 @@ def _unseen(batch: DataFrame, batch_id: int, ids: str) -> DataFrame:
     return new.join(seen, F.col("update_id").eqNullSafe(F.col("seen_id")), "left_anti")
 
 
-def process_updates(stream: DataFrame, folder: str, result: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Run ``result(new updates, batch id)`` on every micro-batch that is waiting and
-    return all stored results, with the ``batch`` each came from."""
-    spark = stream.sparkSession
+def start_updates(stream: DataFrame, folder: str, result: Callable[[DataFrame, int], DataFrame],
+                  every: str | None = None) -> StreamingQuery:
+    """Store ``result(new updates, batch id)`` of every micro-batch in ``folder``.
+
+    With ``every`` (such as "1 minute") the stream looks for updates that often until it
+    is stopped; without, it ends once the updates that are waiting are done."""
     ids, results = f"{folder}/update_ids", f"{folder}/results"
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +78,14 @@ def process_updates(stream: DataFrame, folder: str, result: Callable[[DataFrame,
         new.unpersist()
 
     query = stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/progress")
-    query.trigger(availableNow=True).start().awaitTermination()
+    return query.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
+
+
+def process_updates(stream: DataFrame, folder: str, result: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Run ``start_updates`` on the updates that are waiting and return all stored results,
+    with the ``batch`` each came from."""
+    spark, results = stream.sparkSession, f"{folder}/results"
+    start_updates(stream, folder, result).awaitTermination()
     if exists(spark, results):
         return spark.read.parquet(results)
     return result(spark.createDataFrame([], stream.schema), 0).withColumn("batch", F.lit(0))
@@ -93,23 +104,35 @@ def dedup_updates(stream: DataFrame, folder: str) -> DataFrame:
 
 
 def _scored_updates(updates: DataFrame, matrices: DataFrame, zero_mode: str) -> DataFrame:
-    inputs = SC.model_inputs(updates, matrices)
-    return SC.score_vectors(inputs, ["update_id", "tenant_id", "customer_id", "event_time"], zero_mode)
+    return SC.score_rows(updates, matrices, ["update_id", "tenant_id", "customer_id", "event_time"], zero_mode=zero_mode)
 
 
-def score_updates(stream: DataFrame, saved_models: DataFrame, model_loadings: DataFrame, folder: str) -> DataFrame:
-    """Blends of every distinct update under its tenant's active model; a zero
-    solution gives 1/k for every pattern, so each update's blends sum to 1."""
-    matrices = cut_lineage(model_matrices(active_models(saved_models), model_loadings))
+BLEND_COLUMNS = ["update_id", "pattern_idx", "tenant_id", "customer_id", "event_time", "model_id", "blend"]
+ReadModels = Callable[[], tuple[DataFrame, DataFrame]]
 
+
+def _blends(read_models: ReadModels) -> Callable[[DataFrame, int], DataFrame]:
     def blends(new: DataFrame, _batch_id: int) -> DataFrame:
-        return _scored_updates(new, matrices, "uniform").select(
-            "update_id", "tenant_id", "customer_id", "event_time", "model_id",
-            F.posexplode("blend").alias("pattern_idx", "blend"),
-        ).withColumn("pattern_idx", F.col("pattern_idx").cast("int"))
+        saved_models, model_loadings = read_models()
+        scored = _scored_updates(new, model_matrices(active_models(saved_models), model_loadings), "uniform")
+        return scored.select("*", F.posexplode("blend").alias("idx", "share")).drop("blend").select(
+            "*", F.col("idx").cast("int").alias("pattern_idx"), F.col("share").alias("blend")).select(*BLEND_COLUMNS)
+    return blends
+
+
+def score_updates(stream: DataFrame, read_models: ReadModels, folder: str) -> DataFrame:
+    """Blends of every distinct update under its tenant's active model; a zero
+    solution gives 1/k for every pattern, so each update's blends sum to 1.
+
+    ``read_models`` returns the saved models and their loadings. It is called for every
+    micro-batch, so a model retrained in the meantime scores the updates from then on."""
+    return process_updates(stream, folder, _blends(read_models)).select(*BLEND_COLUMNS)
+
 
-    out = process_updates(stream, folder, blends)
-    return out.select("update_id", "pattern_idx", "tenant_id", "customer_id", "event_time", "model_id", "blend")
+def keep_scoring(stream: DataFrame, read_models: ReadModels, folder: str, every: str = "1 minute") -> StreamingQuery:
+    """``score_updates`` as a stream that runs until it is stopped. Its blends are the
+    Parquet files in ``folder/results``; a later start goes on where it stopped."""
+    return start_updates(stream, folder, _blends(read_models), every)
 
 
 def _newest(changes: DataFrame) -> DataFrame:

@@ -26,9 +26,9 @@ def small(data_root):
 def test_stream_scores_equal_batch_and_restart_is_exact(spark, small, scratch_dir):
     t = Tables(spark, small)
     folder = f"{scratch_dir}/score"
-    first = ST.score_updates(ST.read_updates(spark, small), t.saved_models, t.model_loadings, folder)
+    first = ST.score_updates(ST.read_updates(spark, small), lambda: (t.saved_models, t.model_loadings), folder)
     got = {(r.update_id, r.pattern_idx): r.blend for r in first.collect()}
-    again = ST.score_updates(ST.read_updates(spark, small), t.saved_models, t.model_loadings, folder).collect()
+    again = ST.score_updates(ST.read_updates(spark, small), lambda: (t.saved_models, t.model_loadings), folder).collect()
     assert len(again) == len(got)
 
     models = MD.active_models(t.saved_models)

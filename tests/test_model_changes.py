@@ -14,6 +14,7 @@ from blendwatch.plans.schedule import register, run_scheduled_cycle
 from blendwatch.sinks.files import read_table
 from blendwatch.sources.tables import SCHEMAS, Tables
 from blendwatch.streaming.health import model_health
+from blendwatch.streaming.updates import keep_scoring
 
 MARCH, APRIL, MAY = (dt.date(2024, m, 1) for m in (3, 4, 5))
 
@@ -112,3 +113,33 @@ def test_daily_fit_uses_the_model_now_active(spark, scratch_dir):
     for r in got.values():
         assert r.rms_error == pytest.approx(0.745356, abs=1e-6) and r.baseline_rms == pytest.approx(0.5)
         assert r.error_increase_pct == pytest.approx(49.0712, abs=1e-3) and r.retrain_suggested
+
+
+def test_a_running_stream_takes_up_a_retrained_model(spark, scratch_dir):
+    features = ["a", "b"]
+    first = models(spark, [(1, "t", APRIL, "active", [[1, 0], [0, 1]])], features)
+    second = models(spark, [(1, "t", APRIL, "retired", [[1, 0], [0, 1]]), (2, "t", MAY, "active", [[1, 1]])], features)
+    now = [first]
+
+    def arrive(*ids):
+        updates = [(i, "t", "x", dt.datetime(2024, 5, 3), dt.datetime(2024, 5, 9), json.dumps({"a": 3, "b": 1})) for i in ids]
+        table(spark, "feature_updates", updates, "update_id long, tenant_id string, customer_id string, event_time timestamp_ntz, "
+              "arrived_at timestamp_ntz, custom_features string").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+
+    def run(*steps):
+        stream = spark.readStream.schema(SCHEMAS["feature_updates"]).parquet(f"{scratch_dir}/in")
+        query = keep_scoring(stream, lambda: now[0], f"{scratch_dir}/out", every="1 second")
+        try:
+            for step in steps:
+                step()
+                query.processAllAvailable()
+            assert query.isActive
+        finally:
+            query.stop()
+        rows = spark.read.parquet(f"{scratch_dir}/out/results").collect()
+        return sorted((r.update_id, r.model_id, r.pattern_idx, round(r.blend, 9)) for r in rows)
+
+    arrive(1)
+    want = [(1, 1, 0, 0.75), (1, 1, 1, 0.25), (2, 2, 0, 1.0), (3, 2, 0, 1.0)]
+    assert run(lambda: None, lambda: now.__setitem__(0, second), lambda: arrive(1, 2, 3)) == want
+    assert run(lambda: arrive(3, 4)) == [*want, (4, 2, 0, 1.0)]

@@ -326,3 +326,16 @@ def test_customers_of_a_wholly_new_base_have_the_fallback_thresholds(spark):
         ("both", "d"): (1.0, 0.5, False, "Service"), ("both", "e"): (1.0, 0.5, True, "N/A (new customer)"),
     }
     assert {r.risk_level for r in got.values()} == {"LOW"}
+
+
+def test_scores_do_not_depend_on_how_patterns_are_sent(spark):
+    pick = np.random.default_rng(2)
+    rows = spark.createDataFrame([(i, i % 3, [float(x) for x in pick.random(4)]) for i in range(50)], "id long, model_id long, x array<double>")
+    shapes = {0: 1, 1: 2, 2: 4}
+    matrices = spark.createDataFrame([(m, [[float(x) for x in pick.random(4)] for _ in range(k)]) for m, k in shapes.items()],
+                                     "model_id long, H array<array<double>>")
+    carried = rows.join(matrices.select("model_id", F.flatten("H").alias("patterns")), "model_id")
+    assert SC.sent_patterns(matrices, limit=2) is None
+    got, want = (sorted((r.id, r.weights, r.residual) for r in SC.score_vectors(df, ["id"], sent=sent).collect())
+                 for df, sent in ((rows, SC.sent_patterns(matrices)), (carried, None)))
+    assert got == want and len(got) == 50
