@@ -2,9 +2,10 @@
 searched with block-max pruning by every passage of the corpus.
 
 Items are cut into a question and an answer (their last sentence). Passages whose best
-possible score, summed from the highest score of each term, stays below the threshold
-are dropped first; then blocks of items by the highest scores within the block; only
-what is left is scored. Retrieved pairs are verified on the words themselves.
+possible score, summed from the highest score of each term, stays below the threshold are
+dropped first; then blocks of items, by the highest scores within the block; only the
+postings in what is left are read. All passages of a batch take each step together.
+Retrieved pairs are verified on the words themselves.
 """
 
 from __future__ import annotations
@@ -22,36 +23,54 @@ from blendwatch.llm.text import PUNCTUATION, find_words, sequence_hashes, slabs,
 from blendwatch.session import ship_package
 
 K1, B = 1.2, 0.75
-#: Items are indexed and sent to the tasks in shards of at most so many.
-SHARD = 5_000
+#: Items are sent to the tasks in shards of about so many, and indexed in parts.
+SHARD, PART = 50_000, 5_000
 BLOCK = 16
+#: Scores that are added up at once: so many pairs of a passage and an item.
+CELLS = 2_000_000
 #: Words shared in a row count as overlap; shorter runs may be chance.
 RUN = 3
 
 
+class Postings(NamedTuple):
+    """For term t, the items (or blocks of items) ``of[starts[t]:starts[t + 1]]`` and the
+    score that the term gives in each."""
+
+    starts: np.ndarray
+    of: np.ndarray
+    scores: np.ndarray
+
+    def sums(self, rows: np.ndarray, terms: np.ndarray, shape: tuple[int, int], alive: np.ndarray | None = None) -> np.ndarray:
+        """Scores of each row in each item, where ``terms[i]`` stands in row ``rows[i]``;
+        postings in blocks that are not ``alive`` for the row are left out."""
+        sizes = self.starts[terms + 1] - self.starts[terms]
+        at = np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        rows, of = np.repeat(rows, sizes), self.of[at]
+        if alive is not None:
+            left = alive[rows, of // BLOCK]
+            rows, of, at = rows[left], of[left], at[left]
+        return np.bincount(rows * shape[1] + of, self.scores[at], shape[0] * shape[1]).reshape(shape)
+
+
 class ItemIndex(NamedTuple):
-    """Postings of the items' terms. ``weights`` are BM25 scores as a share of what the
-    item scores against itself; ``question`` and ``answer`` are the word sequences of
-    each item."""
+    """An inverted index of items. Scores are BM25 as a share of what the item scores
+    against itself; ``question`` and ``answer`` are the word sequences of each item."""
 
     ids: list[int]
     terms: np.ndarray
-    starts: np.ndarray
-    items: np.ndarray
-    weights: np.ndarray
     highest: np.ndarray
-    block_highest: np.ndarray
+    blocks: Postings
+    items: Postings
     question: list[np.ndarray]
     answer: list[np.ndarray]
 
 
 class Benchmark(NamedTuple):
     """What scores need to know of all items together: how many there are, and the mean
-    and highest number of words."""
+    number of words."""
 
     items: int
     mean_words: float
-    longest: int
 
 
 def answer_start(text: str) -> int:
@@ -92,8 +111,9 @@ def index_items(items: list[tuple[int, str]], benchmark: Benchmark, documents: d
     length = np.diff(words.splits)
     weight = rare * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length[item] / max(benchmark.mean_words, 1)))
     weight /= np.maximum(np.bincount(item, weight, len(items)), 1e-9)[item]
-    block_highest = np.zeros((len(terms), -(-len(items) // BLOCK)), np.float32)
-    np.maximum.at(block_highest, (np.repeat(np.arange(len(terms)), among), item // BLOCK), weight)
+    # Postings stand by term and item, so those of a term and block are neighbours.
+    keys, first = np.unique(np.repeat(np.arange(len(terms)), among) * len(items) + item // BLOCK, return_index=True)
+    by_block = Postings(np.searchsorted(keys, np.arange(len(terms) + 1) * len(items)), keys % len(items), np.maximum.reduceat(weight, first))
     question, answer = [], []
     for i, (_, text) in enumerate(items):
         a, b = words.splits[i], words.splits[i + 1]
@@ -101,35 +121,29 @@ def index_items(items: list[tuple[int, str]], benchmark: Benchmark, documents: d
         runs = sequence_hashes(hashes[a:b], min(RUN, b - a)) if b > a else hashes[:0]
         question.append(np.unique(runs[:max(cut - a, 0)]))
         answer.append(np.unique(runs[cut - a:]))
-    return ItemIndex([i for i, _ in items], terms, np.r_[starts, len(term)], item, weight.astype(np.float32),
-                     block_highest.max(axis=1, initial=0), block_highest, question, answer)
-
-
-def retrieve(hashes: np.ndarray, passages: np.ndarray, index: ItemIndex, threshold: float) -> list[tuple[int, int, float]]:
-    """All (passage, item, score) with a score of at least ``threshold``; ``passages[i]``
-    is the passage of word i, in order."""
-    place = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
-    known = index.terms[place] == hashes
-    place, passages = place[known], passages[known]
-    if not len(place):
-        return []
+    return ItemIndex([i for i, _ in items], terms, np.maximum.reduceat(weight, starts), by_block,
+                     Postings(np.r_[starts, len(term)], item, weight), question, answer)
+
+
+def retrieve(terms: np.ndarray, passages: np.ndarray, index: ItemIndex, threshold: float) -> list[tuple[int, int, float]]:
+    """All (passage, item, score) with a score of at least ``threshold``. ``terms`` are
+    numbers of indexed terms, ``passages`` the passage that each stands in."""
     # A term counts once for each passage.
-    pairs = np.unique(passages * len(index.terms) + place)
-    passages, place = np.divmod(pairs, len(index.terms))
-    most = np.bincount(passages, index.highest[place])
-    able = most[passages] >= threshold
-    passages, place = passages[able], place[able]
+    passages, terms = np.divmod(np.unique(passages * len(index.terms) + terms), len(index.terms))
+    able = np.bincount(passages, index.highest[terms])[passages] >= threshold
+    passages, terms = passages[able], terms[able]
+    numbers, rows = np.unique(passages, return_inverse=True)
+    n, n_blocks = len(index.ids), -(-len(index.ids) // BLOCK)
     found = []
-    edges = np.flatnonzero(np.r_[True, passages[1:] != passages[:-1], True]) if len(passages) else []
-    for a, b in zip(edges[:-1], edges[1:]):
-        terms = place[a:b]
-        blocks = index.block_highest[terms].sum(axis=0) >= threshold
-        if not blocks.any():
-            continue
-        rows = np.concatenate([np.arange(index.starts[t], index.starts[t + 1]) for t in terms])
-        rows = rows[blocks[index.items[rows] // BLOCK]]
-        scores = np.bincount(index.items[rows], index.weights[rows])
-        found += [(int(passages[a]), int(i), float(scores[i])) for i in np.flatnonzero(scores >= threshold)]
+    for start in range(0, len(numbers), max(1, CELLS // n)):
+        upto = min(len(numbers), start + max(1, CELLS // n))
+        a, b = np.searchsorted(rows, [start, upto])
+        alive = index.blocks.sums(rows[a:b] - start, terms[a:b], (upto - start, n_blocks)) >= threshold - 1e-9
+        left = alive.any(axis=1)
+        own = left[rows[a:b] - start]
+        chosen = np.flatnonzero(left)
+        scores = index.items.sums((np.cumsum(left) - 1)[rows[a:b][own] - start], terms[a:b][own], (len(chosen), n), alive[chosen])
+        found += [(int(numbers[start + chosen[p]]), int(i), float(scores[p, i])) for p, i in zip(*np.nonzero(scores >= threshold))]
     return found
 
 
@@ -137,15 +151,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
     """Documents that hold benchmark items.
 
     Every ``passage`` words of every text, with half of them shared with the next
-    passage, are a query. Passages grow to twice the longest item, so that one always
-    holds the whole of an item. A retrieved item counts as leaked if the text has at
+    passage, are a query. Items of over half a passage are searched by passages of twice,
+    four times, ... the length, so that one always holds the whole of an item and no item
+    changes how others are found. A retrieved item counts as leaked if the text has at
     least ``overlap`` of the three-word runs of its question and of its answer; an item
     of one sentence is all answer. Returns a row for each document and item: ``doc_id``,
     ``item_id``, ``score`` (the best passage's share of the item's own score), ``question``
     and ``answer`` (the shares found). Null and empty texts and items are never found;
     equal rows are found alike. Items are searched in shards of a fixed size, so what
-    is sent to the tasks stays bounded however many there are; scores rest on all items
-    and do not depend on the shards.
+    is sent to the tasks stays bounded however many there are; each shard reads the texts
+    once. Scores rest on all items and do not depend on the shards.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -153,45 +168,53 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
     shards = max(1, -(-numbered.count() // SHARD))
     numbered = numbered.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
     listed = stored(item_terms(numbered))
-    benchmark = Benchmark(*listed.agg(F.count("*"), F.coalesce(F.avg("n_words"), F.lit(0.0)), F.coalesce(F.max("n_words"), F.lit(0))).first())
+    benchmark = Benchmark(*listed.agg(F.count("*"), F.coalesce(F.avg("n_words"), F.lit(0.0))).first())
     each = listed.select("shard", F.explode("terms").alias("term"))
     holders = stored(each.distinct().join(each.groupBy("term").agg(F.count("*").alias("holders")), "term"))
     schema = "doc_id long, item_id long, score double, question double, answer double"
 
     def search(shard: int) -> DataFrame:
-        chosen = numbered.where(F.col("shard") == shard).orderBy("item_id", "text")
+        chosen = [(r["item_id"], r["text"]) for r in numbered.where(F.col("shard") == shard).orderBy("item_id", "text").collect()]
         documents = {r["term"]: r["holders"] for r in holders.where(F.col("shard") == shard).collect()}
-        index = spark.sparkContext.broadcast(index_items([(r["item_id"], r["text"]) for r in chosen.collect()], benchmark, documents))
+        sizes = np.diff(find_words(texts_of(pa.array([x for _, x in chosen], pa.string())), PUNCTUATION).splits)
+        by_step: dict[int, list[tuple[int, str]]] = {}
+        for item, n in zip(chosen, sizes.tolist()):
+            step = passage // 2
+            while step < n:
+                step *= 2
+            if n:
+                by_step.setdefault(step, []).append(item)
+        indexes = spark.sparkContext.broadcast([
+            (step, index_items(x[at:at + PART], benchmark, documents)) for step, x in by_step.items() for at in range(0, len(x), PART)])
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = index.value
             for batch in slabs(batches, "text"):
-                if not len(items.terms):
-                    continue
                 texts = texts_of(batch.column("text"))
                 words = find_words(texts, PUNCTUATION)
                 hashes = word_hashes(texts, words, fold=True)
                 size = np.diff(words.splits)
                 owner = np.repeat(np.arange(len(size)), size)
-                step = max(passage // 2, benchmark.longest)
-                halves = size // step + 2
-                first = np.cumsum(halves) - halves
-                half = first[owner] + (np.arange(len(owner)) - words.splits[owner]) // step + 1
-                # A passage is two halves: each word belongs to the one that begins with its half and to the one before.
-                at = np.concatenate([half - 1, half])
-                order = np.argsort(at, kind="stable")
-                hits = retrieve(np.concatenate([hashes, hashes])[order], at[order], items, threshold)
-                best: dict[tuple[int, int], float] = {}
-                for place, item, score in hits:
-                    key = (int(np.searchsorted(first, place, side="right")) - 1, item)
-                    best[key] = max(best.get(key, 0), score)
                 rows = []
-                for (row, item), score in best.items():
-                    own = hashes[words.splits[row]:words.splits[row + 1]]
-                    runs = sequence_hashes(own, min(RUN, len(own)))
-                    shares = [float(np.isin(x, runs).mean()) if len(x) else 1.0 for x in (items.question[item], items.answer[item])]
-                    if min(shares) >= overlap:
-                        rows.append((batch.column("doc_id")[row].as_py(), items.ids[item], min(score, 1.0), *shares))
+                for step, items in indexes.value:
+                    term = np.minimum(np.searchsorted(items.terms, hashes), len(items.terms) - 1)
+                    known = np.flatnonzero(items.terms[term] == hashes)
+                    if not len(known):
+                        continue
+                    halves = size // step + 2
+                    first = np.cumsum(halves) - halves
+                    half = first[owner[known]] + (known - words.splits[owner[known]]) // step + 1
+                    # A passage is two halves: each word belongs to the one that begins with its half and to the one before.
+                    hits = retrieve(np.tile(term[known], 2), np.concatenate([half - 1, half]), items, threshold)
+                    best: dict[tuple[int, int], float] = {}
+                    for place, item, score in hits:
+                        key = (int(np.searchsorted(first, place, side="right")) - 1, item)
+                        best[key] = max(best.get(key, 0), score)
+                    for (row, item), score in best.items():
+                        own = hashes[words.splits[row]:words.splits[row + 1]]
+                        runs = sequence_hashes(own, min(RUN, len(own)))
+                        shares = [float(np.isin(x, runs).mean()) if len(x) else 1.0 for x in (items.question[item], items.answer[item])]
+                        if min(shares) >= overlap:
+                            rows.append((batch.column("doc_id")[row].as_py(), items.ids[item], min(score, 1.0), *shares))
                 columns = list(zip(*rows)) or [[]] * 5
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], names=["doc_id", "item_id", "score", "question", "answer"])
