@@ -10,26 +10,62 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from blendwatch.llm.text import slabs
+from blendwatch.llm.text import slabs, texts_of
 from blendwatch.session import ship_package
 
-#: Different pieces whose ids a worker remembers; then the older half is forgotten.
-REMEMBERED = 500_000
+#: Bytes of pieces that a worker remembers with their ids. Longer pieces than LONG are
+#: never remembered: they hardly come again.
+REMEMBERED, LONG = 8_000_000, 40
 #: New pieces are encoded in rows of so many, which saves most of the cost of a call.
 ROW = 256
-#: Texts or rows in one call of the library.
+#: Texts or rows in one call of the library, which keeps over 100 bytes per token.
 FEW = 64
 _WHITE = r"[\s\pZ\x{85}\x0B\x1C-\x1F]"
-_PLAIN = re.compile(r" \S+").fullmatch
+#: UTF-8 bytes that can be the last or first of such a character; few others are.
+_SPACES = [chr(i).encode() for i in range(0x3001) if chr(i).isspace()]
+_MAY_END, _MAY_BEGIN = (np.isin(np.arange(256), [x[i] for x in _SPACES]) for i in (-1, 0))
+
+
+class Encoded(NamedTuple):
+    """Token ids of many pieces in a row; those of piece i are ``ids[ends[i]:ends[i + 1]]``."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+
+    def take(self, which: np.ndarray) -> Encoded:
+        """The pieces ``which``, in that order."""
+        sizes = np.diff(self.ends)[which]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return Encoded(self.ids[np.repeat(self.ends[which] - ends[:-1], sizes) + np.arange(ends[-1])], ends)
+
+
+def in_a_row(parts: list[Encoded]) -> Encoded:
+    """All pieces of all parts."""
+    sizes = np.concatenate([np.diff(x.ends) for x in parts])
+    return Encoded(np.concatenate([x.ids for x in parts]), np.concatenate([[0], np.cumsum(sizes)]))
+
+
+NOTHING = Encoded(np.zeros(0, "<u4"), np.zeros(1, np.int64))
+
+
+def within_white_space(column: pa.Array) -> np.ndarray:
+    """Which texts have a space with white space on both sides."""
+    data, offsets = texts_of(column)
+    at = np.flatnonzero(data[1:-1] == 32) + 1
+    at = at[_MAY_END[data[at - 1]] & _MAY_BEGIN[data[at + 1]]]
+    some = np.unique(np.searchsorted(offsets, at, side="right") - 1)
+    out = np.zeros(len(column), bool)
+    out[some] = pc.match_substring_regex(column.take(pa.array(some)), f"{_WHITE} {_WHITE}").to_numpy(zero_copy_only=False)
+    return out
 
 
 class Encoder:
@@ -47,93 +83,85 @@ class Encoder:
         self.tokenizer.no_padding()
         known = json.loads(text)
         step = known.get("pre_tokenizer") or {}
-        self.special = [x["content"] for x in known.get("added_tokens", [])]
+        special = [x["content"] for x in known.get("added_tokens", [])]
         self.cuts = (
             step.get("type") == "ByteLevel" and step.get("use_regex", True) and not step.get("add_prefix_space")
-            and not known.get("normalizer") and not any(" " in x for x in self.special)
+            and not known.get("normalizer") and not any(" " in x for x in special)
             and not any(x["lstrip"] or x["rstrip"] or x["single_word"] for x in known.get("added_tokens", []))
         )
-        self.seen: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        #: Pieces that cannot share a row: empty, with white space first or with a special token.
+        self.apart = "|".join(["^$", f"^{_WHITE}", *map(re.escape, special)])
+        self.pieces, self.encoded = pa.array([], pa.string()), NOTHING
         self.size = np.ones(self.tokenizer.get_vocab_size(), np.int64)
         if self.cuts:  # each character of a byte-level token stands for a byte
             for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
                 self.size[i] = len(token)
 
-    def whole(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        return [array("I", x).tobytes() for x in self._ids(texts)]
-
-    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
-        """Encode a few texts at a time: the library keeps over 100 bytes per token."""
-        for at in range(0, len(texts), FEW):
-            for found in self.tokenizer.encode_batch_fast(texts[at:at + FEW], add_special_tokens=False):
-                yield found.ids
-
-    def rows(self, pieces: list[str]) -> list[bytes]:
-        """As ``whole``, for pieces that begin with their only white space: they are
-        encoded in rows and told apart by the bytes that each token stands for."""
+    def whole(self, texts: list[str]) -> Encoded:
+        """Each text as the library encodes it alone."""
         out = []
-        rows = ["".join(pieces[i:i + ROW]) for i in range(0, len(pieces), ROW)]
-        for i, row in enumerate(self._ids(rows)):
-            ids = np.array(row, "<u4")
-            ends = np.cumsum([len(x.encode()) for x in pieces[i * ROW:(i + 1) * ROW]])
-            cuts = 4 * (np.searchsorted(np.cumsum(self.size[ids]), ends) + 1)
-            raw, at = ids.tobytes(), 0
-            for cut in cuts.tolist():
-                out.append(raw[at:cut])
-                at = cut
-        return out
-
-    def pieces(self, pieces: list[str]) -> list[bytes]:
-        """As ``whole``, remembering pieces that come again."""
-        if len(self.seen) > REMEMBERED // 2:
-            self.older, self.seen = self.seen, {}
-        seen, older = self.seen, self.older
-        new = []
-        for x in pieces:
-            if x not in seen:
-                if x in older:
-                    seen[x] = older[x]
-                else:
-                    new.append(x)
-        plain, other = [], []
-        for x in new:
-            (plain if _PLAIN(x) and not any(y in x for y in self.special) else other).append(x)
-        seen.update(zip(plain, self.rows(plain)))
-        seen.update(zip(other, self.whole(other)))
-        return [seen[x] for x in pieces]
+        for at in range(0, len(texts), FEW):
+            out += [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts[at:at + FEW], add_special_tokens=False)]
+        return Encoded(np.concatenate([NOTHING.ids, *out]), np.cumsum([0, *map(len, out)]))
+
+    def rows(self, pieces: pa.Array) -> Encoded:
+        """Each piece as it is encoded after a space. Pieces are encoded in rows and told
+        apart by the bytes that each token stands for."""
+        edges = [*range(0, len(pieces), ROW), len(pieces)]
+        rows = pc.binary_join(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pieces), " ")
+        ids = self.whole([f" {x}" for x in rows.to_pylist()]).ids
+        ends = np.cumsum(pc.binary_length(pieces).to_numpy(), dtype=np.int64) + np.arange(1, len(pieces) + 1)
+        return Encoded(ids, np.concatenate([[0], np.searchsorted(np.cumsum(self.size[ids]), ends) + 1]))
+
+    def after_spaces(self, pieces: pa.Array) -> Encoded:
+        """Different pieces as they are encoded after a space; short ones are remembered."""
+        place = pc.index_in(pieces, value_set=self.pieces)
+        is_new = place.is_null().to_numpy(zero_copy_only=False)
+        new = pieces.filter(pa.array(is_new))
+        apart = pc.match_substring_regex(new, self.apart).to_numpy(zero_copy_only=False)
+        fresh = in_a_row([self.rows(new.filter(pa.array(~apart))), self.whole([f" {x}" for x in new.filter(pa.array(apart)).to_pylist()])])
+        fresh = fresh.take(np.argsort(np.argsort(apart, kind="stable"), kind="stable"))
+        which = pc.fill_null(place, 0).to_numpy().astype(np.int64)
+        which[is_new] = len(self.pieces) + np.arange(len(new))
+        found = in_a_row([self.encoded, fresh]).take(which)
+        short = pc.binary_length(pieces).to_numpy() <= LONG
+        if self.pieces.nbytes > REMEMBERED:  # begin anew with what this batch has
+            self.pieces, self.encoded = pieces.filter(pa.array(short)), found.take(np.flatnonzero(short))
+        else:
+            self.pieces = pa.concat_arrays([self.pieces, pieces.filter(pa.array(short & is_new))])
+            self.encoded = in_a_row([self.encoded, found.take(np.flatnonzero(short & is_new))])
+        return found
+
+    def parts(self, column: pa.Array) -> tuple[Encoded, np.ndarray, np.ndarray]:
+        """The encoded pieces of all texts, which of them follow each other, and where
+        each text begins among those."""
+        column = pc.fill_null(column, "")
+        alone = within_white_space(column) if self.cuts else np.ones(len(column), bool)
+        lists = pc.split_pattern(pc.if_else(pa.array(alone), "", column), " ")
+        begins = lists.offsets.to_numpy().astype(np.int64)
+        begins = begins - begins[0]
+        pieces, heads = lists.flatten(), begins[:-1]
+        # All but a text's first piece follow the space that they were cut at.
+        later = np.ones(len(pieces), bool)
+        later[heads] = False
+        different = pieces.filter(pa.array(later)).dictionary_encode()
+        first = pc.if_else(pa.array(alone), column, pieces.take(pa.array(heads)))
+        which = np.empty(len(pieces), np.int64)
+        which[later] = different.indices.to_numpy()
+        which[heads] = len(different.dictionary) + np.arange(len(heads))
+        return in_a_row([self.after_spaces(different.dictionary), self.whole(first.to_pylist())]), which, begins
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin and end."""
-        column = pc.fill_null(column, "")
-        alone = pc.match_substring_regex(column, f"{_WHITE} {_WHITE}").to_numpy(zero_copy_only=False)
-        if not self.cuts:
-            alone[:] = True
-        parts = pc.split_pattern(pc.if_else(pa.array(alone), "", column), " ")
-        begins = parts.offsets.to_numpy()
-        begins = begins - begins[0]
-        different = parts.flatten().dictionary_encode()
-        which = different.indices.to_numpy().astype(np.int64)
-        names = different.dictionary.to_pylist()
-        heads = begins[:-1]
-        # All but a text's first piece begin with the space that they were cut at.
-        ids = [*self.pieces([f" {x}" for x in names]), *self.pieces(parts.flatten().take(pa.array(heads)).to_pylist())]
-        which[heads] = len(names) + np.arange(len(heads))
-        if alone.any():
-            rows = np.flatnonzero(alone)
-            which[heads[rows]] = len(ids) + np.arange(len(rows))
-            ids += self.whole(column.take(pa.array(rows)).to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        lengths = sizes[which]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        source = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], lengths) + np.arange(ends[-1])
-        return flat[source], ends[begins]
+        encoded, which, begins = self.parts(column)
+        ids, ends = encoded.take(which)
+        return ids, ends[begins]
 
     def counts(self, column: pa.Array) -> np.ndarray:
         """How many tokens each text has."""
-        return np.diff(self.encode(column)[1])
+        encoded, which, begins = self.parts(column)
+        ends = np.concatenate([[0], np.cumsum(np.diff(encoded.ends)[which])])
+        return np.diff(ends[begins])
 
 
 @lru_cache(maxsize=2)

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -263,3 +264,14 @@ def test_url_lists(spark):
                             spark.createDataFrame(entries, "pattern string, list_name string, changed_at timestamp, listed boolean")).collect()
     assert len(found) == len(captures)
     assert {(r.page_id, *r.lists) for r in found if r.blocked} == {(2, "spam"), (4, "ads"), (9, "ads")}
+
+
+def test_remembered_pieces_take_bounded_memory(tokenizer):
+    one = encoder.__wrapped__(tokenizer)
+    pick = random.Random(3)
+    for i in range(60):  # texts without spaces, and words that never come again
+        long = ["".join(pick.choices("漢字仮名交文学校", k=3000)) + str(i) for _ in range(20)]
+        new = " ".join("".join(pick.choices("abcdefghijklmnop", k=9)) for _ in range(20_000))
+        one.encode(pa.array([*long, f"a {' '.join(long)}", new]))
+        assert one.pieces.nbytes + one.encoded.ids.nbytes + one.encoded.ends.nbytes < 30_000_000
+    assert max(map(len, one.pieces.to_pylist())) <= 40
