@@ -178,7 +178,8 @@ def prove_documents(docs: DataFrame, copy_text: str = "text", levels: int = 3) -
     ``levels`` is how many levels of a tree one task builds; it does not change the result.
     """
     ship_package(docs.sparkSession)
-    leaves = docs.select("doc_id", "source", leaf_hash().alias("node"), leaf_hash(text=copy_text).alias("copy"))
+    # Stored, as sorting reads its input twice and this has no texts.
+    leaves = stored(docs.select("doc_id", "source", leaf_hash().alias("node"), leaf_hash(text=copy_text).alias("copy")))
     placed = numbered(leaves, "source", "doc_id", "node")
     sources = placed.groupBy(F.col("source").alias("of")).agg(F.min("position").alias("tree"), F.count("*").alias("total"))
     nodes = placed.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
