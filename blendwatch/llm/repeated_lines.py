@@ -30,6 +30,8 @@ BITS_PER_LINE = 8
 BLOCK_BITS = 1 << 18
 #: Lines that a task collects before it sends the bits they set.
 SENT_AT_ONCE = 1 << 20
+#: A line is frequent if it makes up over one in so many of the suspected lines.
+FREQUENT = 1000
 
 
 class Lines(NamedTuple):
@@ -165,13 +167,20 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, keep_first: bo
     suspects = stored(suspected_lines(docs, bits, blocks))
 
     place = F.struct("doc_id", "version", F.col("lines")[0].alias("line"))
-    repeated = suspects.groupBy("key").agg(F.count("*").alias("documents"), F.min(place).alias("first")).where(F.col("documents") >= min_documents)
+    repeated = stored(
+        suspects.groupBy("key").agg(F.count("*").alias("documents"), F.min(place).alias("first")).where(F.col("documents") >= min_documents)
+    )
+    # Under FREQUENT lines can make up so large a share each; they are sent to all tasks,
+    # so no task gets all the documents of one line.
+    frequent = F.col("documents") * FREQUENT > suspects.count()
+    matched = suspects.join(F.broadcast(repeated.where(frequent)), "key", "left")
+    rest = matched.where("documents is null").select(*suspects.columns).join(repeated.where(~frequent), "key")
     dropped = F.col("lines")
     if keep_first:
         here = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
         dropped = F.when(here, F.slice("lines", F.lit(2), F.size("lines"))).otherwise(dropped)
     gone = (
-        suspects.join(repeated, "key").select(F.col("doc_id").alias("of"), F.col("version").alias("of_version"), dropped.alias("lines"))
+        matched.where("documents is not null").unionByName(rest).select(F.col("doc_id").alias("of"), F.col("version").alias("of_version"), dropped.alias("lines"))
         .groupBy("of", "of_version").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("gone"))
     )
 
@@ -192,7 +201,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, keep_first: bo
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    matched = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
-    return matched.select("doc_id", "text", "gone").mapInArrow(
+    with_gone = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
+    return with_gone.select("doc_id", "text", "gone").mapInArrow(
         rebuild, f"doc_id {kind}, n_lines long, n_dropped long, kept_text string"
     )
