@@ -1,18 +1,22 @@
 """Privacy by information theory: what identifies a person goes, and so do the words
 that give it away.
 
-E-mail addresses, IP addresses, card and phone numbers are the protected entities.
-A term near one discloses it if, over the whole corpus, meeting the term tells most of
-what there is to know about which entity it is: pointwise mutual information close to
-the entity's own information content. Such terms are generalised like the entities,
-wherever in the corpus they stand.
+E-mail addresses, IP addresses, card and phone numbers and secrets, such as access
+tokens, are the protected entities. So are groups of them, since most stand in a corpus
+once: all addresses of a mail domain or network, and all secrets. A term near one
+discloses it if, over the whole corpus, meeting the term tells most of what there is to
+know about which entity it is: pointwise mutual information close to the entity's own
+information content. Such terms are generalised like the entities, wherever in the corpus
+they stand.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ from blendwatch.llm.storage import stored
 from blendwatch.llm.text import PUNCTUATION, find_words, slabs, texts_of, word_hashes
 from blendwatch.session import ship_package
 
-KINDS = ["email", "ip", "card", "phone", "term"]
+KINDS = ["email", "ip", "card", "phone", "term", "secret"]
 #: Bits of the filter that says which terms are counted over the whole corpus.
 SLOTS = 1 << 20
 
@@ -31,6 +35,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_SECRET = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_HEX = re.compile(r"[0-9A-Fa-f-]+").fullmatch
+#: A longer run is data, not a key.
+LONGEST_SECRET = 200
 _LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -40,6 +48,15 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(x), 10)) for x in even)) % 10 == 0
 
 
+def is_secret(run: str) -> bool:
+    """Whether a run of characters looks drawn at random: letters and digits that hold
+    more bits each than words or numbers do."""
+    if len(run) > LONGEST_SECRET or run.isalpha() or not any("0" <= x <= "9" for x in run) or not any(x.isalpha() for x in run):
+        return False
+    bits = -sum(n / len(run) * log2(n / len(run)) for n in Counter(run).values())
+    return bits >= (3 if _HEX(run) else 4.2)
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all personal data, by start and then kind. Matches of a
     kind do not overlap; a match that fails its check is dropped."""
@@ -66,6 +83,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         for m in _PHONE.finditer(text):
             if 9 <= sum("0" <= x <= "9" for x in m[0]) <= 15:
                 found.append((*m.span(), 3))
+    found += [(*m.span(), 5) for m in _SECRET.finditer(text) if is_secret(m[0])]
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
 
@@ -86,10 +104,10 @@ def _context(text: str, spans: list[tuple[int, int, str]], reach: int) -> list[t
     texts = texts_of(pa.array(parts, pa.string()))
     words = find_words(texts, PUNCTUATION)
     hashes = word_hashes(texts, words, fold=True).view(np.int64)
-    whole = texts_of(pa.array([x.lower() for x in parts[::3]], pa.string()))
-    entities = [hash_of(whole.encoded(i)) for i in range(len(spans))]
     out = []
-    for i, entity in enumerate(entities):
+    for i, (_, _, kind) in enumerate(spans):
+        whole = parts[3 * i].lower()
+        group = whole.partition("@")[2] or (whole.rpartition(".")[0] if kind == "ip" else kind if kind == "secret" else "")
         terms = []
         for part in (3 * i + 1, 3 * i + 2):
             raw = texts.encoded(part)
@@ -100,7 +118,8 @@ def _context(text: str, spans: list[tuple[int, int, str]], reach: int) -> list[t
                 if not cut and not covered[begins[part] + a:begins[part] + b].any():
                     terms.append((int(hashes[j]), begins[part] + a, begins[part] + b))
         passage = hash_of(b"".join(x.to_bytes(8, "little", signed=True) for x, _, _ in terms))
-        out += [(entity, passage, *x) for x in terms]
+        for entity in filter(None, (whole, group)):
+            out += [(hash_of(entity.encode()), passage, *x) for x in terms]
     return out
 
 
@@ -195,11 +214,12 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.9, min_passages: i
 
     Returns ``doc_id`` and ``spans`` (``start``, ``end`` exclusive, ``kind``; in characters,
     sorted by start and kind) for every row of ``docs``, which has an integer ``doc_id`` and
-    ``text``. A term discloses an entity if it was met within ``reach`` characters of it in
+    ``text``. A term discloses an entity or a group of them if it was met within ``reach`` characters of it in
     at least ``min_passages`` different passages, so copies of one passage prove nothing,
     and if its mutual information with the entity is at least ``disclosure`` of the entity's
     information content. Every occurrence of such a term in any text is a span of kind
-    ``term``, however far from the entity. Null and empty texts have no spans.
+    ``term``, however far from the entity. Secrets are runs of 20 to 200 letters and digits
+    that look drawn at random. Null and empty texts have no spans.
     Rows with equal keys share the terms found in any of them that fit the text.
     """
     spark = docs.sparkSession

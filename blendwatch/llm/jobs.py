@@ -29,7 +29,7 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data or terms that disclose it."""
     found = disclosure.find_personal_data(_table(spark, folder, "documents"))
-    base = disclosure.KINDS[:-1]
+    base = disclosure.KINDS[:4]
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")

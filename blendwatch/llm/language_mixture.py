@@ -30,10 +30,14 @@ _FOLD[65:91] += 32
 
 
 class LanguageModel(NamedTuple):
-    """Log-probabilities of trigram slots by language; the last slot is neutral."""
+    """Log-probabilities of trigram slots by language; the last slot is neutral. ``usual``
+    is the mean log-probability of a trigram in a language's own texts, ``spread`` its
+    standard deviation."""
 
     languages: list[str]
     scores: np.ndarray
+    usual: np.ndarray
+    spread: np.ndarray
 
 
 def trigrams(texts: Texts) -> np.ndarray:
@@ -79,7 +83,10 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     counts = np.full((len(languages), SLOTS), 0.5)
     counts[np.searchsorted(languages, table["lang"].to_numpy(str)) if languages else [], table["slot"].to_numpy(int)] += table["n"]
     scores = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return LanguageModel(languages, np.c_[scores, np.zeros(len(languages))].astype(np.float32))
+    seen = (counts - 0.5) / np.maximum((counts - 0.5).sum(axis=1, keepdims=True), 1)
+    usual = (seen * scores).sum(axis=1)
+    spread = np.sqrt(np.maximum((seen * scores ** 2).sum(axis=1) - usual ** 2, 0))
+    return LanguageModel(languages, np.c_[scores, np.zeros(len(languages))].astype(np.float32), usual, spread)
 
 
 def fit_mixture(chance: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +130,27 @@ def infer_mixture(texts: Texts, model: LanguageModel, penalty: float) -> np.ndar
     return out
 
 
+def fits_a_language(texts: Texts, model: LanguageModel, slack: float) -> np.ndarray:
+    """Which texts read like one of the languages or like several in turn. Their trigrams
+    may be less likely than usual by ``slack``, and in short texts by chance too."""
+    size = np.diff(texts.offsets)
+    full = np.flatnonzero(size > 2)
+    out = np.zeros(len(size), bool)
+    if not len(full) or not model.languages:
+        return out
+    slots = trigrams(texts)
+    counted = np.r_[0, np.cumsum(slots < SLOTS)]
+    chunks = -(-size[full] // CHUNK)
+    first = np.cumsum(chunks) - chunks
+    begins = np.repeat(texts.offsets[full] - first * CHUNK, chunks) + np.arange(chunks.sum()) * CHUNK
+    ends = np.minimum(begins + CHUNK, np.repeat(texts.offsets[full + 1], chunks))
+    sums = np.stack([np.r_[0, np.cumsum(row[slots], dtype=float)] for row in model.scores])
+    fit = sums[:, ends] - sums[:, begins] - model.usual[:, None] * (counted[ends] - counted[begins])
+    mean = np.add.reduceat(fit.max(axis=0), first) / (size[full] - 2)
+    out[full] = mean >= -slack - 4 * model.spread.max() / np.sqrt(size[full] - 2)
+    return out
+
+
 def shares(column: pa.Array, model: LanguageModel, penalty: float) -> np.ndarray:
     """As ``infer_mixture`` for an Arrow column; all zero for texts without a letter too."""
     found = infer_mixture(texts_of(column), model, penalty)
@@ -164,14 +192,20 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None, penalt
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, languages map<string, double>")
 
 
-def drop_unidentified(docs: DataFrame, penalty: float = 2.0) -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with all their columns; those
-    that ``identify_languages`` calls ``und`` are rejected."""
+def drop_unidentified(docs: DataFrame, penalty: float = 2.0, slack: float = 2.5) -> DataFrame:
+    """The rows of ``docs`` in a known language or several, with all their columns.
+
+    Rejected are texts that ``identify_languages`` calls ``und``, and those that fit none
+    of the languages: their trigrams are less likely than is usual in any by over ``slack``
+    (in natural logarithms), plus what chance allows in a short text."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(learn_languages(docs))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slabs(batches, "text"):
-            yield batch.filter(pa.array(shares(batch.column("text"), shared.value, penalty).max(axis=1, initial=0) > 0))
+            known = shares(batch.column("text"), shared.value, penalty).max(axis=1, initial=0) > 0
+            # Texts of one or two characters have no trigram to judge by.
+            short = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False) < 3
+            yield batch.filter(pa.array(known & (short | fits_a_language(texts_of(batch.column("text")), shared.value, slack))))
 
     return docs.mapInArrow(keep, docs.schema)
