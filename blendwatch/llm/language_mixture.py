@@ -104,59 +104,71 @@ def fit_mixture(chance: np.ndarray, starts: np.ndarray, allowed: np.ndarray) ->
     return share, np.add.reduceat(fit, starts)
 
 
-def infer_mixture(texts: Texts, model: LanguageModel, penalty: float) -> np.ndarray:
-    """The proportion of each language in each text; all zero for empty texts."""
+class Chunks(NamedTuple):
+    """Texts in chunks of a few words: the numbers of the ``full`` (not empty) texts, the
+    ``first`` chunk of each, and for each chunk its trigrams and log-likelihood in each
+    language."""
+
+    full: np.ndarray
+    first: np.ndarray
+    trigrams: np.ndarray
+    fit: np.ndarray
+
+
+def cut_in_chunks(texts: Texts, model: LanguageModel) -> Chunks:
     size = np.diff(texts.offsets)
     full = np.flatnonzero(size)
-    out = np.zeros((len(size), len(model.languages)))
     if not len(full) or not model.languages:
-        return out
+        return Chunks(full[:0], full[:0], full[:0], np.zeros((0, len(model.languages))))
     chunks = -(-size[full] // CHUNK)
     first = np.cumsum(chunks) - chunks
     begins = np.repeat(texts.offsets[full] - first * CHUNK, chunks) + np.arange(chunks.sum()) * CHUNK
     slots = trigrams(texts)
     fit = np.stack([np.add.reduceat(row[slots], begins) for row in model.scores], axis=1).astype(float)
+    return Chunks(full, first, np.add.reduceat(slots < SLOTS, begins, dtype=np.int64), fit)
+
+
+def infer_mixture(chunks: Chunks, penalty: float) -> np.ndarray:
+    """The proportion of each language in each full text."""
+    fit, first = chunks.fit, chunks.first
+    out = np.zeros((len(first), fit.shape[1]))
+    if not len(first):
+        return out
+    many = np.diff(np.r_[first, len(fit)])
     chance = np.exp(fit - fit.max(axis=1, keepdims=True))
-    share, _ = fit_mixture(chance, first, np.ones((len(full), len(model.languages))))
+    share, _ = fit_mixture(chance, first, np.ones_like(out))
     rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
-    best = np.full(len(full), -np.inf)
-    for n in range(1, len(model.languages) + 1):  # the n likeliest languages, while that pays for any text
-        share, fit = fit_mixture(chance, first, (rank < n).astype(float))
-        worth = fit - penalty * (n - 1) * np.log(chunks + 1)
+    best = np.full(len(first), -np.inf)
+    for n in range(1, fit.shape[1] + 1):  # the n likeliest languages, while that pays for any text
+        share, worth = fit_mixture(chance, first, (rank < n).astype(float))
+        worth = worth - penalty * (n - 1) * np.log(many + 1)
         better = worth > best
         if not better.any():
             break
-        out[full[better]], best[better] = share[better], worth[better]
+        out[better], best[better] = share[better], worth[better]
     return out
 
 
-def fits_a_language(texts: Texts, model: LanguageModel, slack: float) -> np.ndarray:
-    """Which texts read like one of the languages or like several in turn. Their trigrams
-    may be less likely than usual by ``slack``, and in short texts by chance too."""
-    size = np.diff(texts.offsets)
-    full = np.flatnonzero(size > 2)
-    out = np.zeros(len(size), bool)
-    if not len(full) or not model.languages:
-        return out
-    slots = trigrams(texts)
-    counted = np.r_[0, np.cumsum(slots < SLOTS)]
-    chunks = -(-size[full] // CHUNK)
-    first = np.cumsum(chunks) - chunks
-    begins = np.repeat(texts.offsets[full] - first * CHUNK, chunks) + np.arange(chunks.sum()) * CHUNK
-    ends = np.minimum(begins + CHUNK, np.repeat(texts.offsets[full + 1], chunks))
-    sums = np.stack([np.r_[0, np.cumsum(row[slots], dtype=float)] for row in model.scores])
-    fit = sums[:, ends] - sums[:, begins] - model.usual[:, None] * (counted[ends] - counted[begins])
-    mean = np.add.reduceat(fit.max(axis=0), first) / (size[full] - 2)
-    out[full] = mean >= -slack - 4 * model.spread.max() / np.sqrt(size[full] - 2)
-    return out
+def fits_a_language(chunks: Chunks, model: LanguageModel, slack: float) -> np.ndarray:
+    """Which full texts read like one of the languages or like several in turn. Their
+    trigrams may be less likely than usual by ``slack``, and in short texts by chance too.
+    Texts without a trigram pass."""
+    if not len(chunks.first):
+        return np.zeros(0, bool)
+    n = np.maximum(np.add.reduceat(chunks.trigrams, chunks.first), 1)
+    mean = np.add.reduceat((chunks.fit - model.usual * chunks.trigrams[:, None]).max(axis=1), chunks.first) / n
+    return mean >= -slack - 4 * model.spread.max() / np.sqrt(n)
 
 
-def shares(column: pa.Array, model: LanguageModel, penalty: float) -> np.ndarray:
-    """As ``infer_mixture`` for an Arrow column; all zero for texts without a letter too."""
-    found = infer_mixture(texts_of(column), model, penalty)
+def shares(column: pa.Array, model: LanguageModel, penalty: float, slack: float = np.inf) -> np.ndarray:
+    """The proportion of each language in each text; all zero for texts without a letter,
+    and for those that fit no language with ``slack``."""
+    chunks = cut_in_chunks(texts_of(column), model)
+    out = np.zeros((len(column), len(model.languages)))
+    out[chunks.full] = infer_mixture(chunks, penalty) * fits_a_language(chunks, model, slack)[:, None]
     letters = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
-    found[~letters] = 0
-    return found
+    out[~letters] = 0
+    return out
 
 
 def identify_languages(docs: DataFrame, learn_from: Column | None = None, penalty: float = 2.0) -> DataFrame:
@@ -203,9 +215,6 @@ def drop_unidentified(docs: DataFrame, penalty: float = 2.0, slack: float = 2.5)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slabs(batches, "text"):
-            known = shares(batch.column("text"), shared.value, penalty).max(axis=1, initial=0) > 0
-            # Texts of one or two characters have no trigram to judge by.
-            short = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False) < 3
-            yield batch.filter(pa.array(known & (short | fits_a_language(texts_of(batch.column("text")), shared.value, slack))))
+            yield batch.filter(pa.array(shares(batch.column("text"), shared.value, penalty, slack).max(axis=1, initial=0) > 0))
 
     return docs.mapInArrow(keep, docs.schema)
