@@ -14,12 +14,14 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor never replays the plan behind them. A session without a checkpoint
-    folder gets one of its own, which only suits a single machine.
+    executor never replays the plan behind them. A session on a single machine gets a
+    folder of its own if it has none; on a cluster ``spark.checkpoint.dir`` must name one.
     """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="blendwatch-checkpoints-")
         spark.sparkContext.setCheckpointDir(folder)
     path = f"{folder.rstrip('/')}/llm-{uuid.uuid4().hex}"
