@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,10 @@ def _replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Give a file that this run made its final name, in one step even if there is one."""
     jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
     (old, _), (new, fs) = _fs_path(spark, source), _fs_path(spark, target)
-    fs.mkdirs(new.getParent())
+    if not fs.exists(new):
+        fs.mkdirs(new.getParent())
+        if fs.rename(old, new):
+            return
     rename = jvm.org.apache.hadoop.fs.Options.Rename
     options = gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
@@ -185,8 +189,12 @@ def write_files(lines: DataFrame, path: str) -> None:
     for part in _below(spark, parts, "tenant_id=*/file=*/part-*"):
         folder, _ = part.rsplit("/", 1)
         files.setdefault(folder, []).append(f"{parts}/{part}")
-    for folder, pieces in files.items():
-        _replace_file(spark, _joined(spark, pieces), f"{path}/{folder.replace('/file=', '/')}")
+
+    def finish(folder: str) -> None:
+        _replace_file(spark, _joined(spark, files[folder]), f"{path}/{folder.replace('/file=', '/')}")
+
+    with ThreadPoolExecutor(16) as pool:  # each file takes a few calls to the file system
+        list(pool.map(finish, files))
     p, fs = _fs_path(spark, parts)
     fs.delete(p, True)
 
