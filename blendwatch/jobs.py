@@ -25,8 +25,10 @@ from blendwatch.operators import validation as VA
 from blendwatch.plans import cycles as CY
 from blendwatch.plans import ingest as IN
 from blendwatch.plans import insights as IS
+from blendwatch.plans import outcomes as OC
 from blendwatch.plans import reports as RP
 from blendwatch.plans import replay as RE
+from blendwatch.plans import restate as RS
 from blendwatch.plans import schedule as SD
 from blendwatch.plans import training as TR
 from blendwatch.plans.retrain import retrain_flagged_tenants as _retrain
@@ -535,6 +537,31 @@ def discover_custom_features(spark, base) -> DataFrame:
     return IS.discover_custom_features(t.feature_snapshots, t.tenant_config)
 
 
+def feature_churn_relevance(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    return IS.feature_churn_relevance(t.feature_snapshots, t.tenant_config, t.churn_feedback)
+
+
+def feature_shift_history(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    return IS.feature_shift_history(t.feature_snapshots, t.tenant_config)
+
+
+def predict_churn(spark, base, cycle=None) -> DataFrame:
+    t = _t(spark, base)
+    return OC.predict_churn(t.feature_snapshots, t.saved_models, t.model_loadings, t.churn_feedback, cycle, results_dir(spark, base))
+
+
+def choose_champion_model(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    return OC.choose_champion_model(t.feature_snapshots, t.saved_models, t.model_loadings, t.churn_feedback, results_dir(spark, base))
+
+
+def restate_drift_history(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    return RS.restate_drift_history(t.feature_snapshots, t.saved_models, t.model_loadings, results_dir(spark, base))
+
+
 # --------------------------------------------------------------- streaming
 
 def _stream_dir(spark, base, name):

@@ -43,6 +43,15 @@ def resolve_cycle(snapshots: DataFrame, cycle=None):
     return cycle
 
 
+def calculation_order(snapshots: DataFrame):
+    """What orders the rows of one tenant, customer and cycle: the last is the valid one.
+    A NULL ``last_calculated_at`` comes first; rows that tie differ by a hash."""
+    return F.struct(
+        F.coalesce(F.col("last_calculated_at"), F.lit(_OLDEST).cast("timestamp_ntz")),
+        F.xxhash64(*[F.col(c) for c in snapshots.columns if c not in KEY]),
+    )
+
+
 def deduplicate_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per tenant, customer and cycle: the row with the latest
     ``last_calculated_at`` (NULL oldest); copies count once. Adds
@@ -51,13 +60,9 @@ def deduplicate_snapshots(snapshots: DataFrame) -> DataFrame:
     A ``max_by`` aggregate rather than a window: each partition keeps only its
     best row per key before the shuffle."""
     value_cols = [c for c in snapshots.columns if c not in KEY]
-    order = F.struct(
-        F.coalesce(F.col("last_calculated_at"), F.lit(_OLDEST).cast("timestamp_ntz")),
-        F.xxhash64(*[F.col(c) for c in value_cols]),
-    )
     out = (
         snapshots.groupBy(*KEY)
-        .agg(F.max_by(F.struct(*value_cols), order).alias("r"), F.count(F.lit(1)).alias("n_source_rows"))
+        .agg(F.max_by(F.struct(*value_cols), calculation_order(snapshots)).alias("r"), F.count(F.lit(1)).alias("n_source_rows"))
         .select(*KEY, "r.*", "n_source_rows")
     )
     if "avg_reopen_count" in value_cols:

@@ -194,10 +194,11 @@ def moved_indexes(cur, prev):
     return _arg(delta, F.array_min), _arg(delta, F.array_max)
 
 
-def with_previous_blend(scored: DataFrame, cycles: DataFrame) -> DataFrame:
+def with_previous_blend(scored: DataFrame, cycles: DataFrame, histories=("tenant_id", "customer_id")) -> DataFrame:
     """Attach the tenant's previous cycle and the customer's blend in it (NULL
-    when the customer was absent then)."""
-    w = Window.partitionBy("tenant_id", "customer_id").orderBy("cycle")
+    when the customer was absent then). ``histories``: what tells apart the rows that
+    follow each other."""
+    w = Window.partitionBy(*histories).orderBy("cycle")
     s = scored.join(cycles.select("tenant_id", "cycle", "previous_cycle"), ["tenant_id", "cycle"])
     s = s.withColumn("_pc", F.lag("cycle").over(w)).withColumn("_pb", F.lag("blend").over(w))
     has_prev = F.col("previous_cycle").isNotNull() & (F.col("_pc") == F.col("previous_cycle"))
@@ -206,6 +207,12 @@ def with_previous_blend(scored: DataFrame, cycles: DataFrame) -> DataFrame:
     ).drop("_pc", "_pb")
 
 
+def with_drift(scored: DataFrame, cycles: DataFrame, histories=("tenant_id", "customer_id")) -> DataFrame:
+    """``with_previous_blend`` and the ``drift_score`` against it, 0 without one."""
+    drift = F.when(F.col("has_previous_state"), drift_between(F.col("blend"), F.col("previous_blend"))).otherwise(F.lit(0.0))
+    return with_previous_blend(scored, cycles, histories).withColumn("drift_score", drift)
+
+
 def thresholds_from(drifts: DataFrame, keys) -> DataFrame:
     """High and medium thresholds per key over returning customers' drift."""
     keys = list(keys)
@@ -247,11 +254,7 @@ def cycle_drift_table(snapshots: DataFrame, saved_models: DataFrame, model_loadi
     # Scored rows feed both the thresholds and the rows they grade: keep them
     # once rather than solving every customer twice.
     scored = cut_lineage(scored_cycles(snapshots, saved_models, model_loadings, needed))
-    withp = with_previous_blend(scored, cycles).where(F.col("cycle") == F.lit(cycle))
-    d = withp.withColumn(
-        "drift_score",
-        F.when(F.col("has_previous_state"), drift_between(F.col("blend"), F.col("previous_blend"))).otherwise(F.lit(0.0)),
-    )
+    d = with_drift(scored, cycles).where(F.col("cycle") == F.lit(cycle))
     th = thresholds_from(d, ["tenant_id"])
     d = d.join(th, "tenant_id", "left")
     frm, tow = moved_indexes(F.col("blend"), F.col("previous_blend"))
@@ -291,11 +294,7 @@ def drift_history(snapshots: DataFrame, saved_models: DataFrame, model_loadings:
     the tenant's previous cycle, with risk thresholds per tenant and cycle."""
     cycles = tenant_cycles(snapshots)
     scored = cut_lineage(scored_cycles(snapshots, saved_models, model_loadings, None))
-    d = with_previous_blend(scored, cycles).where(F.col("previous_cycle").isNotNull())
-    d = d.withColumn(
-        "drift_score",
-        F.when(F.col("has_previous_state"), drift_between(F.col("blend"), F.col("previous_blend"))).otherwise(F.lit(0.0)),
-    )
+    d = with_drift(scored, cycles).where(F.col("previous_cycle").isNotNull())
     th = thresholds_from(d, ["tenant_id", "cycle"])
     d = d.join(th, ["tenant_id", "cycle"], "left")
     return d.select(
