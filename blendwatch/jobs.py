@@ -40,6 +40,7 @@ from blendwatch.sources import feedback as FB
 from blendwatch.sources.registry import registry_scan as _registry_scan
 from blendwatch.sources.tables import Tables
 from blendwatch.streaming import health as HE
+from blendwatch.streaming import profiles as PF
 from blendwatch.streaming import updates as ST
 
 
@@ -597,3 +598,9 @@ def stream_drift_alerts(spark, base) -> DataFrame:
 
 def stream_model_health(spark, base) -> DataFrame:
     return HE.model_health(ST.read_updates(spark, base), _models_reader(spark, base), _stream_dir(spark, base, "model_health"))
+
+
+def stream_customer_profiles(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    return PF.customer_profiles(ST.read_updates(spark, base), t.feature_snapshots, t.feature_registry, _models_reader(spark, base),
+                                _stream_dir(spark, base, "customer_profiles"))
