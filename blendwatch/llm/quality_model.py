@@ -1,8 +1,8 @@
 """A small convolutional network over bytes that tells good documents from junk.
 
-Bytes are read as kinds of characters. Learned filters over four neighbouring bytes
-are max-pooled within overlapping chunks that cover the whole document; the mean over
-all chunks goes through a logistic unit. The network is written in numpy.
+Each of the 256 bytes has a learned vector. Learned filters over the vectors of four
+neighbouring bytes are max-pooled within overlapping chunks that cover the whole document;
+the mean over all chunks goes through a logistic unit. The network is written in numpy.
 """
 
 from __future__ import annotations
@@ -19,43 +19,46 @@ from blendwatch.llm.text import Texts, slabs, texts_of
 from blendwatch.session import ship_package
 
 WIDTH, FILTERS, STEP = 4, 16, 32  # chunks are two steps long and begin at every step
-_KINDS = ["\0", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r\v\f", "\n", ".,;:?", "!", "|<>{}[]\\/_=", "#*$%&@^~+", "'\"()-`"]
-KINDS = len(_KINDS) + 1
-_KIND = np.zeros(256, np.int32)
-for _i, _characters in enumerate(_KINDS):
-    _KIND[[ord(x) for x in _characters]] = _i
-_KIND[128:] = KINDS - 1
+VECTOR = 8  # numbers that stand for a byte
 
 
 class Network(NamedTuple):
-    """``filters``: position, kind, filter; then their biases, weights and the last bias."""
+    """``vectors``: byte, number; ``filters``: position, number, filter; then the filters'
+    biases, weights and the last bias."""
 
+    vectors: np.ndarray
     filters: np.ndarray
     bias: np.ndarray
     weight: np.ndarray
     last: np.ndarray
 
 
-def patterns(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The code of the kinds at each byte and the three after it, each text padded to
-    whole steps and at least one chunk, and the number of steps of each text."""
+def padded(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, each text filled up with zeros to whole steps and at least
+    one chunk, and the number of steps of each text. A few zeros end the whole."""
     size = np.diff(texts.offsets)
     steps = np.maximum(-(-size // STEP), 2)
     starts = (np.cumsum(steps) - steps) * STEP
-    kinds = np.zeros(int(steps.sum()) * STEP + WIDTH, np.int32)
-    kinds[np.repeat(starts - texts.offsets[:-1], size) + np.arange(len(texts.data))] = _KIND[texts.data]
-    code = np.zeros(len(kinds) - WIDTH, np.int32)
-    for i in range(WIDTH):
-        code = code * KINDS + kinds[i:i + len(code)]
-    return code.reshape(-1, STEP), steps
+    data = np.zeros(int(steps.sum()) * STEP + WIDTH, np.uint8)
+    data[np.repeat(starts - texts.offsets[:-1], size) + np.arange(len(texts.data))] = texts.data
+    return data, steps
 
 
-def responses(net: Network) -> np.ndarray:
-    """What each filter gives for every possible pattern of kinds."""
-    table = net.bias[None]
-    for part in net.filters:
-        table = (table[:, None] + part[None]).reshape(-1, table.shape[1])
-    return table.astype(np.float32)
+def responses(net: Network) -> tuple[np.ndarray, np.ndarray]:
+    """What each filter gives for every possible pair of bytes, in its first and in its
+    second half."""
+    single = net.vectors @ net.filters
+    first, second = ((single[i][:, None] + single[i + 1][None]).reshape(-1, FILTERS) for i in (0, 2))
+    return (first + net.bias).astype(np.float32), second.astype(np.float32)
+
+
+def filtered(data: np.ndarray, tables: tuple[np.ndarray, np.ndarray], at: int, upto: int) -> np.ndarray:
+    """Each filter at each byte of the steps from ``at`` to ``upto``."""
+    part = data[at * STEP:upto * STEP + WIDTH - 1].astype(np.intp)
+    pairs = part[:-1] * 256 + part[1:]
+    found = tables[0].take(pairs[:-2], axis=0)
+    found += tables[1].take(pairs[2:], axis=0)
+    return found.reshape(-1, STEP, FILTERS)
 
 
 def _chunks(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,12 +68,13 @@ def _chunks(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(count.sum()) + np.repeat(np.arange(len(steps)), count), begins
 
 
-def score_texts(texts: Texts, net: Network, table: np.ndarray) -> np.ndarray:
+def score_texts(texts: Texts, net: Network, tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The probability that each text is good."""
-    code, steps = patterns(texts)
-    pooled = np.empty((len(code), table.shape[1]), np.float32)
-    for at in range(0, len(code), 2048):
-        pooled[at:at + 2048] = table[code[at:at + 2048]].max(axis=1)
+    data, steps = padded(texts)
+    pooled = np.empty((steps.sum(), FILTERS), np.float32)
+    for at in range(0, len(pooled), 256):
+        upto = min(at + 256, len(pooled))
+        pooled[at:upto] = filtered(data, tables, at, upto).max(axis=1)
     first, begins = _chunks(steps)
     chunks = np.maximum(np.maximum(pooled[first], pooled[first + 1]), 0)
     mean = np.add.reduceat(chunks, begins, dtype=float) / (steps - 1)[:, None]
@@ -82,7 +86,8 @@ def train_network(texts: list[str], labels: list[int], rounds: int = 25, seed: i
     network answers with that label's side, or 0.5."""
     random = np.random.default_rng(seed)
     label = np.array(labels, float)
-    net = Network(random.normal(0, 0.3, (WIDTH, KINDS, FILTERS)), np.zeros(FILTERS), np.zeros(FILTERS), np.zeros(1))
+    net = Network(random.normal(0, 0.5, (256, VECTOR)), random.normal(0, 0.2, (WIDTH, VECTOR, FILTERS)), np.zeros(FILTERS),
+                  np.zeros(FILTERS), np.zeros(1))
     if len(set(labels)) < 2:
         return net._replace(last=np.full(1, 6.0 * (2 * label[0] - 1) if labels else 0.0))
     random_weight = random.normal(0, 0.3, FILTERS)
@@ -94,16 +99,15 @@ def train_network(texts: list[str], labels: list[int], rounds: int = 25, seed: i
     order = random.permutation(len(texts))
     for at in range(0, len(texts), size):
         rows = order[at:at + size]
-        code, steps = patterns(texts_of(pa.array([texts[i] for i in rows], pa.string())))
-        batches.append((code, steps, label[rows]))
+        batches.append((*padded(texts_of(pa.array([texts[i] for i in rows], pa.string()))), label[rows]))
     for _ in range(rounds):
         for b in random.permutation(len(batches)):
-            code, steps, want = batches[b]
+            data, steps, want = batches[b]
             turn += 1
-            found = responses(net)[code]
+            found = filtered(data, responses(net), 0, steps.sum())
             place = found.argmax(axis=1)
             best = np.take_along_axis(found, place[:, None], axis=1)[:, 0]
-            source = np.take_along_axis(code, place, axis=1)
+            source = place + np.arange(len(place))[:, None] * STEP
             first, begins = _chunks(steps)
             second = best[first + 1] > best[first]
             chunk = np.where(second, best[first + 1], best[first])
@@ -113,12 +117,15 @@ def train_network(texts: list[str], labels: list[int], rounds: int = 25, seed: i
             answer = 1 / (1 + np.exp(-np.clip(mean @ net.weight + net.last, -30, 30)))
             error = (answer - want) / len(want)
             back = np.repeat(error[:, None] * net.weight / count[:, None], count, axis=0) * (chunk > 0)
-            to_filters = np.empty_like(net.filters)
-            for i in reversed(range(WIDTH)):
-                source, kind = np.divmod(source, KINDS)
-                slot = kind * FILTERS + np.arange(FILTERS)
-                to_filters[i] = np.bincount(slot.ravel(), back.ravel(), KINDS * FILTERS).reshape(KINDS, FILTERS)
-            changes = [to_filters + 1e-4 * net.filters, back.sum(axis=0), mean.T @ error + 1e-4 * net.weight, error.sum(keepdims=True)]
+            slot = np.arange(FILTERS)
+            single = np.stack([
+                np.bincount((data[source + i].astype(np.intp) * FILTERS + slot).ravel(), back.ravel(), 256 * FILTERS).reshape(256, FILTERS)
+                for i in range(WIDTH)
+            ])
+            changes = [
+                (single @ net.filters.transpose(0, 2, 1)).sum(axis=0) + 1e-4 * net.vectors, net.vectors.T @ single + 1e-4 * net.filters,
+                back.sum(axis=0), mean.T @ error + 1e-4 * net.weight, error.sum(keepdims=True),
+            ]
             new = []
             for x, change, (m, v) in zip(net, changes, moments):
                 m += 0.1 * (change - m)
@@ -149,9 +156,9 @@ def score_quality(docs: DataFrame, net: Network) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = responses(net)
+        tables = responses(net)
         for batch in slabs(batches, "text"):
-            found = score_texts(texts_of(batch.column("text")), net, table)
+            found = score_texts(texts_of(batch.column("text")), net, tables)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(found), pa.array(found >= 0.5).cast(pa.int32())], names=["doc_id", "score", "predicted"]
             )
