@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -121,3 +122,37 @@ def test_random_start_depends_on_seed_and_nndsvda_does_not():
     X = np.abs(rng.standard_normal((50, 6)))
     assert not np.allclose(L.start_patterns(X, 3, "random", 7), L.start_patterns(X, 3, "random", 44))
     assert np.allclose(L.start_patterns(X, 3, "nndsvda", 7), L.start_patterns(X, 3, "nndsvda", 44))
+
+
+def _peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_fit_needs_little_memory_beside_its_rows():
+    X = np.random.default_rng(6).random((100_000, 10))
+    assert _peak_bytes(lambda: L.fit_nmf(X, 8, max_iter=2)) < 2 * X.nbytes
+
+
+def test_weights_need_little_memory_beside_the_rows():
+    rng = np.random.default_rng(7)
+    X, H = rng.random((100_000, 10)), rng.random((8, 10))
+    assert _peak_bytes(lambda: L.nnls_rows(X, H)) < 2 * X.nbytes
+
+
+def test_known_passive_sets_give_the_same_sums():
+    """Patterns change a little between two steps; one pattern comes twice."""
+    rng = np.random.default_rng(8)
+    X, H = rng.random((3000, 9)), rng.random((4, 9))
+    for patterns in (H, np.vstack([H, H[:1]])):
+        sets = np.full(len(X), (1 << len(patterns)) - 1, dtype=np.uint8)
+        for _ in range(4):
+            r2, WtW, WtX = L.warm_w_step(X, patterns, sets)
+            W, want, _WtW, _WtX = L.w_step(X, patterns)
+            assert r2 == pytest.approx(want, rel=1e-9)
+            assert np.allclose(WtX.T @ patterns, X.T @ (W @ patterns)) and np.allclose(patterns.T @ WtW @ patterns, (W @ patterns).T @ (W @ patterns))
+            patterns = patterns * rng.uniform(0.9, 1.1, (len(patterns), 1))
