@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 import tracemalloc
 
 import numpy as np
@@ -156,3 +157,13 @@ def test_known_passive_sets_give_the_same_sums():
             assert r2 == pytest.approx(want, rel=1e-9)
             assert np.allclose(WtX.T @ patterns, X.T @ (W @ patterns)) and np.allclose(patterns.T @ WtW @ patterns, (W @ patterns).T @ (W @ patterns))
             patterns = patterns * rng.uniform(0.9, 1.1, (len(patterns), 1))
+
+
+def test_a_fit_uses_one_core():
+    """Every core has a task of its own; further threads would only slow each other down."""
+    X = np.random.default_rng(9).random((60_000, 12))
+    everywhere, here = time.process_time(), time.thread_time()
+    L.fit_nmf(X, 6, "random", 7, max_iter=20)
+    L.w_step(X, X[:6])
+    everywhere, here = time.process_time() - everywhere, time.thread_time() - here
+    assert everywhere < 1.5 * here
