@@ -162,6 +162,7 @@ def test_known_passive_sets_give_the_same_sums():
 def test_a_fit_uses_one_core():
     """Every core has a task of its own; further threads would only slow each other down."""
     X = np.random.default_rng(9).random((60_000, 12))
+    time.sleep(0.5)  # threads of earlier products come to rest
     everywhere, here = time.process_time(), time.thread_time()
     L.fit_nmf(X, 6, "random", 7, max_iter=20)
     L.w_step(X, X[:6])
