@@ -159,6 +159,16 @@ def test_known_passive_sets_give_the_same_sums():
             patterns = patterns * rng.uniform(0.9, 1.1, (len(patterns), 1))
 
 
+def test_few_rows_of_a_fit_are_solved_alone(monkeypatch):
+    rng = np.random.default_rng(10)
+    X = rng.random((20_000, 4)) @ rng.random((4, 9)) + 0.1 * rng.random((20_000, 9))
+    solved, solve = [], L.nnls_gram
+    monkeypatch.setattr(L, "nnls_gram", lambda G, B, *rest: solved.append(B.shape[1]) or solve(G, B, *rest))
+    H, err, n_iter = L.fit_nmf(X, 4, "random", 7)
+    assert n_iter > 5 and sum(solved) < len(X)
+    assert err == pytest.approx(np.linalg.norm(X - L.nnls_rows(X, H) @ H), rel=1e-9)
+
+
 def test_a_fit_uses_one_core():
     """Every core has a task of its own; further threads would only slow each other down."""
     X = np.random.default_rng(9).random((60_000, 12))
