@@ -7,9 +7,11 @@ import time
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from blendwatch.functions import linalg as L
+from blendwatch.operators.factorise import _unpacked
 
 
 def _brute_nnls(G, b):
@@ -169,6 +171,16 @@ def test_few_rows_of_a_fit_are_solved_alone(monkeypatch):
     assert err == pytest.approx(np.linalg.norm(X - L.nnls_rows(X, H) @ H), rel=1e-9)
 
 
+def test_blocks_become_a_matrix_without_further_copies():
+    rng = np.random.default_rng(11)
+    X, ids = rng.random((60_000, 12)), rng.permutation(60_000)
+    parts = np.array_split(np.arange(60_000), 5)
+    blocks = pa.table({"d": [12] * 5, "x": [X[p].tobytes() for p in parts], "ids": [[f"c{i:05d}" for i in ids[p]] for p in parts]})
+    found = []
+    assert _peak_bytes(lambda: found.append(_unpacked(blocks))) < 1.5 * X.nbytes
+    assert (found[0] == X[np.argsort(ids)]).all()
+
+
 def test_a_fit_uses_one_core():
     """Every core has a task of its own; further threads would only slow each other down."""
     X = np.random.default_rng(9).random((60_000, 12))
