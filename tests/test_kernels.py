@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from blendwatch.functions import linalg as L
-from blendwatch.operators.factorise import _unpacked
+from blendwatch.operators.factorise import WAITING_ROWS, _packer, _unpacked
 
 
 def _brute_nnls(G, b):
@@ -181,6 +181,25 @@ def test_blocks_become_a_matrix_without_further_copies():
     assert (found[0] == X[np.argsort(ids)]).all()
 
 
+def test_few_rows_wait_for_their_block_however_many_groups_there_are():
+    groups, at_once, given, packed = 150, 10_000, 0, 0
+
+    def batches():
+        nonlocal given
+        for _ in range(30):
+            assert given - packed <= WAITING_ROWS + at_once
+            given += at_once
+            n = np.arange(at_once)
+            yield pa.RecordBatch.from_pydict({"tenant_id": pa.array([f"t{i % groups}" for i in n]), "customer_id": pa.array([f"c{given + i}" for i in n]),
+                                              "features": pa.array(np.column_stack([n, n + 0.5]).tolist())})
+
+    seen = set()
+    for block in _packer(["tenant_id"])(batches()):
+        seen.update(block.column("ids")[0].as_py())
+        packed += len(block.column("ids")[0])
+    assert packed == given == len(seen) == 300_000
+
+
 def test_a_fit_uses_one_core():
     """Every core has a task of its own; further threads would only slow each other down."""
     X = np.random.default_rng(9).random((60_000, 12))
