@@ -23,10 +23,11 @@ DRIFT_TABLE_COLUMNS = [
 
 
 def drift_table(snapshots: DataFrame, saved_models: DataFrame, model_loadings: DataFrame,
-                feature_registry: DataFrame, cycle=None) -> DataFrame:
-    """The cycle's drift table (with blends) under each tenant's active model."""
+                feature_registry: DataFrame, cycle=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The cycle's drift table (with blends) under each tenant's active model, with the
+    columns ``keep`` of the scores."""
     labels = LB.unique_labels(saved_models, model_loadings, feature_registry)
-    return SC.cycle_drift_table(snapshots, saved_models, model_loadings, labels, resolve_cycle(snapshots, cycle))
+    return SC.cycle_drift_table(snapshots, saved_models, model_loadings, labels, resolve_cycle(snapshots, cycle), keep)
 
 
 def blend_rows(drift: DataFrame, labels: DataFrame) -> DataFrame:

@@ -330,6 +330,14 @@ def test_tenant_drift_summary_equals_plain_counts(spark, small):
         assert g.medium_share == pytest.approx(sum(r.risk_level == "MEDIUM" for r in rows) / len(rows))
 
 
+@pytest.mark.parametrize("job", [jobs.saved_model_reports])
+def test_reports_and_exports_score_each_customer_once(spark, small, monkeypatch, job):
+    scored, score = [], SC.score_rows
+    monkeypatch.setattr(SC, "score_rows", lambda *args, **kw: scored.append(args) or score(*args, **kw))
+    assert job(spark, small).count()
+    assert len(scored) == 1
+
+
 def test_saved_model_reports_cover_each_active_model(spark, small):
     t = Tables(spark, small)
     reports = jobs.saved_model_reports(spark, small).collect()
