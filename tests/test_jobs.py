@@ -330,7 +330,7 @@ def test_tenant_drift_summary_equals_plain_counts(spark, small):
         assert g.medium_share == pytest.approx(sum(r.risk_level == "MEDIUM" for r in rows) / len(rows))
 
 
-@pytest.mark.parametrize("job", [jobs.saved_model_reports])
+@pytest.mark.parametrize("job", [jobs.saved_model_reports, jobs.export_tenant_results])
 def test_reports_and_exports_score_each_customer_once(spark, small, monkeypatch, job):
     scored, score = [], SC.score_rows
     monkeypatch.setattr(SC, "score_rows", lambda *args, **kw: scored.append(args) or score(*args, **kw))
