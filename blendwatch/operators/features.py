feature_shift_history: shuffle feature values, not whole snapshot rows

Symptom: feature_shift_history shuffled several times the size of its input: 494 MB written and 623 MB read for 0.09 GB of tables.
Evidence: 225 MB were whole snapshot rows with their JSON extras, moved only to drop copies; the counts of values were then read twice, doubled before a shuffle, and shuffled once more to join their totals.
Fix: Read the configured features before copies are dropped, bring all cycles of a value together before its count is used twice, and take totals from the sums of the ranges. The valid row of a customer is still chosen by the whole row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1739 -> 1677 s, shuffle 4.74 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.22 GB, longest task 22 -> 48 s, peak JVM execution memory of a task 672 -> 436 MB; at 6 GB of input CPU 7745 -> 6458 s, shuffle 24.70 -> 12.92 GB, spill 2.28 -> 0.50 GB, read 7.08 -> 6.98 GB, longest task 43 -> 56 s, peak JVM execution memory of a task 1946 -> 906 MB; with hot keys, at 1 GB of input CPU 1777 -> 1455 s, shuffle 3.99 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.17 GB, longest task 26 -> 39 s, peak JVM execution memory of a task 605 -> 436 MB.

@@ -52,17 +52,21 @@ def calculation_order(snapshots: DataFrame):
     )
 
 
-def deduplicate_snapshots(snapshots: DataFrame) -> DataFrame:
+def deduplicate_snapshots(snapshots: DataFrame, order: str | None = None) -> DataFrame:
     """One row per tenant, customer and cycle: the row with the latest
     ``last_calculated_at`` (NULL oldest); copies count once. Adds
     ``n_source_rows``. NaN becomes NULL.
 
+    ``order`` names a column that holds the ``calculation_order`` of the whole rows, for
+    ``snapshots`` that no longer have all their columns, or have more.
+
     A ``max_by`` aggregate rather than a window: each partition keeps only its
     best row per key before the shuffle."""
-    value_cols = [c for c in snapshots.columns if c not in KEY]
+    value_cols = [c for c in snapshots.columns if c not in (*KEY, order)]
+    latest = F.col(order) if order else calculation_order(snapshots)
     out = (
         snapshots.groupBy(*KEY)
-        .agg(F.max_by(F.struct(*value_cols), calculation_order(snapshots)).alias("r"), F.count(F.lit(1)).alias("n_source_rows"))
+        .agg(F.max_by(F.struct(*value_cols), latest).alias("r"), F.count(F.lit(1)).alias("n_source_rows"))
         .select(*KEY, "r.*", "n_source_rows")
     )
     if "avg_reopen_count" in value_cols:

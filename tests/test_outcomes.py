@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blendwatch import jobs
 from blendwatch.operators import scoring as SC
+from blendwatch.operators.features import KEY, calculation_order, deduplicate_snapshots
 from blendwatch.operators.logistic import fit_logistic, probability
 from blendwatch.operators.ranks import largest_gap, separation
 from blendwatch.plans import insights as IS
@@ -58,6 +59,14 @@ def test_ranked_comparisons_equal_pairs_compared_one_by_one(spark):
         assert same(found[name], share_of_pairs(churned, retained)) and same(gaps[name], gap(churned, retained))
 
 
+def test_gaps_shuffle_each_value_twice(spark):
+    counts = spark.range(1000).selectExpr("id % 3 as name", "id as value", "id % 5 as a", "id % 7 as b")
+    plan = largest_gap(counts, ["name"], "value", "a", "b")._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    # One join gives a value its range and one the sums before it; the former is done for either side of the latter.
+    assert len(joins) == 3
+
+
 def test_logistic_fits_settle_at_their_minimum(spark):
     random = np.random.default_rng(2)
     rows = [("worked", [float(v)], v) for v in (0, 0, 1, 1)]
@@ -207,3 +216,29 @@ def test_feature_shifts_equal_those_of_each_pair_of_cycles(spark, data_root):
             assert same(r.shift, gap([v for v in before if v is not None], [v for v in now if v is not None]))
             want += 1
     assert want == len(got) > 100
+
+
+def test_feature_shifts_of_repeated_and_empty_rows(spark):
+    june = dt.datetime(2024, 6, 1)
+    made_up = [  # customer, cycle, extras, breaches, calculated at
+        ("a", MAY, '{"seats": 1}', 1, june), ("a", MAY, '{"seats": 9}', 9, None), ("b", MAY, None, None, june), ("b", MAY, None, None, june),
+        ("a", JUNE, '{"seats": 2}', 1, june), ("b", JUNE, "not JSON", 1, june), ("c", JUNE, '{"seats": "3"}', -1, None),
+    ]
+    known = spark.createDataFrame([("t", *r) for r in made_up] + [("u", "a", JUNE, None, 1, june), ("none", "a", MAY, None, 1, june)],
+        "tenant_id string, customer_id string, cycle date, custom_features string, sla_breaches int, last_calculated_at timestamp_ntz")
+    rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["feature_snapshots"] if f.name not in known.columns]
+    config = spark.createDataFrame([(i, t, '["seats", "sla_breaches", "red_flags_count"]', 1, june) for i, t in enumerate("tu")],
+                                   "config_id long, tenant_id string, selected_features string, is_active int, updated_at timestamp_ntz")
+    got = {(r.tenant_id, r.feature): r for r in IS.feature_shift_history(known.select("*", *rest), config).collect()}
+    assert {k: (r.cycle, r.previous_cycle, r.previous_missing_share, r.shift) for k, r in got.items()} == {
+        ("t", "seats"): (JUNE, MAY, 0.5, 1.0), ("t", "sla_breaches"): (JUNE, MAY, 0.5, pytest.approx(1 / 3)), ("t", "red_flags_count"): (JUNE, MAY, 1.0, None)}
+    assert got["t", "seats"].missing_share == pytest.approx(1 / 3) and got["t", "sla_breaches"].missing_share == 0
+
+
+def test_features_read_first_leave_the_same_row_of_each_customer(spark, data_root):
+    snapshots = Tables(spark, f"{data_root}/sf0.001").feature_snapshots
+    # Made-up corrections with the time of the rows they correct: only the hash of the whole row decides.
+    both = snapshots.unionByName(snapshots.withColumn("sla_breaches", F.lit(77)))
+    whole = deduplicate_snapshots(both).select(*KEY, "sla_breaches")
+    read = both.withColumn("order", calculation_order(both)).select(*KEY, "sla_breaches", "order")
+    assert sorted(deduplicate_snapshots(read, "order").drop("n_source_rows").collect()) == sorted(whole.collect())
