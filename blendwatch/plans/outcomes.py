choose_champion_model: shuffle snapshot rows once, by customer

Symptom: choose_champion_model shuffled over six times its input: 633 MB written and 635 MB read for 0.10 GB of tables.
Evidence: Whole snapshot rows were shuffled once to drop copies (225 MB) and once more to find the customers with a churn report (191 MB). The list of cycles was worked out twice, and each use cost a shuffle of many rows.
Fix: Deal the rows out by customer, which serves both steps, keep the small list of cycles, and compute drift only for customers with a report, as no other drift was used. The same rows are scored as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1450 -> 1637 s, shuffle 6.48 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.98 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 210 MB; at 6 GB of input CPU 7196 -> 6846 s, shuffle 39.12 -> 19.77 GB, spill 0.00 -> 0.00 GB, read 11.78 -> 11.68 GB, longest task 26 -> 39 s, peak JVM execution memory of a task 604 -> 361 MB; with hot keys, at 1 GB of input CPU 1722 -> 1715 s, shuffle 5.41 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.82 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 470 -> 210 MB.

@@ -97,18 +97,20 @@ def compare_models(snapshots: DataFrame, saved_models: DataFrame, model_loadings
     share of the latest cycle's scaled data that it rebuilds).
 
     Only customers that a report judges, and those of the latest cycle, are scored."""
-    latest = resolve_cycle(snapshots)
+    cycles = cut_lineage(SC.tenant_cycles(snapshots))
+    latest = resolve_cycle(cycles)
     usable = saved_models.where("status != 'failed'").join(model_loadings, "model_id", "left_semi")
-    cycles = SC.tenant_cycles(snapshots)
-    present = snapshots.select(*KEY).distinct().join(cycles.where("previous_cycle is not null"), ["tenant_id", "cycle"], "left_semi")
-    judged = cut_lineage(judged_rows(present.select(*KEY), churn_feedback).select(*KEY, "churned"))
+    # A tenant's first cycle has no drift that a report could judge.
+    judged = cut_lineage(judged_rows(snapshots.select(*KEY), churn_feedback).select(*KEY, "churned").join(
+        cycles.where("previous_cycle is not null"), ["tenant_id", "cycle"], "left_semi"))
     customers = judged.select("tenant_id", "customer_id", F.lit(True).alias("reported")).distinct()
-    rows = deduplicate_snapshots(snapshots).join(customers, ["tenant_id", "customer_id"], "left").where(
+    # Dealt out by customer at once, so that the join needs no shuffle of its own.
+    rows = deduplicate_snapshots(snapshots.repartition("tenant_id", "customer_id")).join(customers, ["tenant_id", "customer_id"], "left").where(
         F.col("reported") | (F.col("cycle") == F.lit(latest)))
-    scored = cut_lineage(SC.score_rows(rows, model_matrices(usable, model_loadings), KEY))
+    scored = cut_lineage(SC.score_rows(rows, model_matrices(usable, model_loadings), [*KEY, "reported"]))
     fit = scored.where(F.col("cycle") == F.lit(latest)).groupBy("model_id").agg(
         (1 - F.try_divide(F.sum(F.col("residual") * F.col("residual")), F.sum("x_sq"))).alias("explained"))
-    drift = SC.with_drift(scored, cycles, ("tenant_id", "customer_id", "model_id")).join(judged, KEY)
+    drift = SC.with_drift(scored.where("reported"), cycles, ("tenant_id", "customer_id", "model_id")).join(judged, KEY)
     counts = drift.groupBy("model_id", F.round("drift_score", 9).alias("drift")).agg(*_outcomes("churned"))
     return usable.join(fit, "model_id", "left").join(separation(counts, ["model_id"], "drift"), "model_id", "left").select(
         "model_id", "tenant_id", "trained_at", "separation", F.greatest(F.lit(0.0), F.coalesce("explained", F.lit(0.0))).alias("explained")

@@ -152,6 +152,26 @@ def test_champions_beat_the_active_model_in_both_measures(spark, data_root, scra
     assert {r.model_id for r in again if r.is_champion} == {x for ids in champions.values() for x in ids}
 
 
+def test_champions_shuffle_whole_rows_once(spark, data_root, monkeypatch):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    scored, score_rows = [], SC.score_rows
+    monkeypatch.setattr(SC, "score_rows", lambda rows, *rest: scored.append(rows) or score_rows(rows, *rest))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many customers
+    try:
+        OC.compare_models(t.feature_snapshots, t.saved_models, t.model_loadings, t.churn_feedback)
+        plan = scored[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 3  # the snapshots once, the keys of reported customers twice
+
+
+def test_copies_of_a_judged_row_count_once(spark):
+    history = spark.createDataFrame([("t", "a", MAY), ("t", "a", MAY), ("t", "b", JUNE)], "tenant_id string, customer_id string, cycle date")
+    feedback = spark.createDataFrame([(1, "t", "a", 1, JUNE), (2, "t", "b", 1, JUNE), (3, None, "a", 1, JUNE), (4, "t", "a", None, JUNE)],
+                                     "feedback_id long, tenant_id string, customer_id string, actual_churned int, feedback_date date")
+    assert [(r.customer_id, r.cycle, r.feedback_id) for r in IS.judged_rows(history, feedback).collect()] == [("a", MAY, 1)]
+
+
 def test_restated_drift_equals_histories_scored_as_of_each_cycle(spark, data_root, scratch_dir):
     t = Tables(spark, f"{data_root}/sf0.001")
     models = t.saved_models, t.model_loadings
