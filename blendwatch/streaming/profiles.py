stream_customer_profiles: read only the cycles that drift compares

Symptom: stream_customer_profiles read 5.80 million rows and shuffled 623 MB for 0.10 GB of tables.
Evidence: Risk thresholds and former blends need two cycles of each tenant, but all cycles were shuffled to drop copies (225 MB) and filtered later. The list of cycles came from two further scans, one of them repeated for each micro-batch.
Fix: List the cycles once when the stream starts, let the scan leave out cycles that no tenant compares, and read back only the columns that a profile shows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1806 -> 1503 s, shuffle 5.97 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.54 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5473 -> 4310 s, shuffle 48.96 -> 25.04 GB, spill 0.00 -> 0.00 GB, read 20.60 -> 15.51 GB, longest task 82 -> 17 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 1530 -> 1580 s, shuffle 5.31 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.46 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -58,11 +58,15 @@ def _with_updates(held: DataFrame, new: DataFrame) -> DataFrame:
         "avg_reopen_count", nan_to_null(F.col("avg_reopen_count"))).drop("u", "later")
 
 
-def _references(snapshots: DataFrame, latest, matrices: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _references(snapshots: DataFrame, cycles: DataFrame, latest, matrices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Under the given models, the blends of each tenant's last cycle before the latest,
-    and the risk thresholds of the latest cycle (with fallbacks, for every model)."""
-    known = snapshots.join(matrices.select("tenant_id"), "tenant_id", "left_semi")
-    previous = known.where(F.col("cycle") < F.lit(latest)).groupBy("tenant_id").agg(F.max("cycle").alias("previous_cycle"))
+    and the risk thresholds of the latest cycle (with fallbacks, for every model).
+    ``cycles`` has the cycles of each tenant."""
+    previous = cycles.where(F.col("cycle") < F.lit(latest)).join(matrices.select("tenant_id"), "tenant_id", "left_semi").groupBy(
+        "tenant_id").agg(F.max("cycle").alias("previous_cycle"))
+    # Literals, so that rows of other cycles are left out by the scan.
+    needed = [latest, *(r[0] for r in previous.select("previous_cycle").distinct().collect())]
+    known = snapshots.where(F.col("cycle").isin(*needed)).join(matrices.select("tenant_id"), "tenant_id", "left_semi")
     rows = deduplicate_snapshots(known).join(previous, "tenant_id", "left").where(
         (F.col("cycle") == F.lit(latest)) | (F.col("cycle") == F.col("previous_cycle")))
     scored = cut_lineage(SC.score_rows(rows, matrices, [*CUSTOMER, "cycle"]))
@@ -83,7 +87,8 @@ def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def _profiler(snapshots: DataFrame, feature_registry: DataFrame, read_models: ReadModels, folder: str,
               merge_every: int) -> Callable[[DataFrame, int], DataFrame]:
-    latest = latest_cycle(snapshots)
+    cycles = cut_lineage(snapshots.select("tenant_id", "cycle").distinct())
+    latest = latest_cycle(cycles)
 
     def stored(spark: SparkSession, name: str, since: int, batch_id: int) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}").where(F.col("batch").between(since, batch_id - 1))
@@ -103,7 +108,7 @@ def _profiler(snapshots: DataFrame, feature_registry: DataFrame, read_models: Re
             known, retrained, held = None, matrices, None
             wanted = _monthly_features(snapshots, latest).withColumn("previous_blend", F.lit(None).cast("array<double>"))
         # Also written if it is empty, so a repeated batch replaces what it wrote before.
-        before, thresholds = _references(snapshots, latest, retrained)
+        before, thresholds = _references(snapshots, cycles, latest, retrained)
         thresholds = cut_lineage(thresholds)
         thresholds.write.mode("overwrite").parquet(f"{folder}/thresholds/batch={batch_id}")
         if known:
@@ -137,7 +142,8 @@ def current_profiles(results: DataFrame, merge_every: int = MERGE_EVERY) -> Data
     """One row per customer from the stored ``results``: those of the latest cycle and those
     with an update since, in tenants with a model."""
     last = results.agg(F.max("batch")).first()[0] or 0
-    newest = _newest(results.where(F.col("batch") >= last - last % merge_every), CUSTOMER)
+    shown = results.select(*PROFILE_COLUMNS, "listed", "model_id", "batch")
+    newest = _newest(shown.where(F.col("batch") >= last - last % merge_every), CUSTOMER)
     return newest.where("listed and model_id is not null").select(*PROFILE_COLUMNS)
 
 

@@ -3,6 +3,9 @@ snapshots and updates, whatever the order of arrival and whichever model came wh
 
 from __future__ import annotations
 
+import re
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +90,28 @@ def test_profiles_in_any_order_and_across_a_retrain(spark, data_root, scratch_di
     compare(take_up(), want)  # nothing is waiting, nothing changes
 
 
+def test_only_the_compared_cycles_are_read_for_drift(spark, data_root, scratch_dir, monkeypatch):
+    base = f"{data_root}/sf0.001"
+    t = Tables(spark, base)
+    latest = latest_cycle(t.feature_snapshots)
+    before = t.feature_snapshots.where(F.col("cycle") < F.lit(latest)).agg(F.max("cycle")).first()[0]
+    # A made-up gap: half of the tenants have no rows in the cycle before the latest.
+    snapshots = t.feature_snapshots.where((F.col("tenant_id") > "tn_h") | (F.col("cycle") != F.lit(before)))
+    tables = SimpleNamespace(feature_snapshots=snapshots, feature_updates=t.feature_updates, feature_registry=t.feature_registry,
+                             model_loadings=t.model_loadings)
+    want = worked_out(tables, t.saved_models)
+    plans, score_rows = [], SC.score_rows
+
+    def watched(rows, *rest):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return score_rows(rows, *rest)
+
+    monkeypatch.setattr(SC, "score_rows", watched)
+    compare(customer_profiles(read_updates(spark, base), snapshots, t.feature_registry, lambda: (t.saved_models, t.model_loadings),
+                              f"{scratch_dir}/state"), want)
+    assert re.search(r"cycle#\d+ IN \(", plans[0])
+
+
 def test_customers_without_updates_have_the_drift_of_their_cycle(spark, data_root):
     base = f"{data_root}/sf0.001"
     drift = {(r.tenant_id, r.customer_id): r for r in jobs.score_cycle_drift(spark, base).collect()}
